@@ -42,9 +42,19 @@ def stored_inventory(output: OutputFolder) -> VersionedTable:
 
 
 def _latest_changes(data: PlanningData, output: OutputFolder) -> DataFrame:
+    """For each key that the delivered corrections touch, the last change issued in any delivery.
+
+    The last change of every key is kept, so one that arrives a run late cannot undo its successor.
+    """
     screened = updates.screen_corrections(data.raw(CORRECTIONS))
     output.save(f"quarantine/{CORRECTIONS}", updates.unusable(screened))
-    return materialize(updates.latest_changes(screened))
+    delivered = updates.usable(screened)
+    known = VersionedTable(
+        output.child(f"current/{CORRECTIONS}"), schemas.INPUTS[CORRECTIONS], by_location()
+    )
+    changes = materialize(updates.latest_changes(delivered, known.read()))
+    known.upsert(changes, changes.select(PANEL_KEY))
+    return changes
 
 
 def merge_demand_corrections(

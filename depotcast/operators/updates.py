@@ -50,14 +50,15 @@ def screen_corrections(corrections: DataFrame) -> DataFrame:
     return tidy.withColumn("reason", reason)
 
 
-def latest_changes(screened: DataFrame) -> DataFrame:
-    """Per key, the usable correction issued last, with all columns of clean demand."""
-    return enrich_demand(last_per_key(usable(screened), PANEL_KEY, "change_id"))
+def latest_changes(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per key of the usable `delivered` corrections, the last issued of them and `earlier` ones."""
+    rivals = earlier.join(delivered.select(PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
+    return last_per_key(delivered.unionByName(rivals), PANEL_KEY, "change_id")
 
 
 def upserted_rows(changes: DataFrame) -> DataFrame:
     """The clean demand rows that :func:`latest_changes` put in place."""
-    return changes.where(_is_upsert()).select(schemas.CLEAN_DEMAND.names)
+    return enrich_demand(changes.where(_is_upsert())).select(schemas.CLEAN_DEMAND.names)
 
 
 def apply_changes(demand: DataFrame, changes: DataFrame) -> DataFrame:
