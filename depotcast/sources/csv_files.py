@@ -10,11 +10,16 @@ from depotcast.sources.workspace import materialize
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be the NUL character, which then vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Python's spellings of non-finite numbers, accepted besides Java's.
+_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one headed file per partition, replacing the folder's earlier export."""
@@ -27,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Quoted fields may span lines, so Spark reads each file in one task: deliver large tables as
     many files.
     """
-    return spark.read.options(**DIALECT).csv(
+    return spark.read.options(**DIALECT, **_NON_FINITE).csv(
         path, schema=schema, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
 
