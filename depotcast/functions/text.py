@@ -12,8 +12,21 @@ WHITE_SPACE = (
 
 
 def stripped(column: str) -> Column:
-    """The text without outer white space, or null if nothing else is left."""
-    return F.nullif(F.btrim(column, F.lit(WHITE_SPACE)), F.lit(""))
+    """The text without outer white space, or null if nothing else is left.
+
+    Nearly all text starts and ends in a visible ASCII character. Testing those two bytes first is
+    several times cheaper than trimming every value.
+    """
+    text = f"`{column}`"
+    return F.expr(
+        f"""
+        CASE WHEN {text} >= '!' AND {text} <= '~'
+              AND substring(binary({text}), -1) BETWEEN binary('!') AND binary('~')
+             THEN {text}
+             ELSE nullif(btrim({text}, '{WHITE_SPACE}'), '')
+        END
+        """
+    )
 
 
 def padded_key(prefix: str, ordinal: Column, digits: int) -> Column:

@@ -66,6 +66,12 @@ def backtest(baselines: DataFrame, cutoff: date) -> DataFrame:
     return baselines.where(~is_training(cutoff) & complete).select(PREDICTION_COLUMNS)
 
 
+def series_tails(panel: DataFrame, rows: int) -> DataFrame:
+    """The last `rows` rows of each series, which include all rows of the last `rows` dates."""
+    further_on = F.lead(WEEK, rows).over(Window.partitionBy(*SERIES).orderBy(WEEK))
+    return panel.withColumn("in_tail", further_on.isNull()).where("in_tail").drop("in_tail")
+
+
 def trace(series: DataFrame, rows: int = 8) -> DataFrame:
     """The earliest rows of one series that have both forecasts, for checking them by eye."""
     complete = with_baselines(series).select(PREDICTION_COLUMNS).dropna()

@@ -22,6 +22,7 @@ from depotcast.domain import (
     LINE,
     LOCATIONS,
     RAW_KEYS,
+    SERIES,
     STOCK,
     UNITS,
     WEEK,
@@ -31,7 +32,7 @@ from depotcast.functions.conditions import all_of, all_present, first_match
 from depotcast.functions.dates import calendar_parts
 from depotcast.functions.numbers import finite
 from depotcast.functions.text import stripped
-from depotcast.operators.relational import as_rows, first_per_key, stack
+from depotcast.operators.relational import as_rows, first_per_key, first_per_key_gathered, stack
 
 NULL_KEY = "null_key"
 REPEAT = "repeat"
@@ -72,11 +73,19 @@ class RangeRule:
 
 @dataclass(frozen=True)
 class Cleaner:
-    """The cleaning of one table: its key, its range rules and the columns it derives."""
+    """The cleaning of one table.
+
+    Attributes:
+        key: The columns that identify a row.
+        rules: The ranges that its numbers must keep.
+        enrich: Adds the derived columns.
+        gather_by: Leading key columns by which to leave the clean rows partitioned, if skew allows.
+    """
 
     key: list[str]
     rules: tuple[RangeRule, ...] = ()
     enrich: Callable[[DataFrame], DataFrame] | None = None
+    gather_by: list[str] | None = None
 
     def in_range(self) -> Column:
         """True for rows that keep every range rule."""
@@ -84,7 +93,10 @@ class Cleaner:
 
     def first_rows(self, raw: DataFrame) -> DataFrame:
         """The first row of every complete key, normalized but not yet range-checked."""
-        return first_per_key(normalize(raw).where(all_present(self.key)), self.key, LINE)
+        keyed = normalize(raw).where(all_present(self.key))
+        if self.gather_by:
+            return first_per_key_gathered(keyed, self.key, LINE, self.gather_by)
+        return first_per_key(keyed, self.key, LINE)
 
     def accept(self, first_rows: DataFrame) -> DataFrame:
         """The first rows that are in range, with their derived columns and ``line_no``."""
@@ -140,7 +152,10 @@ def cleaners(min_stock: int = 1) -> dict[str, Cleaner]:
         ),
         LOCATIONS: Cleaner(RAW_KEYS[LOCATIONS]),
         DEMAND: Cleaner(
-            RAW_KEYS[DEMAND], (RangeRule(UNITS), RangeRule("production_count")), enrich_demand
+            RAW_KEYS[DEMAND],
+            (RangeRule(UNITS), RangeRule("production_count")),
+            enrich=enrich_demand,
+            gather_by=SERIES,
         ),
         INVENTORY: Cleaner(RAW_KEYS[INVENTORY], (RangeRule(STOCK, min_stock),)),
     }

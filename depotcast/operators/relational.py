@@ -1,6 +1,6 @@
 """General table operations that stay distributed however the rows are skewed."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from depotcast.sources.workspace import materialize
 
+# Skew is judged on this share of the rows, and a key seen less often than this is never hot.
+_SKEW_SAMPLE = 0.01
+_MIN_HOT_SIGHTINGS = 30
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -42,11 +46,37 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _one_per_key(rows, key, lambda column: F.max_by(column, order))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
     picked = [pick(column).alias(column) for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*picked).select(rows.columns)
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether one key would fill over half of an average shuffle partition, judging by a sample.
+
+    The answer only ever chooses between plans that give the same rows.
+    """
+    sightings = rows.sample(_SKEW_SAMPLE, seed=0).groupBy(*key).count()
+    largest, total = sightings.select(F.max("count"), F.sum("count")).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bool(total) and largest >= max(_MIN_HOT_SIGHTINGS, total / partitions / 2)
+
+
+def first_per_key_gathered(
+    rows: DataFrame, key: Sequence[str], order: str, gather_by: Sequence[str]
+) -> DataFrame:
+    """The rows of :func:`first_per_key`, left partitioned by the leading key columns `gather_by`.
+
+    One shuffle and one sort then also serve all later windows and aggregations over those columns.
+    If one value of them is hot, it would overload its task, so repeats are collapsed first instead.
+    """
+    if has_hot_key(rows.select(*gather_by), gather_by):
+        return first_per_key(rows, key, order)
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    numbered = rows.repartition(*gather_by).withColumn("position", position)
+    return numbered.where(F.col("position") == 1).drop("position")
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -88,8 +88,14 @@ class PlanningData:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        """The :attr:`backtest`, stored, so that several readers cost one pass over the panel."""
-        return materialize(self.backtest)
+        """The :attr:`backtest`, stored, so that several readers cost one pass over the panel.
+
+        The stored tails of the series hold the latest dates, so they also yield the cutoff.
+        """
+        weeks = self.settings.test_weeks
+        panel = baselines.with_baselines(self.demand).select(baselines.PREDICTION_COLUMNS)
+        tails = materialize(baselines.series_tails(panel, weeks))
+        return baselines.backtest(tails, split.cutoff_date(tails, weeks))
 
     def category_errors(self, forecast: str = MOVING_AVERAGE) -> DataFrame:
         """A baseline's test errors per category."""

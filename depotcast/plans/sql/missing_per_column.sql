@@ -3,8 +3,8 @@ SELECT * FROM (
     SELECT 'dim_equipment' AS table_name, count(*) - count(COLUMNS(*))
     FROM (
         SELECT * REPLACE (
-            if(isnan(unit_cost), NULL, unit_cost) AS unit_cost,
-            if(isnan(popularity_factor), NULL, popularity_factor) AS popularity_factor
+            nullif(unit_cost::VARCHAR, 'nan') AS unit_cost,
+            nullif(popularity_factor::VARCHAR, 'nan') AS popularity_factor
         )
         FROM dim_equipment
     )
