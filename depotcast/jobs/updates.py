@@ -18,6 +18,7 @@ from depotcast.domain import (
     WEEK,
 )
 from depotcast.operators import baselines, updates
+from depotcast.operators.cleaning import unusable, usable
 from depotcast.plans.data import PlanningData
 from depotcast.sources.versioned import VersionedTable, by_location, by_month
 from depotcast.sources.workspace import OutputFolder, materialize
@@ -47,8 +48,8 @@ def _latest_changes(data: PlanningData, output: OutputFolder) -> DataFrame:
     The last change of every key is kept, so one that arrives a run late cannot undo its successor.
     """
     screened = updates.screen_corrections(data.raw(CORRECTIONS))
-    output.save(f"quarantine/{CORRECTIONS}", updates.unusable(screened))
-    delivered = updates.usable(screened)
+    output.save(f"quarantine/{CORRECTIONS}", unusable(screened))
+    delivered = usable(screened)
     known = VersionedTable(
         output.child(f"current/{CORRECTIONS}"), schemas.INPUTS[CORRECTIONS], by_location()
     )
@@ -94,8 +95,8 @@ def upsert_stock_counts(
     data, output = PlanningData(spark, input_dir), OutputFolder(spark, output_dir)
     table = stored_inventory(output)
     screened = updates.screen_counts(data.raw(STOCK_COUNTS))
-    output.save(f"quarantine/{STOCK_COUNTS}", updates.unusable(screened))
+    output.save(f"quarantine/{STOCK_COUNTS}", unusable(screened))
     before = table.read() if table.exists() else data.inventory
-    after = materialize(updates.apply_counts(before, updates.usable(screened)))
+    after = materialize(updates.apply_counts(before, usable(screened)))
     table.replace(after.drop("origin"))
     return after.select(*SERIES, STOCK, "counted_at", "origin")

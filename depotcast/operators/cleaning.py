@@ -8,7 +8,7 @@ Every table takes the same steps:
 4. That row is dropped too if a number is null or out of range. No later repeat replaces it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,13 +32,23 @@ from depotcast.functions.conditions import all_of, all_present, first_match
 from depotcast.functions.dates import calendar_parts
 from depotcast.functions.numbers import finite
 from depotcast.functions.text import stripped
-from depotcast.operators.relational import as_rows, first_per_key, first_per_key_gathered, stack
+from depotcast.operators.relational import as_rows, mark_repeats, stack
 
 NULL_KEY = "null_key"
 REPEAT = "repeat"
 OUT_OF_RANGE = "out_of_range"
 
 
+def usable(screened: DataFrame) -> DataFrame:
+    """The screened rows against which there is no ``reason``."""
+    return screened.where(F.col("reason").isNull()).drop("reason")
+
+
+def unusable(screened: DataFrame) -> DataFrame:
+    """The screened rows to be set aside, each with the ``reason``."""
+    return screened.where(F.col("reason").isNotNull())
+
+
 def normalize(raw: DataFrame) -> DataFrame:
     """Strip all text columns; turn blank text, NaN and infinite numbers into null."""
     tidy = {"string": stripped, "double": finite}
@@ -85,18 +95,19 @@ class Cleaner:
     key: list[str]
     rules: tuple[RangeRule, ...] = ()
     enrich: Callable[[DataFrame], DataFrame] | None = None
-    gather_by: list[str] | None = None
+    gather_by: Sequence[str] = ()
 
     def in_range(self) -> Column:
         """True for rows that keep every range rule."""
         return all_of(rule.holds() for rule in self.rules)
 
+    def _marked(self, raw: DataFrame) -> DataFrame:
+        keyed = normalize(raw).where(all_present(self.key))
+        return mark_repeats(keyed, self.key, LINE, self.gather_by)
+
     def first_rows(self, raw: DataFrame) -> DataFrame:
         """The first row of every complete key, normalized but not yet range-checked."""
-        keyed = normalize(raw).where(all_present(self.key))
-        if self.gather_by:
-            return first_per_key_gathered(keyed, self.key, LINE, self.gather_by)
-        return first_per_key(keyed, self.key, LINE)
+        return self._marked(raw).where(~F.col("is_repeat")).drop("is_repeat")
 
     def accept(self, first_rows: DataFrame) -> DataFrame:
         """The first rows that are in range, with their derived columns and ``line_no``."""
@@ -107,40 +118,12 @@ class Cleaner:
         """The clean table."""
         return self.accept(self.first_rows(raw)).drop(LINE)
 
-    def out_of_range(self, raw: DataFrame) -> DataFrame:
-        """Line, key and checked numbers of the first rows that break a range rule."""
-        checked = [rule.column for rule in self.rules]
-        return self.first_rows(raw).where(~self.in_range()).select(LINE, *self.key, *checked)
-
-    def repeated_keys(self, raw: DataFrame) -> DataFrame:
-        """The keys with several rows, each with the ``first_line`` on which it was delivered."""
-        return (
-            normalize(raw)
-            .where(all_present(self.key))
-            .groupBy(*self.key)
-            .agg(F.min(LINE).alias("first_line"), F.count("*").alias("rows"))
-            .where(F.col("rows") > 1)
-            .drop("rows")
-        )
-
-    def dropped_rows(self, raw: DataFrame, first_lines: DataFrame) -> DataFrame:
-        """Every row that cleaning drops, normalized, with the ``reason``.
-
-        `first_lines` gives the ``first_line`` of at least the keys that repeat.
-        """
-        reason = first_match(
-            {
-                NULL_KEY: ~all_present(self.key),
-                REPEAT: F.col(LINE) > F.col("first_line"),
-                OUT_OF_RANGE: ~self.in_range(),
-            }
-        )
-        return (
-            normalize(raw)
-            .join(first_lines, self.key, "left")
-            .select(*raw.columns, reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
+    def screen(self, raw: DataFrame) -> DataFrame:
+        """Every row, normalized, with the ``reason`` why cleaning drops it, or null if it stays."""
+        reason = first_match({REPEAT: F.col("is_repeat"), OUT_OF_RANGE: ~self.in_range()})
+        keyed = self._marked(raw).withColumn("reason", reason).drop("is_repeat")
+        keyless = normalize(raw).where(~all_present(self.key))
+        return keyed.unionByName(keyless.withColumn("reason", F.lit(NULL_KEY)))
 
 
 def cleaners(min_stock: int = 1) -> dict[str, Cleaner]:

@@ -47,34 +47,52 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
+    """Group by the key's hash as well as the key.
+
+    Sorting by the hash is quicker than by text. It also gives a later join on the key a shuffle of
+    its own on this side, without which Spark would not split a hot key on the other.
+    """
     picked = [pick(column).alias(column) for column in rows.columns if column not in key]
-    return rows.groupBy(*key).agg(*picked).select(rows.columns)
+    return rows.groupBy(F.xxhash64(*key), *key).agg(*picked).select(rows.columns)
 
 
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether one key would fill over half of an average shuffle partition, judging by a sample.
+def evenly_spread_prefix(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The fewest leading `columns` by which rows can be partitioned evenly; none if all are skewed.
 
-    The answer only ever chooses between plans that give the same rows.
+    A value is hot if, in a sample, it fills over half of an average shuffle partition. The answer
+    only ever chooses between plans that give the same rows.
     """
-    sightings = rows.sample(_SKEW_SAMPLE, seed=0).groupBy(*key).count()
-    largest, total = sightings.select(F.max("count"), F.sum("count")).first()
+    if not columns:
+        return []
+    width = (len(columns) - F.bit_count(F.grouping_id())).alias("width")
+    sample = rows.select(*columns).sample(_SKEW_SAMPLE, seed=0)
+    sightings = sample.rollup(*columns).agg(width, F.count("*").alias("rows"))
+    largest = dict(sightings.groupBy("width").max("rows").collect())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return bool(total) and largest >= max(_MIN_HOT_SIGHTINGS, total / partitions / 2)
+    hot = max(_MIN_HOT_SIGHTINGS, largest.get(0, 0) / partitions / 2)
+    even = (width for width in range(1, len(columns) + 1) if largest.get(width, 0) < hot)
+    return list(columns[: next(even, 0)])
 
 
-def first_per_key_gathered(
-    rows: DataFrame, key: Sequence[str], order: str, gather_by: Sequence[str]
+def mark_repeats(
+    rows: DataFrame, key: Sequence[str], order: str, gather_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows of :func:`first_per_key`, left partitioned by the leading key columns `gather_by`.
+    """Add ``is_repeat``, which is false only for each key's row with the lowest `order`.
 
-    One shuffle and one sort then also serve all later windows and aggregations over those columns.
-    If one value of them is hot, it would overload its task, so repeats are collapsed first instead.
+    The rows are left partitioned by as few of the leading key columns `gather_by` as skew allows.
+    One shuffle and one sort then also serve later joins, windows and aggregations on those columns.
+    If a value of all of them is hot, first rows are found by aggregation, which no skew overloads.
     """
-    if has_hot_key(rows.select(*gather_by), gather_by):
-        return first_per_key(rows, key, order)
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
-    numbered = rows.repartition(*gather_by).withColumn("position", position)
-    return numbered.where(F.col("position") == 1).drop("position")
+    if partition_by := evenly_spread_prefix(rows, gather_by):
+        position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+        return rows.repartition(*partition_by).withColumn("is_repeat", position > 1)
+    first = first_per_key(rows, key, order)
+    repeats = (
+        rows.join(first.select(*key, F.col(order).alias("first_order")), list(key))
+        .where(F.col(order) > F.col("first_order"))
+        .select(*rows.columns, F.lit(True).alias("is_repeat"))
+    )
+    return first.withColumn("is_repeat", F.lit(False)).unionByName(repeats)
 
 
 def with_running_total(

@@ -22,16 +22,6 @@ UPDATED = "updated"
 INSERTED = "inserted"
 
 
-def usable(screened: DataFrame) -> DataFrame:
-    """The screened rows against which there is no ``reason``."""
-    return screened.where(F.col("reason").isNull()).drop("reason")
-
-
-def unusable(screened: DataFrame) -> DataFrame:
-    """The screened rows that cannot be applied, each with the ``reason``."""
-    return screened.where(F.col("reason").isNotNull())
-
-
 def _is_upsert() -> Column:
     return F.col("change_type").eqNullSafe("upsert")
 

@@ -66,7 +66,9 @@ class VersionedTable:
             if slices is None or name in slices
             for version in versions
         ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return rows if paths else rows.limit(0)
 
     def replace(
         self, rows: DataFrame, slices: Sequence[str] | None = None, batch_id: int | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from depotcast import schemas
 from depotcast.domain import DEMAND, LINE, PANEL_KEY, SERIES, UNITS, WEEK
 from depotcast.operators import baselines
-from depotcast.operators.cleaning import CLEANERS, normalize
+from depotcast.operators.cleaning import CLEANERS, OUT_OF_RANGE, normalize, unusable
 from depotcast.session import run_together
 from depotcast.sources.tables import read_feed
 from depotcast.sources.versioned import VersionedTable, by_location, by_month
@@ -28,15 +28,22 @@ class _FirstRowsJob(FeedJob):
             output.child("first_rows"), schemas.INPUTS[DEMAND], by_month(WEEK)
         )
 
-    def rivals(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose keys come again in the batch."""
-        keys = normalize(batch.select(PANEL_KEY)).dropna()
+    def contest(self, batch: DataFrame) -> DataFrame:
+        """The batch and the stored rows whose keys it repeats, screened together."""
+        keys = normalize(batch.select(PANEL_KEY)).dropna().distinct()
         stored = self.first_rows.read(self.first_rows.slices_of(batch))
-        return stored.join(keys.distinct(), PANEL_KEY, "left_semi")
+        rivals = materialize(stored.join(keys, PANEL_KEY, "left_semi"))
+        contenders = rivals.withColumn("set_aside_before", ~_CLEANER.in_range()).unionByName(
+            batch.withColumn("set_aside_before", F.lit(False))
+        )
+        return materialize(_CLEANER.screen(contenders))
 
-    def settle(self, batch: DataFrame, rivals: DataFrame) -> DataFrame:
-        """The first row, so far, of every key in the batch."""
-        return materialize(_CLEANER.first_rows(rivals.unionByName(batch)))
+    def settle(self, contest: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the first row, so far, of every key in the batch."""
+        first = F.col("reason").isNull() | (F.col("reason") == OUT_OF_RANGE)
+        settled = contest.where(first).select(self.first_rows.columns)
+        self.first_rows.upsert(settled, settled.select(PANEL_KEY), batch_id)
+        return settled
 
     def clean_rows(self) -> DataFrame:
         """Clean demand as of now."""
@@ -50,13 +57,10 @@ class CleanDemandJob(_FirstRowsJob):
         """Quarantine before the table changes, so a replay finds the same rows displaced."""
         if self.first_rows.has_batch(batch_id):
             return
-        rivals = self.rivals(batch)
-        settled = self.settle(batch, rivals)
-        # Stored rows that are out of range were set aside when they arrived.
-        contenders = rivals.where(_CLEANER.in_range()).unionByName(batch)
-        first_lines = settled.select(*PANEL_KEY, F.col(LINE).alias("first_line"))
-        self.set_aside(_CLEANER.dropped_rows(contenders, first_lines), batch_id)
-        self.first_rows.upsert(settled, settled.select(PANEL_KEY), batch_id)
+        contest = self.contest(batch)
+        dropped = unusable(contest).where(~F.col("set_aside_before")).drop("set_aside_before")
+        self.set_aside(dropped, batch_id)
+        self.settle(contest, batch_id)
 
     def result(self) -> DataFrame:
         return self.clean_rows().select(*schemas.DEMAND.names, LINE)
@@ -77,14 +81,8 @@ class NextWeekBaselinesJob(_FirstRowsJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Both updates give the same tables however often they are repeated."""
-        settled = self.settle(batch, self.rivals(batch))
-        _, touched = run_together(
-            self.spark,
-            [
-                lambda: self.first_rows.upsert(settled, settled.select(PANEL_KEY), batch_id),
-                lambda: materialize(settled.select(SERIES).distinct()),
-            ],
-        )
+        settled = self.settle(self.contest(batch), batch_id)
+        touched = materialize(settled.select(SERIES).distinct())
         latest = baselines.latest_rows(self._candidates(settled, touched))
         forecasts = baselines.with_next_lags(latest).withColumns(
             baselines.baseline_columns() | {"rolling_4wk_std": baselines.rolling_deviation()}

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from depotcast.operators.updates import unusable, usable
+from depotcast.operators.cleaning import unusable, usable
 from depotcast.session import run_together
 from depotcast.sources.versioned import VersionedTable
 from depotcast.sources.workspace import OutputFolder, materialize
@@ -104,5 +104,8 @@ class CountOnceJob(FeedJob):
         self.ledger.append(fresh.select(self.ledger.columns), batch_id)
 
     def _unseen(self, messages: DataFrame) -> DataFrame:
-        seen = self.ledger.read(self.ledger.slices_of(messages))
-        return materialize(messages.distinct().join(seen, seen.columns, "left_anti"))
+        """The ledger is first cut down to the batch's ids, so a small batch does not shuffle it."""
+        ids = self.ledger.columns
+        ledger = self.ledger.read(self.ledger.slices_of(messages))
+        seen = ledger.join(messages.select(ids).distinct(), ids, "left_semi")
+        return materialize(messages.distinct().join(seen, ids, "left_anti"))

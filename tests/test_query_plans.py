@@ -5,8 +5,9 @@ import re
 import pytest
 
 from depotcast import queries
-from depotcast.domain import DEMAND
-from tests.builders import demand, series, write_inputs
+from depotcast.domain import DEMAND, EQUIPMENT
+from depotcast.operators.cleaning import CLEANERS
+from tests.builders import demand, item, raw, series, write_inputs
 
 
 @pytest.fixture
@@ -29,6 +30,12 @@ def test_cleaning_and_series_work_share_one_shuffle_and_sort(plan_of, name):
     assert (found.count("Exchange"), found.count("Sort")) == (1, 1)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_joining_a_large_catalog_does_not_shuffle_the_panel_again(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of("demand_with_category"))
+    assert sum("units_requested" in columns for columns in shuffled) == 1
+
+
 def test_copies_of_a_hot_key_collapse_before_the_shuffle(plan_of, tmp_path):
     rows = [row for sku in range(400) for row in series([1] * 50, str(sku))]
     folder = write_inputs(tmp_path, {DEMAND: rows + [demand(0, 1)] * 10_000})
@@ -63,3 +70,41 @@ def test_range_filters_reach_the_scan(plan_of, name, column):
 def test_no_forced_broadcast_product_or_python(plan_of, name):
     unwanted = re.compile("Broadcast|Cartesian|Python|Pandas")
     assert not list(filter(unwanted.search, operators(plan_of(name))))
+
+
+@pytest.fixture(scope="module")
+def hot_sku_dir(tmp_path_factory):
+    panel = [row for n in range(300) for row in series(range(n, n + 20), str(n))]
+    panel += [row for n in range(300) for row in series(range(n, n + 20), "0", f"L{n}")]
+    tables = {DEMAND: panel, EQUIPMENT: [item(str(n)) for n in range(300)]}
+    return write_inputs(tmp_path_factory.mktemp("hot"), tables)
+
+
+@pytest.fixture
+def splits_skew(configure, many_partitions, capsys):
+    """Whether Spark splits a hot join partition of a query, at thresholds fit for small tables."""
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+
+    def run(result):
+        result.collect()
+        result.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["weekly_trend", "feature_table"])
+def test_joins_on_a_hot_sku_are_split(spark, hot_sku_dir, splits_skew, name):
+    assert splits_skew(queries.available()[name](spark, hot_sku_dir))
+
+
+def test_the_repeats_of_a_hot_key_are_quarantined_by_many_tasks(spark, splits_skew):
+    rows = [demand(0, 1, str(n)) for n in range(5_000)] + [demand(0, 1)] * 5_000
+    assert splits_skew(CLEANERS[DEMAND].screen(raw(spark, DEMAND, rows)))

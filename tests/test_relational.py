@@ -15,15 +15,20 @@ def test_first_row_is_taken_whole_with_its_nulls(spark):
     assert_rows(relational.last_per_key(rows, ["k"], "n"), [("k", 2, "x", 1)])
 
 
-@pytest.mark.parametrize("hot_rows", [0, 20_000])
-def test_hot_key_changes_the_plan_but_not_the_rows(spark, hot_rows):
-    group = F.when(F.col("id") >= 40_000, 0).otherwise(F.col("id") % 500)
-    rows = spark.range(40_000 + hot_rows).select(
-        group.alias("group"), (F.floor(F.col("id") / 500) % 2).alias("part"), "id"
-    )
-    assert relational.has_hot_key(rows, ["group"]) == bool(hot_rows)
-    first = relational.first_per_key_gathered(rows, ["group", "part"], "id", ["group"])
-    assert_rows(first, [(n % 500, n // 500, n) for n in range(1000)])
+@pytest.mark.parametrize(
+    ("hot_columns", "partitioning"), [([], ["a"]), (["a"], ["a", "b"]), (["a", "b"], [])]
+)
+def test_a_hot_key_changes_the_plan_but_not_the_rows(spark, hot_columns, partitioning):
+    def value(column, row):
+        hot = column in hot_columns and row % 3 == 0
+        return 0 if hot else row % {"a": 500, "b": 1000}[column]
+
+    rows = [(value("a", row), value("b", row), row) for row in range(30_000)]
+    table = frame(spark, "a int, b int, n int", reversed(rows))
+    assert relational.evenly_spread_prefix(table, ["a", "b"]) == partitioning
+    first = {(a, b): n for a, b, n in reversed(rows)}
+    marked = relational.mark_repeats(table, ["a", "b"], "n", gather_by=["a", "b"])
+    assert_rows(marked, [(a, b, n, n > first[a, b]) for a, b, n in rows])
 
 
 @pytest.mark.usefixtures("many_partitions")
