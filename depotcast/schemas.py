@@ -61,6 +61,7 @@ BASELINE_PREDICTIONS = _joined(
     _SERIES, _schema(week_start_date=_DATE, units_requested=_LONG), _BASELINES
 )
 FOREST_PREDICTIONS = _joined(BASELINE_PREDICTIONS, _schema(rf_forecast=_DOUBLE))
+FEATURE_IMPORTANCES = _schema(importance_rank=_INT, feature=_TEXT, importance=_DOUBLE)
 CATEGORY_ERRORS = _schema(
     equipment_category=_TEXT,
     n_observations=_LONG,

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_ACTIONS = 8
-
 # Joins carry no broadcast hints: Spark broadcasts a side whose size it finds small enough, and
 # otherwise splits the partitions of hot keys.
 _DEFAULT_CONFIG = {
@@ -35,12 +33,14 @@ def build_session(
     return builder.config(map={**_DEFAULT_CONFIG, **(config or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8
+) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 
     Small tables then use the cores that the last tasks of a large one leave idle. Job groups and
     tags of the calling thread carry over, so the actions can be cancelled with it.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
