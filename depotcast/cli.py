@@ -115,7 +115,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("depotcast").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (PlanningError, FileNotFoundError, ValueError) as problem:
+    except (PlanningError, FileNotFoundError, FileExistsError, ValueError) as problem:
         print(f"depotcast: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotcast.domain import LINE
+from depotcast.sources.files import StoragePath
 from depotcast.sources.workspace import materialize
 
 DIALECT = {
@@ -23,6 +24,7 @@ _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one headed file per partition, replacing the folder's earlier export."""
+    StoragePath(rows.sparkSession, folder).require_replaceable()
     rows.write.options(**DIALECT).csv(folder, mode="overwrite", header=True, lineSep="\n")
 
 

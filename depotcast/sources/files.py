@@ -23,6 +23,14 @@ class StoragePath:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]
 
+    def require_replaceable(self) -> None:
+        """Refuse to let a write replace anything but the output of an earlier Spark write."""
+        if not self.exists():
+            return
+        written_by_spark = self._files.globStatus(self._path.suffix("/{part-*,_*,.*}")) or []
+        if len(written_by_spark) != len(self._files.listStatus(self._path)):
+            raise FileExistsError(f"{self._path.toString()} holds files that are not job output")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -94,17 +94,37 @@ class VersionedTable:
         kept = {name: versions for name, versions in current.items() if name not in crowded}
         self._commit(kept, self.read(crowded).unionByName(rows), batch_id)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded slices and failed updates, for a retention job to expire.
+
+        The table itself deletes nothing, as it cannot know who still reads an earlier version. The
+        folders of an update that is under way are listed too.
+        """
+        used = {
+            f"{version}/slice={name}"
+            for name, versions in self._versions().items()
+            for version in versions
+        }
+        written = {
+            f"{version}/slice={name}"
+            for version in StoragePath(self._spark, self._folder.root).child_names()
+            for name in self._slices_in(version)
+        }
+        return sorted(self._folder.path(name) for name in written - used)
+
+    def _slices_in(self, version: str) -> list[str]:
+        names = StoragePath(self._spark, self._folder.path(version)).child_names()
+        return [name.removeprefix("slice=") for name in names if name.startswith("slice=")]
+
     def _versions(self) -> dict[str, list[str]]:
         """Per slice, the folders that hold its current rows."""
         return (self._journal.latest() or {}).get("slices", {})
 
     def _commit(self, kept: dict[str, list[str]], rows: DataFrame, batch_id: int | None) -> None:
         version = uuid.uuid4().hex
-        folder = self._folder.path(version)
         # Rebalancing gathers small slices into few files and spreads large ones over many tasks.
         sliced = rows.withColumn("slice", self._slice_by).hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(folder)
-        for name in StoragePath(self._spark, folder).child_names():
-            if name.startswith("slice="):
-                kept.setdefault(name.removeprefix("slice="), []).append(version)
+        sliced.write.partitionBy("slice").parquet(self._folder.path(version))
+        for name in self._slices_in(version):
+            kept.setdefault(name, []).append(version)
         self._journal.append({"slices": kept, "batch_id": batch_id})

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class OutputFolder:
-    """The named Parquet tables of a job. Without a path, a new folder is taken in shared storage."""
+    """A folder of named Parquet tables. Without a path, a new one is taken in shared storage."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
@@ -61,6 +61,7 @@ class OutputFolder:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, replacing an earlier one of that name, and return it as stored."""
+        StoragePath(self.spark, self.path(name)).require_replaceable()
         rows.write.parquet(self.path(name), mode="overwrite")
         log.info("Wrote %s", self.path(name))
         return self.load(name, rows.schema)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from depotcast.errors import MissingOutputError, PlanningError
 from depotcast.sources import versioned
+from depotcast.sources.csv_files import write_csv
 from depotcast.sources.journal import Journal
 from depotcast.sources.tables import read_table
 from depotcast.sources.workspace import OutputFolder, application_folder, materialize
@@ -40,6 +41,17 @@ def test_missing_tables_are_named(spark, tmp_path):
         OutputFolder(spark, str(tmp_path)).load("absent", StructType.fromDDL(COLUMNS))
 
 
+@pytest.mark.parametrize("target", ["notes", "notes/plan.txt"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes/plan.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, str(tmp_path)).save(target, spark.range(1))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes/plan.txt").read_text() == "keep me"
+
+
 def test_journal_ignores_half_written_entries_and_refuses_a_stale_writer(spark, tmp_path):
     (tmp_path / "0000000001.json.abc.pending").write_text('{"cut')
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
@@ -62,6 +74,7 @@ def test_upsert_rewrites_only_the_slices_it_touches(spark, tmp_path):
     assert_rows(open_table(spark, tmp_path).read(), [(1, "a"), (2, "B"), (11, "c"), (31, "e")])
     assert table.read(["1"]).inputFiles() == untouched
     assert_rows(before, original)
+    assert [folder[-7:] for folder in table.unused_folders()] == ["slice=0", "slice=2"]
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
