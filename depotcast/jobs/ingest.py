@@ -45,7 +45,10 @@ def ingest_demand_csv(
     `input_dir` holds the table of delivered lines or, with `from_files`, the files themselves.
     """
     output = OutputFolder(spark, output_dir)
-    lines = read_lines(spark, input_dir) if from_files else read_table(spark, input_dir, DEMAND_LINES)
+    if from_files:
+        lines = read_lines(spark, input_dir)
+    else:
+        lines = read_table(spark, input_dir, DEMAND_LINES)
     judged = materialize(csv_records.classify_lines(lines, schemas.DEMAND))
     records = judged.where(F.col("verdict") == csv_records.RECORD)
     malformed = judged.where(F.col("verdict") == csv_records.MALFORMED)

@@ -5,18 +5,18 @@ SELECT * REPLACE (
 )
 FROM (
     SELECT line_no,
-           nullif(regexp_replace(sku_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS sku_id,
-           nullif(regexp_replace(location_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS location_id,
+           nullif(regexp_replace(sku_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS sku_id,
+           nullif(regexp_replace(location_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_id,
            week_start_date,
-           nullif(regexp_replace(production_type, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS production_type,
-           nullif(regexp_replace(production_size, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS production_size,
+           nullif(regexp_replace(production_type,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS production_type,
+           nullif(regexp_replace(production_size,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS production_size,
            production_count,
-           nullif(regexp_replace(season, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS season,
+           nullif(regexp_replace(season,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS season,
            units_requested
     FROM fact_demand_weekly
 )

@@ -1,10 +1,10 @@
 -- The first stock row of every series, stripped but not yet range-checked.
 SELECT * FROM (
     SELECT line_no,
-           nullif(regexp_replace(sku_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS sku_id,
-           nullif(regexp_replace(location_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS location_id,
+           nullif(regexp_replace(sku_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS sku_id,
+           nullif(regexp_replace(location_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_id,
            on_hand_qty
     FROM inventory_snapshot
 )

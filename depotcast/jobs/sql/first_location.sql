@@ -1,10 +1,10 @@
 -- The first row of every location, stripped.
 SELECT * FROM (
     SELECT line_no,
-           nullif(regexp_replace(location_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS location_id,
-           nullif(regexp_replace(location_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS location_name
+           nullif(regexp_replace(location_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_id,
+           nullif(regexp_replace(location_name,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_name
     FROM dim_location
 )
 WHERE location_id IS NOT NULL

@@ -1,16 +1,16 @@
 WITH changes AS (
     SELECT * FROM (
         SELECT change_id, change_type, week_start_date, production_count, units_requested,
-               nullif(regexp_replace(sku_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-                   AS sku_id,
-               nullif(regexp_replace(location_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-                   AS location_id,
-               nullif(regexp_replace(production_type, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-                   AS production_type,
-               nullif(regexp_replace(production_size, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-                   AS production_size,
-               nullif(regexp_replace(season, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-                   AS season
+               nullif(regexp_replace(sku_id,
+                   '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS sku_id,
+               nullif(regexp_replace(location_id,
+                   '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_id,
+               nullif(regexp_replace(production_type,
+                   '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS production_type,
+               nullif(regexp_replace(production_size,
+                   '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS production_size,
+               nullif(regexp_replace(season,
+                   '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS season
         FROM demand_corrections
     )
     WHERE sku_id IS NOT NULL AND location_id IS NOT NULL AND week_start_date IS NOT NULL

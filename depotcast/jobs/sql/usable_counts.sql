@@ -4,10 +4,10 @@ SELECT *,
            AS age
 FROM (
     SELECT DISTINCT count_id, counted_at, on_hand_qty,
-           nullif(regexp_replace(sku_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS sku_id,
-           nullif(regexp_replace(location_id, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
-               AS location_id
+           nullif(regexp_replace(sku_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS sku_id,
+           nullif(regexp_replace(location_id,
+               '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS location_id
     FROM stock_counts
 )
 WHERE sku_id IS NOT NULL AND location_id IS NOT NULL AND counted_at IS NOT NULL AND on_hand_qty >= 0

@@ -50,14 +50,14 @@ def rolling_deviation(count: int = LAGS) -> Column:
     return F.sqrt(sum(distance * distance for distance in distances) / (count - 1))
 
 
-def baseline_columns() -> dict[str, Column]:
-    """Both baseline forecasts, from the lag columns."""
-    return {NAIVE: moving_average(1), MOVING_AVERAGE: moving_average()}
+def baseline_columns(weeks: int = LAGS) -> dict[str, Column]:
+    """The naive forecast and the moving average of so many `weeks`, from the lag columns."""
+    return {NAIVE: moving_average(1), f"ma{weeks}_forecast": moving_average(weeks)}
 
 
-def with_baselines(demand: DataFrame) -> DataFrame:
+def with_baselines(demand: DataFrame, weeks: int = LAGS) -> DataFrame:
     """Add both one-step-ahead baselines to every row."""
-    return with_lags(demand).withColumns(baseline_columns()).drop(*lag_names())
+    return with_lags(demand, weeks).withColumns(baseline_columns(weeks)).drop(*lag_names(weeks))
 
 
 def backtest(baselines: DataFrame, cutoff: date) -> DataFrame:

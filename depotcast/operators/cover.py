@@ -20,7 +20,9 @@ BASE_COVER_WEEKS = 4
 _RECENT_MEAN = "recent_avg_weekly_demand"
 
 
-def recent_demand(demand: DataFrame, last_week: date | None, weeks: int = RECENT_WEEKS) -> DataFrame:
+def recent_demand(
+    demand: DataFrame, last_week: date | None, weeks: int = RECENT_WEEKS
+) -> DataFrame:
     """Rows, units and mean of each series in the `weeks` up to `last_week`; gaps are not zeros."""
     return (
         demand.where(F.col(WEEK) > add_weeks(date_literal(last_week), -weeks))
@@ -55,7 +57,7 @@ def lowest_cover(
 ) -> DataFrame:
     """The series with the fewest weeks of cover, at two decimals.
 
-    Series without recent demand have no cover figure. They lead the list unless `idle_first` is off.
+    Series without recent demand have no cover figure, and come first unless `idle_first` is off.
     """
     ascending = F.asc_nulls_first if idle_first else F.asc_nulls_last
     return (

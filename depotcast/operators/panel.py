@@ -16,7 +16,7 @@ from depotcast.functions.dates import (
     season_of,
 )
 from depotcast.operators import bookings
-from depotcast.operators.relational import as_rows
+from depotcast.operators.relational import as_rows, gathered
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
 
@@ -26,7 +26,9 @@ def latest_received(requests: DataFrame) -> date | None:
     return requests.select(F.max("received_at").cast("date")).first()[0]
 
 
-def week_spine(spark: SparkSession, last_week: date | None, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def week_spine(
+    spark: SparkSession, last_week: date | None, weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """The `weeks` consecutive Mondays that end with the week of `last_week`."""
     mondays = mondays_between(*_calendar_bounds(last_week, weeks))
     return spark.range(1).select(F.explode(mondays).alias(WEEK))
@@ -44,15 +46,14 @@ def dense_panel(
     without a request in the calendar appear only if `extra_series` lists them.
     """
     first, last = _calendar_bounds(last_week or latest_received(requests), weeks)
-    counted = (
+    in_calendar = (
         bookings.prepare(requests)
         .where(bookings.is_valid())
         .where(F.col("requested_at") >= first.cast("timestamp_ntz"))
         .where(F.col("requested_at") < add_weeks(last, 1).cast("timestamp_ntz"))
         .select("request_id", *PANEL_KEY, "units")
-        .distinct()
-        .drop("request_id")
     )
+    counted = gathered(in_calendar, SERIES).distinct().drop("request_id")
     if extra_series is not None:
         placeholders = extra_series.select(*SERIES, last.alias(WEEK), F.lit(0).alias("units"))
         counted = counted.unionByName(placeholders)

@@ -54,7 +54,7 @@ def policy_inputs(
     category_errors: DataFrame,
     forecast: str,
 ) -> DataFrame:
-    """What the policy needs for every stocked series; ``plan_status`` names the first thing lacking.
+    """What the policy needs for every stocked series; ``plan_status`` names what is lacking.
 
     Category errors are joined to the catalog rather than to the series, which are more.
     """

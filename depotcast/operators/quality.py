@@ -30,7 +30,7 @@ from depotcast.domain import (
 )
 from depotcast.functions.conditions import is_missing, lookup
 from depotcast.functions.dates import is_monday
-from depotcast.operators.relational import as_rows, stack, union_all
+from depotcast.operators.relational import as_rows, gathered, stack, union_all
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
 
@@ -101,7 +101,8 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur ``n`` > 1 times, in so many ``versions``; 1 version means plain repeats."""
     content = [column for column in rows.columns if column != LINE]
     return (
-        rows.groupBy(*content)
+        gathered(rows, key)
+        .groupBy(*content)
         .count()
         .groupBy(*key)
         .agg(F.sum("count").alias("n"), F.count("*").alias("versions"))
@@ -215,7 +216,7 @@ def panel_completeness(tables: Tables, weeks: int = HISTORY_WEEKS) -> DataFrame:
 
 
 def quality_measures(tables: Tables, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """The counts of the quality report as ``table_name, measure, amount``, in one pass per table."""
+    """The quality report's counts as ``table_name, measure, amount``, in one pass per table."""
     faulty_rows = {
         EQUIPMENT: {
             "bad_cost": F.col("unit_cost") <= 0,

@@ -74,6 +74,15 @@ def evenly_spread_prefix(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return list(columns[: next(even, 0)])
 
 
+def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partition rows so that a chain of aggregations on `columns` needs no further shuffle.
+
+    Skewed rows are returned as they are, so that each aggregation combines before it shuffles.
+    """
+    partition_by = evenly_spread_prefix(rows, columns)
+    return rows.repartition(*partition_by) if partition_by else rows
+
+
 def mark_repeats(
     rows: DataFrame, key: Sequence[str], order: str, gather_by: Sequence[str] = ()
 ) -> DataFrame:

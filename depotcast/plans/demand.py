@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotcast.operators import demand, exploration, schedule
+from depotcast.operators import demand, exploration, schedule, segments
 from depotcast.plans.data import PlanningData
 
 
@@ -106,3 +106,14 @@ def calibrate_demand_factors(spark: SparkSession, input_dir: str) -> DataFrame:
     """How production type and size multiply each category's demand, estimated from history."""
     data = PlanningData(spark, input_dir)
     return schedule.calibrate_factors(data.demand, data.equipment)
+
+
+def sku_value_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which few SKUs carry most of the demand by value, and so deserve the closest planning."""
+    data = PlanningData(spark, input_dir)
+    return segments.value_classes(data.demand, data.equipment)
+
+
+def demand_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which series are too sporadic or erratic for a safety stock that assumes normal errors."""
+    return segments.demand_patterns(PlanningData(spark, input_dir).demand)

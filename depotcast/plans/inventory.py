@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotcast.domain import DEMAND_FACTORS, MOVING_AVERAGE, PANEL_KEY, SCHEDULE, STOCKING_TARGETS
-from depotcast.operators import cover, policy, schedule
+from depotcast.operators import cover, policy, schedule, transfers
 from depotcast.plans.data import PlanningData
+from depotcast.sources.workspace import materialize
 
 
 def _cover(data: PlanningData) -> DataFrame:
@@ -95,3 +96,9 @@ def safety_stock_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return policy.safety_stock_coverage(
         data.predictions, data.equipment, data.category_errors(), MOVING_AVERAGE
     )
+
+
+def stock_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which recommended orders other depots could fill from their spare stock."""
+    data = PlanningData(spark, input_dir)
+    return transfers.plan_transfers(materialize(data.recommendations), data.locations)

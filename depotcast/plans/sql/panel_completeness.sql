@@ -4,6 +4,6 @@ FROM (
            weeks * (SELECT count(DISTINCT sku_id) FROM dim_equipment)
                  * (SELECT count(DISTINCT location_id) FROM dim_location) AS expected_rows
     FROM table_row_counts
-    JOIN (VALUES ('fact_demand_weekly', 130), ('inventory_snapshot', 1)) AS sizes (table_name, weeks)
-        USING (table_name)
+    JOIN (VALUES ('fact_demand_weekly', 130), ('inventory_snapshot', 1))
+        AS sizes (table_name, weeks) USING (table_name)
 )

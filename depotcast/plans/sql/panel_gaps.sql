@@ -4,7 +4,8 @@ WITH mondays AS (
     SELECT sku_id, location_id, min(week_start_date) AS opened, max(week_start_date) AS closed
     FROM mondays GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(generate_series(min(opened), max(closed), INTERVAL 7 DAY))::DATE AS week_start_date
+    SELECT unnest(generate_series(min(opened), max(closed), INTERVAL 7 DAY))::DATE
+               AS week_start_date
     FROM spans
 ), absent AS (
     SELECT *, row_number() OVER (PARTITION BY sku_id, location_id ORDER BY week_start_date) AS nth

@@ -57,5 +57,6 @@ def equivalent_sql(name: str) -> str | None:
         sources = re.findall(r"\b(?:FROM|JOIN) (\w+)", statements[current])
         needs[current] = [source for source in sources if source in statements]
         pending += [source for source in needs[current] if source not in needs]
-    parts = (f"{part} AS (\n{statements[part]})" for part in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    parts = (f"{part} AS (\n{statements[part]})" for part in in_order)
     return f"WITH {', '.join(parts)}\nSELECT * FROM {name}"

@@ -1,4 +1,4 @@
-"""Totals over the booking feed. Redelivered bookings count once; late and invalid ones not at all."""
+"""Totals over the booking feed. Redeliveries count once, late and invalid bookings never."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

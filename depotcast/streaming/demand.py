@@ -7,7 +7,6 @@ from depotcast import schemas
 from depotcast.domain import DEMAND, LINE, PANEL_KEY, SERIES, UNITS, WEEK
 from depotcast.operators import baselines
 from depotcast.operators.cleaning import CLEANERS, OUT_OF_RANGE, normalize, unusable
-from depotcast.session import run_together
 from depotcast.sources.tables import read_feed
 from depotcast.sources.versioned import VersionedTable, by_location, by_month
 from depotcast.sources.workspace import OutputFolder, materialize

@@ -67,7 +67,9 @@ class CountOnceJob(FeedJob):
     messages fall in, and copies within the batch collapse before they are shuffled.
     """
 
-    def __init__(self, output: OutputFolder, ledger: VersionedTable, totals: VersionedTable) -> None:
+    def __init__(
+        self, output: OutputFolder, ledger: VersionedTable, totals: VersionedTable
+    ) -> None:
         super().__init__(output)
         self.ledger = ledger
         self.totals = totals

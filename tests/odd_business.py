@@ -20,9 +20,9 @@ from tests.builders import (
 
 WEEKS = range(-6, 26)
 # The last two sort differently by code point than by UTF-16 unit.
-SKUS = ["A", "a", "B", "C", "D", "E", "F", "G", "H", "I", "J", "K", "L", "Ａ", "\U0001f3a5"]
+SKUS = ["A", "a", "B", "C", "D", "E", "F", "G", "H", "I", "J", "K", "L", "\uff21", "\U0001f3a5"]
 LOCATIONS = ["X", "Y", "Z", "unnamed", "closed"]
-PADDING = [" ", "\t", " ", "　", "  "]
+PADDING = [" ", "\t", "\u00a0", "\u3000", " \u2003"]
 
 
 def _damaged(rng: random.Random, row: dict, keep=(), rate=0.02) -> dict:
@@ -40,10 +40,10 @@ def _damaged(rng: random.Random, row: dict, keep=(), rate=0.02) -> dict:
     }
 
 
-def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
-    """The rows shuffled, some delivered twice, and one so often that it is a third of them."""
+def _with_copies(rng: random.Random, rows: list[dict], floods: int = 0) -> list[dict]:
+    """The rows shuffled, some delivered twice, and one so often that it is at least a third."""
     delivered = rows + rng.sample(rows, len(rows) // 10)
-    delivered += [rows[0]] * (len(delivered) // 2)
+    delivered += [rows[0]] * max(floods, len(delivered) // 2)
     return rng.sample(delivered, len(delivered))
 
 
@@ -56,7 +56,7 @@ def _equipment(rng: random.Random) -> list[dict]:
         item("E", popularity_factor=math.inf, equipment_name=None),
         item("F", lead_time_days=0),
         item(None),
-        item(" "),
+        item("\u00a0"),
     ]
     sound = [
         item(
@@ -162,7 +162,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             depot("unnamed", location_name=None),
             depot(None),
         ],
-        domain.DEMAND: numbered(_with_copies(rng, delivered)),
+        # Enough copies for cleaning to take its plan for hot keys.
+        domain.DEMAND: numbered(_with_copies(rng, delivered, floods=5_000)),
         domain.INVENTORY: [_damaged(rng, row, rate=0.05) for row in shelves],
         domain.DEMAND_LINES: _csv_lines(delivered[:100]),
         domain.REQUESTS: _with_copies(rng, bookings),

@@ -17,6 +17,11 @@ def test_baselines_skip_missing_weeks_and_stay_in_their_series(spark):
     assert [row.ma4_forecast for row in forecasts] == [None, None, None, None, 5, 7]
 
 
+def test_moving_average_takes_its_length_as_its_name(spark):
+    panel = baselines.with_baselines(clean(spark, DEMAND, series([2, 4, 9])), weeks=2)
+    assert_rows(panel.select("ma2_forecast"), [(None,), (None,), (3.0,)])
+
+
 def test_cutoff_ignores_any_number_of_dates_that_cleaning_removes(spark):
     rows = series([1] * 5 + [-1] * 30)
     assert split.cutoff_date(clean(spark, DEMAND, rows), 3, raw(spark, DEMAND, rows)) == week(2)

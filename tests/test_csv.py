@@ -25,12 +25,14 @@ DAY = date(2025, 1, 6)
 # All lines below, sound and corrupt, are made up for the test.
 RECORDS = {
     "A,X,2025-01-06,T,S,1,W,2": ("A", "X", DAY, "T", "S", 1, "W", 2),
-    '" A ","a, ""b""","2025-01-06","",,"-1",\\,""': (" A ", 'a, "b"', DAY, None, None, -1, "\\", None),
+    '" A ","a, ""b""",,"",\\,,,': (" A ", 'a, "b"', None, None, "\\", None, None, None),
+    'A,X,"2025-01-06",,,"-1",,""': ("A", "X", DAY, None, None, -1, None, None),
     ",,,,,,,": (None,) * 8,
-    '#A,\t,,"""",null,+007,,9223372036854775807': ("#A", "\t", None, '"', "null", 7, None, 2**63 - 1),
+    '#A,\t,,"""",null,+007,,': ("#A", "\t", None, '"', "null", 7, None, None),
+    ",,,,,,,9223372036854775807": (*(None,) * 7, 2**63 - 1),
     '"' + 'x"",' * 20_000 + '",X,,,,,,': ('x",' * 20_000, "X", *(None,) * 6),
 }
-SKIPPED = ["", " \t　", HEADER, ",".join(f'"{name}"' for name in schemas.DEMAND.names)]
+SKIPPED = ["", " \t\u3000", HEADER, ",".join(f'"{name}"' for name in schemas.DEMAND.names)]
 MALFORMED = [
     "A,X,2025-01-06,T,S,1,W",
     "A,X,2025-01-06,T,S,1,W,2,",
@@ -58,7 +60,7 @@ def test_each_line_is_a_record_skipped_or_malformed(spark):
 
 def test_files_are_ingested_into_a_readable_raw_layer(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/1.csv").write_text(f"﻿{HEADER}\r\nA,X,2025-01-06,T,S,1,W,2\r\n")
+    (tmp_path / "in/1.csv").write_text(f"\ufeff{HEADER}\r\nA,X,2025-01-06,T,S,1,W,2\r\n")
     (tmp_path / "in/2.csv").write_text(f"{HEADER}\njunk\nB,X,2025-01-06,T,S,1,W,3")
     ingest_demand_csv(spark, str(tmp_path / "in"), str(tmp_path), from_files=True)
     stored = read_table(spark, str(tmp_path / "raw"), DEMAND)
@@ -75,7 +77,7 @@ def test_lines_keep_file_order_when_files_are_split(spark, configure, tmp_path):
     assert_rows(lines, [(number, str(number)) for number in range(1, 720)])
 
 
-awkward_text = st.none() | st.text('a ,"\\\n\r\t#\x00﻿é\U0001f3a5', min_size=1)
+awkward_text = st.none() | st.text('a ,"\\\n\r\t#\x00\ufeff\u00e9\U0001f3a5', min_size=1)
 any_number = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 
 from depotcast.domain import DEMAND, EQUIPMENT, LOCATIONS
 from depotcast.jobs.explore import explore_demand
-from depotcast.operators import demand, exploration
+from depotcast.operators import demand, exploration, segments
 from depotcast.plans.demand import calibrate_demand_factors
 from tests.builders import clean, depot, item, series
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
@@ -71,3 +71,23 @@ def test_exploration_writes_the_table_of_every_chart(spark, odd_dir, tmp_path):
     assert len(tables) == 7
     for table in tables:
         assert_matches_sql(spark.read.parquet(str(table)), table.name, odd_dir)
+
+
+def test_value_classes_end_once_their_share_is_reached(spark):
+    totals = {"P": 70, "Q": 10, "R": 9, "S": 7, "T": 4}
+    panel = clean(spark, DEMAND, [series([units], sku)[0] for sku, units in totals.items()])
+    classes = segments.value_classes(panel, clean(spark, EQUIPMENT, map(item, totals)))
+    assert_rows(classes.select("sku_id", "value_class"), zip(totals, "AABBC"))
+
+
+def test_each_demand_pattern_is_recognised(spark):
+    examples = {
+        "smooth": [4, 5, 4, 5],
+        "erratic": [1, 20, 1, 1],
+        "intermittent": [0, 4, 0, 5],
+        "lumpy": [0, 1, 0, 20],
+        "no demand": [0, 0],
+    }
+    rows = [row for name, units in examples.items() for row in series(units, name)]
+    patterns = segments.demand_patterns(clean(spark, DEMAND, rows))
+    assert_rows(patterns.select("sku_id", "pattern"), zip(examples, examples))

@@ -24,7 +24,7 @@ def test_white_space_is_what_unicode_calls_so():
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "!~a\x7f\x00é​\U0001f3a5" * 3), min_size=40))
+@given(st.lists(st.text(text.WHITE_SPACE + "!~a\x7f\x00\u00e9\u200b\U0001f3a5" * 3), min_size=40))
 def test_stripping_agrees_with_python(spark, values):
     expected = [value.strip(text.WHITE_SPACE) or None for value in values]
     assert evaluate(spark, "string", [*values, None], text.stripped("x")) == [*expected, None]

@@ -2,7 +2,7 @@ import pytest
 
 from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, NAIVE
 from depotcast.jobs.plan import inventory_recommendations
-from depotcast.operators import cover, policy, schedule
+from depotcast.operators import cover, policy, schedule, transfers
 from depotcast.settings import PlanningSettings
 from tests.builders import clean, depot, frame, item, series, stock, week, write_inputs
 from tests.comparison import assert_rows
@@ -36,7 +36,8 @@ def test_order_quantities_round_half_to_even(spark):
 
 
 def test_stock_on_a_threshold_is_not_below_it(spark):
-    advice = advise(spark, [(0, 1.0, 7, 0.0), (5, 5.0, 7, 0.0), (5, 5.001, 7, 0.0), (5, 0.0, 7, 0.0)])
+    cases = [(0, 1.0), (5, 5.0), (5, 5.001), (5, 0.0)]
+    advice = advise(spark, [(on_hand, forecast, 7, 0.0) for on_hand, forecast in cases])
     assert [row.risk_status for row in advice] == ["Reorder Now", "OK", "Reorder Now", "OK"]
     assert advice[2].reorder_point == 5.0
     assert advice[3].weeks_of_cover is None
@@ -96,3 +97,23 @@ def test_a_shortage_is_too_late_only_before_an_order_could_arrive(spark):
             ("enough", "X", 4, 1, 3.5, None, False),
         ],
     )
+
+
+def test_the_most_urgent_need_draws_on_the_largest_surplus(spark):
+    columns = (
+        "sku_id string, location_id string, on_hand_qty long, reorder_point double, "
+        "risk_status string, reorder_qty_recommended long"
+    )
+    advice = [
+        ("A", "rich", 10, 5.2, "OK", 0),
+        ("A", "modest", 8, 5.0, "OK", 0),
+        ("A", "unlisted", 99, 5.0, "OK", 0),
+        ("A", "low", 4, 13.0, "Reorder Now", 9),
+        ("A", "empty", 1, 6.0, "Critical", 5),
+        ("B", "empty", 1, 6.0, "Critical", 5),
+    ]
+    depots = clean(spark, LOCATIONS, map(depot, ["rich", "modest", "low", "empty"]))
+    assert_rows(
+        transfers.plan_transfers(frame(spark, columns, advice), depots),
+        [("A", "rich", "empty", 4), ("A", "modest", "empty", 1), ("A", "modest", "low", 2)],
+    )
