@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from depotcast import queries
@@ -18,6 +19,7 @@ from depotcast.session import build_session
 from depotcast.settings import WITH_FOREST, ForestSettings, PlanningSettings
 from depotcast.sources.csv_files import write_csv
 
+_USER_ERRORS = (PlanningError, AnalysisException, FileNotFoundError, FileExistsError, ValueError)
 _SHOWN_ROWS = 50
 _SHOWN_CHARACTERS = 60
 
@@ -115,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("depotcast").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (PlanningError, FileNotFoundError, FileExistsError, ValueError) as problem:
+    except _USER_ERRORS as problem:
         print(f"depotcast: {problem}", file=sys.stderr)
         return 1
     return 0

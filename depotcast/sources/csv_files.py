@@ -28,15 +28,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT).csv(folder, mode="overwrite", header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read a headed file or a folder of them; a wrong header or malformed record is an error.
 
-    Quoted fields may span lines, so Spark reads each file in one task: deliver large tables as
-    many files.
+    If quoted fields may hold `line_breaks`, Spark cannot split a file between tasks, so a large
+    table must come as many files.
     """
-    return spark.read.options(**DIALECT, **_NON_FINITE).csv(
-        path, schema=schema, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**DIALECT, **_NON_FINITE, multiLine=line_breaks)
+    return reader.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

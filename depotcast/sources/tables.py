@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotcast import schemas
-from depotcast.domain import LINE
+from depotcast.domain import DEMAND, LINE
 from depotcast.sources.csv_files import read_csv, with_line_numbers
 from depotcast.sources.files import StoragePath
 
@@ -20,7 +20,8 @@ def _find_table(spark: SparkSession, folder: str, name: str) -> str | None:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as delivered, with its declared schema.
 
-    CSV files carry no ``line_no`` column; their records are numbered in file order.
+    CSV files carry no ``line_no`` column; their records are numbered in file order. Demand, the
+    largest table, has no free text and must have one record per line, so that files can be split.
     """
     schema = schemas.INPUTS[name]
     path = _find_table(spark, folder, name)
@@ -28,7 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    records = read_csv(spark, path, StructType([field for field in schema if field.name != LINE]))
+    delivered = StructType([field for field in schema if field.name != LINE])
+    records = read_csv(spark, path, delivered, line_breaks=name != DEMAND)
     return with_line_numbers(records) if LINE in schema.names else records
 
 
