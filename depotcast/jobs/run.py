@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from depotcast.domain import FOREST, MOVING_AVERAGE, RAW_KEYS
 from depotcast.plans.data import PlanningData
 from depotcast.settings import PlanningSettings
-from depotcast.sources.journal import Journal
+from depotcast.sources.processed import progress_journal
 from depotcast.sources.tables import file_signature
 from depotcast.sources.workspace import OutputFolder
 
@@ -49,7 +49,7 @@ class Run:
         self.settings = settings
         self.data = PlanningData(spark, input_dir, settings)
         self.output = OutputFolder(spark, output_dir)
-        self._progress = Journal(spark, self.output.path("_progress"))
+        self._progress = progress_journal(self.output)
 
     @property
     def forecast(self) -> str:

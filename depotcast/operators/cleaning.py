@@ -32,6 +32,7 @@ from depotcast.functions.conditions import all_of, all_present, first_match
 from depotcast.functions.dates import calendar_parts
 from depotcast.functions.numbers import finite
 from depotcast.functions.text import stripped
+from depotcast.operators import skew
 from depotcast.operators.relational import as_rows, mark_repeats, stack
 
 NULL_KEY = "null_key"
@@ -101,9 +102,15 @@ class Cleaner:
         """True for rows that keep every range rule."""
         return all_of(rule.holds() for rule in self.rules)
 
+    def _keyed(self, raw: DataFrame) -> DataFrame:
+        return normalize(raw).where(all_present(self.key))
+
     def _marked(self, raw: DataFrame) -> DataFrame:
-        keyed = normalize(raw).where(all_present(self.key))
-        return mark_repeats(keyed, self.key, LINE, self.gather_by)
+        partition_by = ()
+        if self.gather_by:
+            sample = self._keyed(skew.probe(raw.select(self.key)))
+            partition_by = skew.even_prefix(sample, self.gather_by)
+        return mark_repeats(self._keyed(raw), self.key, LINE, partition_by)
 
     def first_rows(self, raw: DataFrame) -> DataFrame:
         """The first row of every complete key, normalized but not yet range-checked."""

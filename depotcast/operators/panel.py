@@ -16,7 +16,8 @@ from depotcast.functions.dates import (
     season_of,
 )
 from depotcast.operators import bookings
-from depotcast.operators.relational import as_rows, gathered
+from depotcast.operators.relational import as_rows
+from depotcast.operators.skew import gathered
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
 

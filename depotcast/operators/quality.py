@@ -30,7 +30,8 @@ from depotcast.domain import (
 )
 from depotcast.functions.conditions import is_missing, lookup
 from depotcast.functions.dates import is_monday
-from depotcast.operators.relational import as_rows, gathered, stack, union_all
+from depotcast.operators.relational import as_rows, stack, union_all
+from depotcast.operators.skew import gathered
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
 

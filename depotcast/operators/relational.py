@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from depotcast.sources.workspace import materialize
 
-# Skew is judged on this share of the rows, and a key seen less often than this is never hot.
-_SKEW_SAMPLE = 0.01
-_MIN_HOT_SIGHTINGS = 30
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -56,43 +52,16 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[str], Colu
     return rows.groupBy(F.xxhash64(*key), *key).agg(*picked).select(rows.columns)
 
 
-def evenly_spread_prefix(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The fewest leading `columns` by which rows can be partitioned evenly; none if all are skewed.
-
-    A value is hot if, in a sample, it fills over half of an average shuffle partition. The answer
-    only ever chooses between plans that give the same rows.
-    """
-    if not columns:
-        return []
-    width = (len(columns) - F.bit_count(F.grouping_id())).alias("width")
-    sample = rows.select(*columns).sample(_SKEW_SAMPLE, seed=0)
-    sightings = sample.rollup(*columns).agg(width, F.count("*").alias("rows"))
-    largest = dict(sightings.groupBy("width").max("rows").collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = max(_MIN_HOT_SIGHTINGS, largest.get(0, 0) / partitions / 2)
-    even = (width for width in range(1, len(columns) + 1) if largest.get(width, 0) < hot)
-    return list(columns[: next(even, 0)])
-
-
-def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Partition rows so that a chain of aggregations on `columns` needs no further shuffle.
-
-    Skewed rows are returned as they are, so that each aggregation combines before it shuffles.
-    """
-    partition_by = evenly_spread_prefix(rows, columns)
-    return rows.repartition(*partition_by) if partition_by else rows
-
-
 def mark_repeats(
-    rows: DataFrame, key: Sequence[str], order: str, gather_by: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], order: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``is_repeat``, which is false only for each key's row with the lowest `order`.
 
-    The rows are left partitioned by as few of the leading key columns `gather_by` as skew allows.
-    One shuffle and one sort then also serve later joins, windows and aggregations on those columns.
-    If a value of all of them is hot, first rows are found by aggregation, which no skew overloads.
+    `partition_by` names leading key columns that are known to have no hot value. One shuffle and
+    one sort then also serve later joins, windows and aggregations on them. Without it, first rows
+    are found by aggregation, which no skew overloads.
     """
-    if partition_by := evenly_spread_prefix(rows, gather_by):
+    if partition_by:
         position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
         return rows.repartition(*partition_by).withColumn("is_repeat", position > 1)
     first = first_per_key(rows, key, order)

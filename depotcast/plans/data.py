@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, MOVING_AVERAGE, RAW_KEYS
 from depotcast.operators import baselines, catalog, cleaning, cover, evaluation, policy, split
 from depotcast.settings import WITH_MOVING_AVERAGE, PlanningSettings
-from depotcast.sources.tables import read_table
-from depotcast.sources.workspace import materialize
+from depotcast.sources.processed import has_processed_layer, read_processed
+from depotcast.sources.tables import find_table, read_table
+from depotcast.sources.workspace import OutputFolder, materialize
 
 
 class PlanningData:
     """Raw and clean tables, and the moving-average plan, each worked out when first asked for.
 
-    Clean tables are not stored, so a query cleans only the columns and dates that it uses.
+    Raw tables are cleaned on the fly, so a query cleans only the columns and dates that it uses.
+    `input_dir` may also be the output folder of a run, whose clean tables are then read as stored.
     """
 
     def __init__(
@@ -39,8 +41,19 @@ class PlanningData:
 
     def clean(self, name: str) -> DataFrame:
         """One of the four raw tables, cleaned."""
+        if self._is_run_output:
+            return read_processed(OutputFolder(self.spark, self.input_dir), name)
         return self.cleaners[name].clean(self.raw(name))
 
+    @cached_property
+    def _is_run_output(self) -> bool:
+        is_delivery = find_table(self.spark, self.input_dir, DEMAND) is not None
+        return not is_delivery and has_processed_layer(OutputFolder(self.spark, self.input_dir))
+
+    @property
+    def _raw_demand(self) -> DataFrame | None:
+        return None if self._is_run_output else self.raw(DEMAND)
+
     @cached_property
     def equipment(self) -> DataFrame:
         """The clean catalog."""
@@ -69,12 +82,12 @@ class PlanningData:
     @cached_property
     def last_week(self) -> date | None:
         """The latest date of clean demand."""
-        return split.last_week(self.demand, self.raw(DEMAND))
+        return split.last_week(self.demand, self._raw_demand)
 
     @cached_property
     def cutoff(self) -> date:
         """The first date of the test period."""
-        return split.cutoff_date(self.demand, self.settings.test_weeks, self.raw(DEMAND))
+        return split.cutoff_date(self.demand, self.settings.test_weeks, self._raw_demand)
 
     @cached_property
     def recent_demand(self) -> DataFrame:

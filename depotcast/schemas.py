@@ -55,6 +55,12 @@ CLEAN_DEMAND = _joined(
         week_of_year=_INT,
     ),
 )
+CLEAN = {
+    domain.EQUIPMENT: EQUIPMENT,
+    domain.LOCATIONS: LOCATIONS,
+    domain.DEMAND: CLEAN_DEMAND,
+    domain.INVENTORY: INVENTORY,
+}
 
 _BASELINES = _schema(naive_forecast=_DOUBLE, ma4_forecast=_DOUBLE)
 BASELINE_PREDICTIONS = _joined(

@@ -12,7 +12,8 @@ from depotcast.sources.csv_files import read_csv, with_line_numbers
 from depotcast.sources.files import StoragePath
 
 
-def _find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of an input table, if the folder holds it. Parquet is preferred to CSV."""
     paths = (f"{folder}/{name}.parquet", f"{folder}/{name}.csv")
     return next((path for path in paths if StoragePath(spark, path).exists()), None)
 
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     largest table, has no free text and must have one record per line, so that files can be split.
     """
     schema = schemas.INPUTS[name]
-    path = _find_table(spark, folder, name)
+    path = find_table(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     if path.endswith(".parquet"):
@@ -47,6 +48,6 @@ def read_feed(
 
 def file_signature(spark: SparkSession, folder: str, names: Iterable[str]) -> int | None:
     """A hash of the paths, sizes and times of the tables' files. Their content is not read."""
-    paths = [path for name in names if (path := _find_table(spark, folder, name))]
+    paths = [path for name in names if (path := find_table(spark, folder, name))]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -2,10 +2,10 @@ import math
 
 import pytest
 
-from depotcast.domain import DEMAND, EQUIPMENT
+from depotcast.domain import DEMAND, EQUIPMENT, SCHEDULE
 from depotcast.errors import DataQualityError, NotEnoughHistoryError
 from depotcast.operators import baselines, evaluation, features, split
-from tests.builders import clean, frame, item, raw, series, week
+from tests.builders import clean, demand, frame, item, raw, series, shoot, week
 from tests.comparison import assert_rows
 
 
@@ -59,6 +59,26 @@ def test_no_feature_sees_its_own_week_or_a_later_one(spark):
     assert {row.sku_train_avg_demand for row in before + after} == {3.5}
 
 
+def test_next_week_has_the_features_that_its_row_will_have_once_delivered(spark):
+    equipment = clean(spark, EQUIPMENT, [item()])
+    idle = {"production_count": 0, "production_type": None, "production_size": None}
+    contexts = {"busy": {}, "unlabelled": {"production_type": None}, "off": idle, "absent": idle}
+    history = [row for depot in contexts for row in series([3, 1, 4, None, 1, 5], location=depot)]
+    schedule = [
+        shoot(6, "busy"),
+        shoot(6, "unlabelled", production_type=None),
+        shoot(6, "off", production_count=0),
+    ]
+    ahead = features.next_week_features(
+        clean(spark, DEMAND, history), equipment, raw(spark, SCHEDULE, schedule), week(4), week(5)
+    )
+    delivered = history + [demand(6, 9, "A", depot, **facts) for depot, facts in contexts.items()]
+    table = features.feature_table(clean(spark, DEMAND, delivered), equipment, week(4))
+    expected = [row for row in table.select(ahead.columns).collect() if row[2] == week(6)]
+    assert len(expected) == 4
+    assert_rows(ahead, expected)
+
+
 @pytest.mark.parametrize(
     ("actuals", "expected"),
     [([0, 2, 4], (4 / 3, math.sqrt(10 / 3), 2 / 3)), ([0, 0, 0], (4 / 3, math.sqrt(2), None))],

@@ -6,8 +6,10 @@ import pytest
 
 from depotcast import queries
 from depotcast.domain import DEMAND, EQUIPMENT
+from depotcast.jobs.clean import clean_raw_tables
 from depotcast.operators.cleaning import CLEANERS
 from tests.builders import demand, item, raw, series, write_inputs
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -43,6 +45,13 @@ def test_copies_of_a_hot_key_collapse_before_the_shuffle(plan_of, tmp_path):
     assert found.index("HashAggregate") < found.index("Exchange")
 
 
+def test_queries_on_a_run_output_do_not_clean_again(spark, odd_dir, plan_of, tmp_path):
+    clean_raw_tables(spark, odd_dir, str(tmp_path))
+    assert "line_no" not in plan_of("top_skus", str(tmp_path))
+    for name in ("top_skus", "lowest_weeks_of_cover", "dashboard_forecast_vs_actual"):
+        assert_matches_sql(queries.available()[name](spark, str(tmp_path)), name, odd_dir)
+
+
 def test_unused_columns_are_not_read(plan_of):
     plan = plan_of("top_skus")
     assert "season" not in plan and "supplier" not in plan
