@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They know nothing about folders or file formats."""
+"""Functions from DataFrames to DataFrames, independent of input folders and file formats.
+
+Most are lazy. Those that read an intermediate result twice store it in the shared folder first.
+"""

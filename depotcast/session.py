@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Joins carry no broadcast hints: Spark broadcasts a side whose size it finds small enough, and
-# otherwise splits the partitions of hot keys.
+# Batch joins carry no hints: Spark broadcasts a side that it finds small enough, and otherwise
+# splits the partitions of hot keys. A run plans many queries, so planning is kept cheap as well.
 _DEFAULT_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,6 +1,6 @@
 """Running counts of the faults in the raw demand feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotcast import schemas
@@ -9,13 +9,38 @@ from depotcast.functions.conditions import all_present
 from depotcast.operators.quality import has_unexplained_null
 from depotcast.sources.tables import read_feed, read_table
 from depotcast.sources.versioned import VersionedTable
-from depotcast.sources.workspace import OutputFolder
+from depotcast.sources.workspace import OutputFolder, materialize
 from depotcast.streaming.feed_job import FeedJob
 
-# Spark does not split skewed joins in a stateful stream, so each id is spread over this many keys.
+_MAX_BROADCAST_IDS = 500_000
 _SALTS = 16
 
 
+class _KnownIds:
+    """The ids that a dimension held when the stream started."""
+
+    def __init__(self, dimension: DataFrame, column: str) -> None:
+        self._column = column
+        self._ids = materialize(dimension.select(column).distinct())
+        self._is_small = self._ids.count() <= _MAX_BROADCAST_IDS
+
+    def flag_orphans(self, rows: DataFrame) -> DataFrame:
+        """Set ``is_orphan`` also for rows whose id is present but unknown.
+
+        Spark does not split skewed joins in a stateful stream, so a dimension that is too large to
+        broadcast is salted: a hot id's rows are spread over several copies of it.
+        """
+        known = self._ids.withColumn("known", F.lit(True))
+        if self._is_small:
+            joined = rows.join(F.broadcast(known), self._column, "left")
+        else:
+            copies = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            salted = rows.withColumn("salt", F.pmod(F.hash(LINE), _SALTS))
+            joined = salted.join(copies.hint("merge"), [self._column, "salt"], "left")
+        unknown = F.col(self._column).isNotNull() & F.col("known").isNull()
+        return joined.withColumn("is_orphan", F.col("is_orphan") | unknown).select(rows.columns)
+
+
 class QualityMonitorJob(FeedJob):
     """Keeps fault counts per week in a streaming aggregation, whose state is one row per date."""
 
@@ -24,25 +49,18 @@ class QualityMonitorJob(FeedJob):
     def __init__(self, output: OutputFolder, equipment: DataFrame, locations: DataFrame) -> None:
         super().__init__(output)
         self.counts = VersionedTable(output.child("counts"), schemas.WEEKLY_FAULTS, F.lit(0))
-        self._dimensions = {SKU: equipment, LOCATION: locations}
+        self._dimensions = [_KnownIds(equipment, SKU), _KnownIds(locations, LOCATION)]
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        rows = feed.withColumn("salt", F.pmod(F.hash(LINE), _SALTS))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
-        for column, dimension in self._dimensions.items():
-            ids = dimension.select(column).distinct()
-            known = ids.select(column, salts, F.lit(True).alias(f"known_{column}"))
-            rows = rows.join(known, [column, "salt"], "left")
-
-        def is_orphan(column: str) -> Column:
-            return F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
-
+        rows = feed.withColumn("is_orphan", F.lit(False))
+        for dimension in self._dimensions:
+            rows = dimension.flag_orphans(rows)
         faults = {
             "null_id_rows": ~all_present(SERIES),
             "null_units_rows": F.col(UNITS).isNull(),
             "negative_rows": (F.col(UNITS) < 0) | (F.col("production_count") < 0),
             "unexplained_rows": has_unexplained_null(),
-            "orphan_rows": is_orphan(SKU) | is_orphan(LOCATION),
+            "orphan_rows": F.col("is_orphan"),
         }
         counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
         return rows.groupBy(WEEK).agg(F.count("*").alias("row_count"), *counts)

@@ -81,7 +81,7 @@ awkward_text = st.none() | st.text('a ,"\\\n\r\t#\x00\ufeff\u00e9\U0001f3a5', mi
 any_number = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(awkward_text, any_number, awkward_text), min_size=60))
 def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("csv") / "table")
@@ -91,6 +91,14 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, rows):
     assert sorted(read_back, key=repr) == sorted(rows, key=repr)
 
 
+def test_other_tools_can_read_the_files(spark, tmp_path):
+    texts = ["a,b", 'say "hi"', "back\\slash", "two\nlines", "two\r\nlines", "two\rlines", None]
+    write_csv(frame(spark, "n int, text string", enumerate(texts)).coalesce(1), str(tmp_path))
+    (path,) = tmp_path.glob("*.csv")
+    with open(path, newline="", encoding="utf-8") as file:
+        assert [record["text"] or None for record in csv.DictReader(file)] == texts
+
+
 @pytest.mark.parametrize(
     "content",
     ["sku_id,location_id,on_hand_qty\nA,X,many\n", "location_id,sku_id,on_hand_qty\nX,A,1\n"],

@@ -23,7 +23,7 @@ def test_white_space_is_what_unicode_calls_so():
     assert set(text.WHITE_SPACE) == spaces - separators_only_python_counts
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.text(text.WHITE_SPACE + "!~a\x7f\x00\u00e9\u200b\U0001f3a5" * 3), min_size=40))
 def test_stripping_agrees_with_python(spark, values):
     expected = [value.strip(text.WHITE_SPACE) or None for value in values]

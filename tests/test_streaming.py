@@ -10,7 +10,7 @@ from depotcast.sources.tables import read_feed
 from depotcast.sources.workspace import OutputFolder
 from depotcast.streaming.bookings import RollingDemandJob, WeeklyDemandJob
 from depotcast.streaming.demand import CleanDemandJob, NextWeekBaselinesJob
-from depotcast.streaming.quality import QualityMonitorJob
+from depotcast.streaming.quality import QualityMonitorJob, stream_quality_monitor
 from depotcast.streaming.stock import StockRiskJob
 from tests.builders import booking, deliver, demand, moment, raw, series, week
 from tests.comparison import assert_matches_sql, assert_rows
@@ -57,6 +57,11 @@ def test_a_batch_that_fails_after_its_first_commit_counts_once(
     assert_matches_sql(restart(), name, odd_dir)
 
 
+def test_dimensions_too_large_to_broadcast_give_the_same_fault_counts(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("depotcast.streaming.quality._MAX_BROADCAST_IDS", 0)
+    assert_matches_sql(stream_quality_monitor(spark, odd_dir), "stream_quality_monitor", odd_dir)
+
+
 def test_a_late_lower_line_displaces_a_shown_row(spark, tmp_path):
     job = CleanDemandJob(OutputFolder(spark, str(tmp_path)))
     job.apply(raw(spark, DEMAND, [demand(0, 5, line_no=8), demand(1, 6, line_no=9)]), 0)
