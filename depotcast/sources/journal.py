@@ -18,14 +18,12 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        names = StoragePath(spark, folder).child_names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._newest = max(numbers, default=0)
+        self._newest = 0
+        self._catch_up()
 
     def latest(self) -> dict | None:
         """The newest entry, or ``None`` if there is none."""
-        while self._entry(self._newest + 1).exists():
-            self._newest += 1
+        self._catch_up()
         return json.loads(self._entry(self._newest).read_text()) if self._newest else None
 
     def append(self, entry: dict) -> None:
@@ -33,5 +31,15 @@ class Journal:
         self._entry(self._newest + 1).create_text(json.dumps(entry))
         self._newest += 1
 
+    def _catch_up(self) -> None:
+        """Find the newest entry in doubling steps; a stream's journal grows too long to list."""
+        step = 1
+        while step:
+            if self._entry(self._newest + step).exists():
+                self._newest += step
+                step *= 2
+            else:
+                step //= 2
+
     def _entry(self, number: int) -> StoragePath:
         return StoragePath(self._spark, f"{self._folder}/{number:010d}.json")

@@ -24,3 +24,15 @@ def test_query_saves_its_result(odd_dir, tmp_path):
 def test_a_stage_without_its_inputs_fails_with_a_message(odd_dir, tmp_path, capsys):
     assert cli.main(["run", odd_dir, str(tmp_path), "--stages", "evaluate"]) == 1
     assert "needs clean, forecast to finish first" in capsys.readouterr().err
+
+
+def test_stages_run_alone_from_saved_outputs(odd_dir, tmp_path):
+    command = ["run", odd_dir, str(tmp_path), "--moving-average", "--test-weeks", "3", "--stages"]
+    assert cli.main([*command, "clean"]) == 0
+    assert cli.main([*command, "forecast"]) == 0
+    assert pd.read_parquet(tmp_path / "forecast/test_predictions").week_start_date.nunique() == 3
+
+
+def test_sql_needs_a_published_star_schema(tmp_path, capsys):
+    assert cli.main(["sql", str(tmp_path), "--statement", "FROM dim_location"]) == 1
+    assert "No star schema" in capsys.readouterr().err

@@ -62,6 +62,12 @@ def test_journal_ignores_half_written_entries_and_refuses_a_stale_writer(spark,
     assert second.latest() == {"n": 1}
 
 
+def test_a_reopened_journal_finds_its_newest_entry(spark, tmp_path):
+    for number in range(20):
+        Journal(spark, str(tmp_path)).append({"n": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"n": number}
+
+
 def test_upsert_rewrites_only_the_slices_it_touches(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert_rows(table.read(), [])
