@@ -14,11 +14,6 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Queries on tiny tables end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time, on which no result may depend.
