@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotcast.llm.bpe import TOKEN_ID, decode_documents, encode_documents
+from depotcast.llm.decontamination import find_contamination
+from depotcast.llm.extraction import extract_main_text, learn_wording
+from depotcast.llm.identifiers import RECOGNISERS
+from depotcast.llm.jaccard import jaccard_join
 from depotcast.llm.language import identify_languages
+from depotcast.llm.lm_scoring import score_documents
 from depotcast.llm.quality import score_quality
+from depotcast.llm.sanitisation import find_personal_data
+from depotcast.llm.substrings import remove_repeated_passages
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -54,3 +61,52 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, input_dir, "labels").filter(~held_out)
     scored = score_quality(read_corpus_table(spark, input_dir, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group and links, where a link is 85% overlap of four-word shingles."""
+    return jaccard_join(read_corpus_table(spark, input_dir, "documents"), width=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of twenty, and a digest of the rest."""
+    kept = remove_repeated_passages(read_corpus_table(spark, input_dir, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    return find_contamination(documents, read_corpus_table(spark, input_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of the documents is held out from learning."""
+    held_out = in_fold(2, 7)
+    scored = score_documents(read_corpus_table(spark, input_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans to be hidden."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(spelled, ",")
+
+    kinds = [recogniser.kind for recogniser in RECOGNISERS]
+    return find_personal_data(read_corpus_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, input_dir, "pages")
+    return extract_main_text(pages, learn_wording(pages))
