@@ -4,16 +4,20 @@ import hashlib
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from depotcast.domain import FOREST, MOVING_AVERAGE, RAW_KEYS
+from depotcast.domain import FOREST, MOVING_AVERAGE
 from depotcast.plans.data import PlanningData
 from depotcast.settings import PlanningSettings
+from depotcast.sources.journal import Journal
 from depotcast.sources.processed import progress_journal
-from depotcast.sources.tables import file_signature
-from depotcast.sources.workspace import OutputFolder
+from depotcast.sources.workspace import (
+    OutputFolder,
+    application_folder,
+    scratch_scope,
+    shared_folder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,11 @@ def stages_before(stage: str) -> tuple[str, ...]:
     return STAGES[: STAGES.index(stage)]
 
 
+def prerequisites(stage: str) -> tuple[str, ...]:
+    """The stages on whose outputs `stage` builds. Validation only reports, so none builds on it."""
+    return tuple(name for name in stages_before(stage) if name != "validate")
+
+
 class Run:
     """Work on one output folder, with a journal of the stages that have finished there."""
 
@@ -50,20 +59,17 @@ class Run:
         self.data = PlanningData(spark, input_dir, settings)
         self.output = OutputFolder(spark, output_dir)
         self._progress = progress_journal(self.output)
+        self._has_application_folder = output_dir is None or bool(shared_folder(spark))
 
     @property
     def forecast(self) -> str:
         """The forecast column that this run plans with."""
         return FOREST if self.settings.forest else MOVING_AVERAGE
 
-    @cached_property
-    def _input_signature(self) -> int | None:
-        return file_signature(self.spark, self.data.input_dir, RAW_KEYS)
-
     def fingerprint(self, stage: str) -> str:
         """A hash of all that the stage's outputs depend on: input files and relevant settings."""
-        names = [name for done in (*stages_before(stage), stage) for name in _STAGE_SETTINGS[done]]
-        causes = (self._input_signature, [getattr(self.settings, name) for name in names])
+        names = [name for done in (*prerequisites(stage), stage) for name in _STAGE_SETTINGS[done]]
+        causes = (self.data.signature, [getattr(self.settings, name) for name in names])
         return hashlib.sha256(repr(causes).encode()).hexdigest()
 
     def has_finished(self, stage: str) -> bool:
@@ -72,11 +78,44 @@ class Run:
 
     @contextmanager
     def stage(self, stage: str) -> Iterator[None]:
-        """Mark the stage and all later ones unfinished; mark it finished if the block succeeds."""
-        finished = self._progress.latest() or {}
-        earlier = {name: finished[name] for name in stages_before(stage) if name in finished}
+        """Mark the stage, and all that build on it, unfinished; it finishes if the block succeeds.
+
+        Intermediate tables of the block are deleted with its end.
+        """
+        unaffected = {
+            name: fingerprint
+            for name, fingerprint in (self._progress.latest() or {}).items()
+            if name != stage and stage not in prerequisites(name)
+        }
         fingerprint = self.fingerprint(stage)
-        self._progress.append(earlier)
+        self._progress.append(unaffected)
         log.info("Stage %s started in %s", stage, self.output.root)
-        yield
-        self._progress.append(earlier | {stage: fingerprint})
+        with scratch_scope(self.spark, self.output.root):
+            yield
+        self._progress.append(unaffected | {stage: fingerprint})
+
+    def offer(self, stage: str) -> None:
+        """Let later jobs of this application that name no folder find the finished stage."""
+        if self._has_application_folder:
+            self._offers(stage).append({"folder": self.output.root})
+
+    def offered(self, stage: str) -> "Run | None":
+        """The run that last offered the stage for the same inputs and settings, if it still holds."""
+        if latest := self._offers(stage).latest():
+            other = Run(self.spark, self.data.input_dir, latest["folder"], self.settings)
+            if other.has_finished(stage):
+                return other
+        return None
+
+    def _offers(self, stage: str) -> Journal:
+        folder = f"{application_folder(self.spark)}/finished/{stage}-{self.fingerprint(stage)}"
+        return Journal(self.spark, folder)
+
+
+@contextmanager
+def open_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None, settings: PlanningSettings
+) -> Iterator[Run]:
+    """A run for one job, of which nothing but its outputs is left after the block."""
+    with scratch_scope(spark, output_dir):
+        yield Run(spark, input_dir, output_dir, settings)

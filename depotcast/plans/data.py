@@ -1,15 +1,18 @@
 """The tables of an input folder and the results that many queries build on."""
 
+from collections.abc import Callable, Mapping
+from contextvars import copy_context
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, MOVING_AVERAGE, RAW_KEYS
 from depotcast.operators import baselines, catalog, cleaning, cover, evaluation, policy, split
+from depotcast.session import run_together
 from depotcast.settings import WITH_MOVING_AVERAGE, PlanningSettings
-from depotcast.sources.processed import has_processed_layer, read_processed
-from depotcast.sources.tables import find_table, read_table
+from depotcast.sources.processed import has_processed_layer, processed_paths, read_processed
+from depotcast.sources.tables import file_signature, find_table, read_table
 from depotcast.sources.workspace import OutputFolder, materialize
 
 
@@ -18,21 +21,32 @@ class PlanningData:
 
     Raw tables are cleaned on the fly, so a query cleans only the columns and dates that it uses.
     `input_dir` may also be the output folder of a run, whose clean tables are then read as stored.
+    Tables given in `clean_tables`, such as corrected demand, stand in for those of the folder.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, settings: PlanningSettings = WITH_MOVING_AVERAGE
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        settings: PlanningSettings = WITH_MOVING_AVERAGE,
+        clean_tables: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
         self.cleaners = cleaning.cleaners(settings.min_stock)
+        self._given = dict(clean_tables or {})
         self._raw: dict[str, DataFrame] = {}
+        self._own_scope = copy_context()
+
+    def _kept(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Build a table that is remembered, and so must outlast the scope that first asks for it."""
+        return self._own_scope.copy().run(build, *arguments)
 
     def raw(self, name: str) -> DataFrame:
         """An input table as delivered."""
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.input_dir, name)
+            self._raw[name] = self._kept(read_table, self.spark, self.input_dir, name)
         return self._raw[name]
 
     def raw_tables(self, *names: str) -> dict[str, DataFrame]:
@@ -41,10 +55,31 @@ class PlanningData:
 
     def clean(self, name: str) -> DataFrame:
         """One of the four raw tables, cleaned."""
+        if name in self._given:
+            return self._given[name]
         if self._is_run_output:
             return read_processed(OutputFolder(self.spark, self.input_dir), name)
         return self.cleaners[name].clean(self.raw(name))
 
+    def cleaned_once(self) -> "PlanningData":
+        """The same data with its four clean tables stored, for a job that reads them repeatedly."""
+        if self._is_run_output:
+            return self
+        stored = run_together(self.spark, [partial(materialize, self.clean(n)) for n in RAW_KEYS])
+        return PlanningData(self.spark, self.input_dir, self.settings, dict(zip(RAW_KEYS, stored)))
+
+    @cached_property
+    def signature(self) -> int:
+        """A hash of the files behind the clean tables, which changes whenever one of them does."""
+        if self._is_run_output:
+            paths = processed_paths(OutputFolder(self.spark, self.input_dir))
+        else:
+            paths = [path for n in RAW_KEYS if (path := find_table(self.spark, self.input_dir, n))]
+        signature = file_signature(self.spark, paths)
+        if signature is None:
+            raise FileNotFoundError(f"{self.input_dir} holds neither raw nor cleaned tables")
+        return signature
+
     @cached_property
     def _is_run_output(self) -> bool:
         is_delivery = find_table(self.spark, self.input_dir, DEMAND) is not None
@@ -52,7 +87,7 @@ class PlanningData:
 
     @property
     def _raw_demand(self) -> DataFrame | None:
-        return None if self._is_run_output else self.raw(DEMAND)
+        return None if DEMAND in self._given or self._is_run_output else self.raw(DEMAND)
 
     @cached_property
     def equipment(self) -> DataFrame:
@@ -107,7 +142,7 @@ class PlanningData:
         """
         weeks = self.settings.test_weeks
         panel = baselines.with_baselines(self.demand).select(baselines.PREDICTION_COLUMNS)
-        tails = materialize(baselines.series_tails(panel, weeks))
+        tails = self._kept(materialize, baselines.series_tails(panel, weeks))
         return baselines.backtest(tails, split.cutoff_date(tails, weeks))
 
     def category_errors(self, forecast: str = MOVING_AVERAGE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,8 +40,12 @@ def run_together(
     """Run independent Spark actions at the same time and return their results in order.
 
     Small tables then use the cores that the last tasks of a large one leave idle. Job groups and
-    tags of the calling thread carry over, so the actions can be cancelled with it.
+    tags of the calling thread carry over, so the actions can be cancelled with it, and so does its
+    scratch scope.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

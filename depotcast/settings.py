@@ -10,12 +10,21 @@ SERVICE_LEVEL = 0.95
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size and shape of the demand forest."""
+    """Size and shape of the demand forest, and how the work of fitting it is divided.
+
+    Attributes:
+        rows_per_partition: Training rows per task. Fewer use more cores and more histograms.
+        trees_per_group: Trees that share their passes over the rows. Groups are fitted side by side.
+
+    Both decide which samples the trees draw, so the fitted model depends on them as on the seed.
+    """
 
     trees: int = 200
     max_depth: int = 12
     min_rows_per_leaf: int = 5
     seed: int = 42
+    rows_per_partition: int = 500_000
+    trees_per_group: int = 25
 
 
 @dataclass(frozen=True)
@@ -28,6 +37,8 @@ class PlanningSettings:
         min_stock: Lowest shelf quantity that cleaning accepts; 0 also plans empty shelves.
         strict: Stop on an out-of-range or refused row instead of quarantining it.
         forest: The model to plan with; ``None`` plans with the four-week moving average.
+        export_rows_per_file: An export is one CSV file up to this size, and files in row order
+            beyond it.
     """
 
     test_weeks: int = TEST_WEEKS
@@ -35,6 +46,7 @@ class PlanningSettings:
     min_stock: int = 1
     strict: bool = False
     forest: ForestSettings | None = ForestSettings()
+    export_rows_per_file: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.test_weeks < 1:

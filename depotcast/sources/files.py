@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, so that every path Spark accepts works here too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ class StoragePath:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Create this folder, which must not exist yet, and delete it when the block ends."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"{self._path.toString()} cannot be created as a new folder")
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def require_replaceable(self) -> None:
         """Refuse to let a write replace anything but the output of an earlier Spark write."""
         if not self.exists():

@@ -19,6 +19,11 @@ def has_processed_layer(output: OutputFolder) -> bool:
     return "clean" in (progress_journal(output).latest() or {})
 
 
+def processed_paths(output: OutputFolder) -> list[str]:
+    """Where the four clean tables lie."""
+    return [output.path(f"processed/{name}") for name in schemas.CLEAN]
+
+
 def write_processed(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
     """Store a clean table. Dated rows are grouped by quarter, so that date filters skip pages."""
     if WEEK in rows.columns:

@@ -1,6 +1,6 @@
 """The input folder: one ``NAME.parquet`` or ``NAME.csv`` per table, each a file or a folder."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +46,7 @@ def read_feed(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def file_signature(spark: SparkSession, folder: str, names: Iterable[str]) -> int | None:
-    """A hash of the paths, sizes and times of the tables' files. Their content is not read."""
-    paths = [path for name in names if (path := find_table(spark, folder, name))]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+def file_signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the paths, sizes and times of the files under `paths`; ``None`` without files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

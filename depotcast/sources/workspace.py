@@ -4,8 +4,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,34 +18,62 @@ from depotcast.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that all executors share, if the session names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="depotcast-", ignore_cleanup_errors=True)
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own folder within the shared one named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder. Nothing here
-    is deleted, because returned DataFrames read from it; expire it like any checkpoint folder.
+    Only a local session may leave the setting out, and then gets a temporary folder that lasts as
+    long as the process. Returned DataFrames read from here; expire it like any checkpoint folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = shared_folder(spark)
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise PlanningError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="depotcast-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/depotcast-{context.applicationId}"
+        shared = _temporary_folder().name
+    return f"{shared.rstrip('/')}/depotcast-{spark.sparkContext.applicationId}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return the stored table.
 
     Unlike a cache it survives the loss of executors, and Spark plans later joins by its real size.
+    Within a :func:`scratch_scope`, the table lasts until the scope ends.
     """
     spark = rows.sparkSession
-    path = f"{application_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    folder = _scratch_folder.get() or f"{application_folder(spark)}/scratch"
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, output_dir: str | None = None) -> Iterator[None]:
+    """Give the block's intermediate tables a new folder of their own, and delete it afterwards.
+
+    The folder lies in the shared one or, if the session names none, in the job's `output_dir`.
+    """
+    parent = output_dir if output_dir and not shared_folder(spark) else application_folder(spark)
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    outer = _scratch_folder.set(folder)
+    try:
+        with StoragePath(spark, folder).temporary_folder():
+            yield
+    finally:
+        _scratch_folder.reset(outer)
+
+
 class OutputFolder:
     """A folder of named Parquet tables. Without a path, a new one is taken in shared storage."""
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from depotcast.operators.cleaning import unusable, usable
 from depotcast.session import run_together
 from depotcast.sources.versioned import VersionedTable
-from depotcast.sources.workspace import OutputFolder, materialize
+from depotcast.sources.workspace import OutputFolder, materialize, scratch_scope
 
 
 class FeedJob(ABC):
@@ -44,11 +44,15 @@ class FeedJob(ABC):
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.output.path("checkpoint"))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()
         )
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark, self.output.root):
+            self.apply(batch, batch_id)
+
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in everything that has arrived so far, and return the :meth:`result`."""
         self.start(feed).awaitTermination()

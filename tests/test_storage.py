@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotcast.errors import MissingOutputError, PlanningError
-from depotcast.sources import versioned
+from depotcast.jobs.plan import inventory_recommendations
+from depotcast.session import run_together
+from depotcast.sources import versioned, workspace
 from depotcast.sources.csv_files import write_csv
 from depotcast.sources.journal import Journal
 from depotcast.sources.tables import read_table
 from depotcast.sources.workspace import OutputFolder, application_folder, materialize
 from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 COLUMNS = "k int, v string"
 
@@ -27,6 +30,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_deletes_its_own_tables_only(spark):
+    outer = materialize(spark.range(1))
+    with workspace.scratch_scope(spark):
+        inner = [materialize(outer), *run_together(spark, [lambda: materialize(outer)])]
+        files = [Path(file.removeprefix("file://")) for rows in inner for file in rows.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert outer.count() == 1
+
+
+def test_a_job_with_an_output_folder_needs_no_other(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: None)
+    monkeypatch.setattr(workspace, "_temporary_folder", lambda: pytest.fail("took a local folder"))
+    advice = inventory_recommendations(spark, odd_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["baseline"]
+    assert_matches_sql(advice, "inventory_recommendations", odd_dir)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the deliveries, failures and restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from depotcast.domain import DEMAND, EQUIPMENT, LOCATIONS, REQUESTS, STOCK_COUNT
 from depotcast.plans.data import PlanningData
 from depotcast.sources.journal import Journal
 from depotcast.sources.tables import read_feed
-from depotcast.sources.workspace import OutputFolder
+from depotcast.sources.workspace import OutputFolder, application_folder
 from depotcast.streaming.bookings import RollingDemandJob, WeeklyDemandJob
 from depotcast.streaming.demand import CleanDemandJob, NextWeekBaselinesJob
 from depotcast.streaming.quality import QualityMonitorJob, stream_quality_monitor
@@ -62,6 +64,18 @@ def test_dimensions_too_large_to_broadcast_give_the_same_fault_counts(spark, odd
     assert_matches_sql(stream_quality_monitor(spark, odd_dir), "stream_quality_monitor", odd_dir)
 
 
+def test_micro_batches_leave_no_intermediate_tables(spark, tmp_path):
+    def scratch():
+        return set(Path(application_folder(spark)).glob("scratch*/*"))
+
+    before = scratch()
+    for number in range(2):
+        deliver(tmp_path, DEMAND, [demand(number, 1)])
+    job = NextWeekBaselinesJob(OutputFolder(spark, str(tmp_path / "out")))
+    assert job.catch_up(read_feed(spark, str(tmp_path), DEMAND, files_per_batch=1)).count() == 1
+    assert scratch() == before
+
+
 def test_a_late_lower_line_displaces_a_shown_row(spark, tmp_path):
     job = CleanDemandJob(OutputFolder(spark, str(tmp_path)))
     job.apply(raw(spark, DEMAND, [demand(0, 5, line_no=8), demand(1, 6, line_no=9)]), 0)

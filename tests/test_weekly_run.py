@@ -3,14 +3,17 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 
-from depotcast.domain import DEMAND, RISK_STATUSES
+from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, RISK_STATUSES
 from depotcast.errors import MissingOutputError
+from depotcast.jobs.clean import clean_raw_tables
+from depotcast.jobs.evaluate import model_comparison
 from depotcast.jobs.export import exported_kpis
+from depotcast.jobs.plan import plan_inventory
 from depotcast.jobs.run import STAGES, Run
 from depotcast.jobs.weekly_run import run_stages, weekly_planning_run
 from depotcast.settings import WITH_MOVING_AVERAGE, ForestSettings, PlanningSettings
 from depotcast.sources.workspace import OutputFolder
-from tests.builders import deliver, series, write_inputs
+from tests.builders import deliver, depot, item, series, stock, write_inputs
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 
@@ -86,7 +89,36 @@ def test_finished_stages_lapse_when_their_causes_change(spark, tmp_path):
     assert finished(new_run(service_level=0.9)) == ["validate", "clean", "forecast", "evaluate"]
     assert finished(new_run(test_weeks=4)) == ["validate", "clean"]
 
+    with run.stage("validate"):
+        assert finished(run) == list(STAGES[1:])
     with run.stage("forecast"):
         assert finished(run) == ["validate", "clean"]
     deliver(tmp_path / "in", DEMAND, series([2]))
     assert finished(new_run()) == []
+
+
+def test_each_cleaned_folder_has_its_own_forecast_until_it_is_cleaned_again(spark, tmp_path):
+    settings = replace(WITH_MOVING_AVERAGE, test_weeks=3)
+
+    def cleaned(name, skus):
+        tables = {
+            DEMAND: [row for sku in skus for row in series([1, 5, 2] * 3, sku)],
+            EQUIPMENT: map(item, skus),
+            LOCATIONS: [depot()],
+            INVENTORY: [stock(3, sku) for sku in skus],
+        }
+        clean_raw_tables(spark, write_inputs(tmp_path / skus, tables), str(tmp_path / name))
+        return str(tmp_path / name)
+
+    def observations(folder):
+        return model_comparison(spark, folder, settings=settings).first().n_observations
+
+    first, second = cleaned("first", "A"), cleaned("second", "BC")
+    assert (observations(first), observations(second)) == (3, 6)
+    assert_rows(plan_inventory(spark, second, settings=settings).select("sku_id"), ["B", "C"])
+    assert observations(cleaned("first", "DEF")) == 9
+
+
+def test_a_folder_without_tables_has_no_fingerprint(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither raw nor cleaned"):
+        model_comparison(spark, str(tmp_path))
