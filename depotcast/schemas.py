@@ -67,6 +67,8 @@ BASELINE_PREDICTIONS = _joined(
     _SERIES, _schema(week_start_date=_DATE, units_requested=_LONG), _BASELINES
 )
 FOREST_PREDICTIONS = _joined(BASELINE_PREDICTIONS, _schema(rf_forecast=_DOUBLE))
+LABEL_FLAGS = _schema(flag=_INT, flag_name=_TEXT, column_name=_TEXT, label=_TEXT)
+SKU_FEATURES = _schema(sku_id=_TEXT, sku_train_avg_demand=_DOUBLE, equipment_category=_TEXT)
 FEATURE_IMPORTANCES = _schema(importance_rank=_INT, feature=_TEXT, importance=_DOUBLE)
 CATEGORY_ERRORS = _schema(
     equipment_category=_TEXT,
@@ -76,7 +78,12 @@ CATEGORY_ERRORS = _schema(
     mae=_DOUBLE,
     wape=_DOUBLE,
 )
-COUNTED_INVENTORY = _joined(INVENTORY, _schema(counted_at=_LOCAL_TIME, count_id=_LONG))
+
+# Tables that the update jobs keep. `in_base` says whether the key was there before any update.
+_IN_BASE = _schema(in_base=T.BooleanType())
+_CORRECTIONS = _joined(_schema(change_id=_LONG, change_type=_TEXT), DEMAND)
+APPLIED_CORRECTIONS = _joined(_CORRECTIONS, _IN_BASE)
+COUNTED_INVENTORY = _joined(INVENTORY, _schema(counted_at=_LOCAL_TIME, count_id=_LONG), _IN_BASE)
 
 FORECAST_RESULTS = _joined(
     _SERIES, _schema(week_start_date=_DATE), _BASELINES, _schema(rf_forecast=_DOUBLE)
@@ -155,7 +162,7 @@ INPUTS = {
         _SERIES,
         _schema(requested_at=_LOCAL_TIME, received_at=_LOCAL_TIME, units=_LONG, note=_TEXT),
     ),
-    domain.CORRECTIONS: _joined(_schema(change_id=_LONG, change_type=_TEXT), DEMAND),
+    domain.CORRECTIONS: _CORRECTIONS,
     domain.STOCK_COUNTS: _joined(
         _schema(count_id=_LONG), _SERIES, _schema(counted_at=_LOCAL_TIME, on_hand_qty=_LONG)
     ),

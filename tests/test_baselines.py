@@ -46,11 +46,16 @@ def test_horizon_feeds_each_forecast_into_the_next(spark):
     assert_rows(horizon, [("A", "X", 1, week(5), 5.0), ("A", "X", 2, week(6), 5.75)])
 
 
+def model_table(panel, equipment, cutoff):
+    lagged = features.lagged_panel(panel)
+    return features.feature_table(lagged, features.sku_features(lagged, equipment, cutoff), cutoff)
+
+
 def test_no_feature_sees_its_own_week_or_a_later_one(spark):
     equipment = clean(spark, EQUIPMENT, [item()])
 
     def table(units):
-        rows = features.feature_table(clean(spark, DEMAND, series(units)), equipment, week(6))
+        rows = model_table(clean(spark, DEMAND, series(units)), equipment, week(6))
         return rows.drop("units_requested").orderBy("week_start_date").collect()
 
     before, after = table([1, 2, 3, 4, 5, 6, 7, 8]), table([1, 2, 3, 4, 5, 6, 70, 80])
@@ -69,11 +74,11 @@ def test_next_week_has_the_features_that_its_row_will_have_once_delivered(spark)
         shoot(6, "unlabelled", production_type=None),
         shoot(6, "off", production_count=0),
     ]
-    ahead = features.next_week_features(
-        clean(spark, DEMAND, history), equipment, raw(spark, SCHEDULE, schedule), week(4), week(5)
-    )
+    panel = clean(spark, DEMAND, history)
+    per_sku = features.sku_features(panel, equipment, week(4))
+    ahead = features.next_week_features(panel, per_sku, raw(spark, SCHEDULE, schedule), week(5))
     delivered = history + [demand(6, 9, "A", depot, **facts) for depot, facts in contexts.items()]
-    table = features.feature_table(clean(spark, DEMAND, delivered), equipment, week(4))
+    table = model_table(clean(spark, DEMAND, delivered), equipment, week(4))
     expected = [row for row in table.select(ahead.columns).collect() if row[2] == week(6)]
     assert len(expected) == 4
     assert_rows(ahead, expected)
