@@ -5,98 +5,109 @@ point it shows either its old or its new content.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotcast import schemas
-from depotcast.domain import (
-    CORRECTIONS,
-    DEMAND,
-    INVENTORY,
-    PANEL_KEY,
-    SERIES,
-    STOCK,
-    STOCK_COUNTS,
-    WEEK,
-)
+from depotcast.domain import CORRECTIONS, DEMAND, INVENTORY, PANEL_KEY, SERIES, STOCK_COUNTS, WEEK
+from depotcast.jobs.run import Run, open_run
 from depotcast.operators import baselines, updates
 from depotcast.operators.cleaning import unusable, usable
-from depotcast.plans.data import PlanningData
-from depotcast.sources.versioned import VersionedTable, by_location, by_month
+from depotcast.settings import WITH_MOVING_AVERAGE
+from depotcast.sources.versioned import VersionedTable, by_month, by_series
 from depotcast.sources.workspace import OutputFolder, materialize
 
+_BASELINES = "baseline_forecasts"
+
 
 def stored_demand(output: OutputFolder) -> VersionedTable:
     """Clean demand with all corrections so far."""
     folder = output.child(f"current/{DEMAND}")
-    return VersionedTable(folder, schemas.CLEAN_DEMAND, by_month(WEEK))
+    return VersionedTable(folder, schemas.CLEAN_DEMAND, by_month(WEEK), PANEL_KEY)
 
 
 def stored_baselines(output: OutputFolder) -> VersionedTable:
     """The baseline forecasts of corrected demand."""
-    folder = output.child("current/baseline_forecasts")
-    return VersionedTable(folder, schemas.BASELINE_PREDICTIONS, by_month(WEEK))
+    folder = output.child(f"current/{_BASELINES}")
+    return VersionedTable(folder, schemas.BASELINE_PREDICTIONS, by_month(WEEK), PANEL_KEY)
 
 
 def stored_inventory(output: OutputFolder) -> VersionedTable:
     """Each series' stock and the shelf count that it stems from."""
     folder = output.child(f"current/{INVENTORY}")
-    return VersionedTable(folder, schemas.COUNTED_INVENTORY, by_location())
-
-
-def _latest_changes(data: PlanningData, output: OutputFolder) -> DataFrame:
-    """For each key that the delivered corrections touch, the last change issued in any delivery.
-
-    The last change of every key is kept, so one that arrives a run late cannot undo its successor.
-    """
-    screened = updates.screen_corrections(data.raw(CORRECTIONS))
-    output.save(f"quarantine/{CORRECTIONS}", unusable(screened))
-    delivered = usable(screened)
-    known = VersionedTable(
-        output.child(f"current/{CORRECTIONS}"), schemas.INPUTS[CORRECTIONS], by_location()
-    )
-    changes = materialize(updates.latest_changes(delivered, known.read()))
-    known.upsert(changes, changes.select(PANEL_KEY))
+    return VersionedTable(folder, schemas.COUNTED_INVENTORY, by_series(), SERIES)
+
+
+def _changes_to(output: OutputFolder, name: str) -> VersionedTable:
+    """The last change of every key, kept so that one arriving late cannot undo its successor."""
+    folder = output.child(f"current/{name}_changes")
+    return VersionedTable(folder, schemas.APPLIED_CORRECTIONS, F.year(WEEK), PANEL_KEY)
+
+
+def _latest_changes(run: Run, name: str, table: VersionedTable) -> DataFrame:
+    """For each key that the delivered corrections touch, the last change issued in any delivery."""
+    screened = updates.screen_corrections(run.data.raw(CORRECTIONS))
+    run.output.save(f"quarantine/{CORRECTIONS}", unusable(screened))
+    delivered, known = usable(screened), _changes_to(run.output, name)
+    keys = delivered.select(PANEL_KEY)
+    stored = table.matching(keys, table.slices_of(keys))
+    changes = materialize(updates.latest_changes(delivered, known.matching(keys), stored))
+    known.upsert(changes)
     return changes
 
 
+def correct_demand(run: Run) -> DataFrame:
+    """Merge the delivered corrections into the run's stored demand, and return that table."""
+    table = stored_demand(run.output)
+    if not table.exists():
+        table.replace(run.data.demand)
+    changes = _latest_changes(run, DEMAND, table)
+    table.upsert(updates.upserted_rows(changes), updates.deleted_keys(changes))
+    return table.read()
+
+
+def count_stock(run: Run) -> DataFrame:
+    """Put the delivered shelf counts into the run's stored stock, and return that table."""
+    table = stored_inventory(run.output)
+    if not table.exists():
+        table.replace(updates.uncounted(run.data.inventory))
+    screened = updates.screen_counts(run.data.raw(STOCK_COUNTS))
+    run.output.save(f"quarantine/{STOCK_COUNTS}", unusable(screened))
+    counts = usable(screened)
+    before = table.matching(counts.select(SERIES))
+    table.upsert(updates.apply_counts(before, counts).select(table.columns).subtract(before))
+    return table.read()
+
+
 def merge_demand_corrections(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update, insert and delete rows of the stored demand; return it with each row's origin."""
-    data, output = PlanningData(spark, input_dir), OutputFolder(spark, output_dir)
-    table = stored_demand(output)
-    if not table.exists():
-        table.replace(data.demand)
-    before = table.read()
-    changes = _latest_changes(data, output)
-    table.upsert(updates.upserted_rows(changes), changes.select(PANEL_KEY))
-    return updates.with_origin(table.read().select(schemas.DEMAND.names), before, changes)
+    with open_run(spark, input_dir, output_dir, WITH_MOVING_AVERAGE) as run:
+        merged = correct_demand(run).select(schemas.DEMAND.names)
+        return updates.with_origin(merged, _changes_to(run.output, DEMAND).read())
 
 
 def refresh_baselines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Recompute the stored baselines of corrected series only, and return the rows that changed."""
-    data, output = PlanningData(spark, input_dir), OutputFolder(spark, output_dir)
-    table = stored_baselines(output)
-    if not table.exists():
-        table.replace(baselines.with_baselines(data.demand).select(baselines.PREDICTION_COLUMNS))
-    changes = _latest_changes(data, output)
-    corrected = table.read().join(changes.select(SERIES).distinct(), SERIES, "left_semi")
-    changed = materialize(baselines.baseline_changes(corrected, changes))
-    remaining = changed.where("change_kind != 'removed'").drop("change_kind")
-    table.upsert(remaining, changed.select(PANEL_KEY))
-    return changed
+    with open_run(spark, input_dir, output_dir, WITH_MOVING_AVERAGE) as run:
+        table = stored_baselines(run.output)
+        if not table.exists():
+            table.replace(baselines.with_baselines(run.data.demand).select(table.columns))
+        changes = _latest_changes(run, _BASELINES, table)
+        corrected = materialize(table.matching(changes.select(SERIES)))
+        changed = run.output.save(
+            "reports/baseline_changes", baselines.baseline_changes(corrected, changes)
+        )
+        is_removed = F.col("change_kind") == "removed"
+        table.upsert(changed.where(~is_removed).drop("change_kind"), changed.where(is_removed))
+        return changed
 
 
 def upsert_stock_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put each series' latest shelf count into the stored snapshot; return it with the origins."""
-    data, output = PlanningData(spark, input_dir), OutputFolder(spark, output_dir)
-    table = stored_inventory(output)
-    screened = updates.screen_counts(data.raw(STOCK_COUNTS))
-    output.save(f"quarantine/{STOCK_COUNTS}", unusable(screened))
-    before = table.read() if table.exists() else data.inventory
-    after = materialize(updates.apply_counts(before, usable(screened)))
-    table.replace(after.drop("origin"))
-    return after.select(*SERIES, STOCK, "counted_at", "origin")
+    with open_run(spark, input_dir, output_dir, WITH_MOVING_AVERAGE) as run:
+        return updates.with_stock_origin(count_stock(run))

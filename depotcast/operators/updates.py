@@ -40,10 +40,25 @@ def screen_corrections(corrections: DataFrame) -> DataFrame:
     return tidy.withColumn("reason", reason)
 
 
-def latest_changes(delivered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per key of the usable `delivered` corrections, the last issued of them and `earlier` ones."""
-    rivals = earlier.join(delivered.select(PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
-    return last_per_key(delivered.unionByName(rivals), PANEL_KEY, "change_id")
+def latest_changes(delivered: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key, the last issued of the usable `delivered` corrections and its `earlier` change.
+
+    ``in_base`` is settled by a key's first correction: by whether `stored` then had the key.
+    """
+    remembered = earlier.select(*PANEL_KEY, "in_base")
+    present = stored.select(*PANEL_KEY, F.lit(True).alias("is_stored"))
+    return (
+        last_per_key(delivered.unionByName(earlier.drop("in_base")), PANEL_KEY, "change_id")
+        .join(remembered, PANEL_KEY, "left")
+        .join(present, PANEL_KEY, "left")
+        .withColumn("in_base", F.coalesce("in_base", "is_stored", F.lit(False)))
+        .drop("is_stored")
+    )
+
+
+def deleted_keys(changes: DataFrame) -> DataFrame:
+    """The keys that :func:`latest_changes` take out."""
+    return changes.where(~_is_upsert()).select(PANEL_KEY)
 
 
 def upserted_rows(changes: DataFrame) -> DataFrame:
@@ -57,14 +72,15 @@ def apply_changes(demand: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserted_rows(changes).select(demand.columns))
 
 
-def with_origin(merged: DataFrame, before: DataFrame, changes: DataFrame) -> DataFrame:
-    """Say of each merged row whether the changes kept, updated or inserted it."""
-    upserts = upserted_rows(changes).select(PANEL_KEY)
-    replaced = before.join(upserts, PANEL_KEY, "left_semi").select(
-        *PANEL_KEY, F.lit(UPDATED).alias("origin")
-    )
-    origins = upserts.join(replaced, PANEL_KEY, "left").fillna(INSERTED, ["origin"])
-    return merged.join(origins, PANEL_KEY, "left").fillna(KEPT, ["origin"])
+def _origin(is_untouched: Column) -> Column:
+    origin = F.when(is_untouched, KEPT).when(F.col("in_base"), UPDATED).otherwise(INSERTED)
+    return origin.alias("origin")
+
+
+def with_origin(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Say of each merged row whether all `changes` so far kept, updated or inserted it."""
+    marked = merged.join(changes.select(*PANEL_KEY, "in_base"), PANEL_KEY, "left")
+    return marked.select(*merged.columns, _origin(F.col("in_base").isNull()))
 
 
 def screen_counts(counts: DataFrame) -> DataFrame:
@@ -85,16 +101,24 @@ def latest_count(*columns: str) -> list[Column]:
     return [F.max(F.struct(*names))[name].alias(name) for name in names]
 
 
+def uncounted(snapshot: DataFrame) -> DataFrame:
+    """A clean stock snapshot in the shape that :func:`apply_counts` keeps up to date."""
+    unknown = {"counted_at": F.lit(None), "count_id": F.lit(None), "in_base": F.lit(True)}
+    return snapshot.withColumns(unknown).to(schemas.COUNTED_INVENTORY)
+
+
 def apply_counts(stock: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each series' stock after usable counts, with the count it stems from and its ``origin``.
+    """Each series' stock after usable counts, with the count that it stems from.
 
-    If `stock` remembers earlier counts, an older one that arrives now does not replace them.
+    `stock` remembers earlier counts, so an older one that arrives now does not replace them.
     """
-    stored, counted = F.bool_or("stored"), F.bool_or(~F.col("stored"))
-    origin = F.when(stored & counted, UPDATED).when(stored, KEPT).otherwise(INSERTED)
     return (
-        stock.withColumn("stored", F.lit(True))
-        .unionByName(counts.withColumn("stored", F.lit(False)), allowMissingColumns=True)
+        stock.unionByName(counts.withColumn("in_base", F.lit(False)))
         .groupBy(*SERIES)
-        .agg(*latest_count(STOCK), origin.alias("origin"))
+        .agg(*latest_count(STOCK), F.bool_or("in_base").alias("in_base"))
     )
+
+
+def with_stock_origin(stock: DataFrame) -> DataFrame:
+    """Say of each series whether counts kept, updated or inserted it."""
+    return stock.select(*SERIES, STOCK, "counted_at", _origin(F.col("counted_at").isNull()))

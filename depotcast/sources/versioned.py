@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depotcast.domain import LOCATION
+from depotcast.domain import SERIES
 from depotcast.sources.files import StoragePath
 from depotcast.sources.journal import Journal
 from depotcast.sources.workspace import OutputFolder
 
-# A slice that has been appended to this often is rewritten as one folder.
+# A slice that has been added to this often is rewritten as one folder.
 _MAX_APPENDS = 32
+# Up to this many wanted values are handed to the scan, which then skips the pages without them.
+_MAX_PUSHED_VALUES = 200
 
 
 def by_month(column: str) -> Column:
@@ -21,24 +23,30 @@ def by_month(column: str) -> Column:
     return F.year(column) * 100 + F.month(column)
 
 
-def by_location(slices: int = 16) -> Column:
-    """Slices for tables with one row per series, whose updates arrive depot by depot."""
-    return F.pmod(F.hash(LOCATION), slices)
+def by_series(slices: int = 16) -> Column:
+    """Slices of even size for tables with one row per series, however large one depot is."""
+    return F.pmod(F.hash(*SERIES), slices)
 
 
 class VersionedTable:
     """A table whose updates become visible whole or not at all.
 
     Rows are divided into *slices*, such as calendar months, by the integer expression `slice_by`.
-    An update writes the slices it touches to a new folder and then names them in a journal entry.
-    Other slices are neither read nor rewritten, a stop at any point leaves the earlier version
-    current, and DataFrames of earlier versions stay readable.
+    An update writes only its own rows, to a new folder, and then names that folder in a journal
+    entry. A stop at any point leaves the earlier version current, and DataFrames of earlier
+    versions stay readable.
+
+    In a table with a `key`, a slice's first folder is its base and later ones hold changes, of
+    which the latest wins on reading. A slice with many folders is compacted by the next update.
 
     Updates take the id of a streaming micro-batch, so that a replayed batch can be recognised.
     """
 
-    def __init__(self, folder: OutputFolder, schema: StructType, slice_by: Column) -> None:
+    def __init__(
+        self, folder: OutputFolder, schema: StructType, slice_by: Column, key: Sequence[str] = ()
+    ) -> None:
         self.columns = schema.names
+        self.key = list(key)
         self._spark = folder.spark
         self._folder = folder
         self._schema = schema
@@ -60,13 +68,32 @@ class VersionedTable:
 
     def read(self, slices: Sequence[str] | None = None) -> DataFrame:
         """The current rows of the given slices, or of all. A table not yet written is empty."""
-        paths = [
-            self._folder.path(f"{version}/slice={name}")
-            for name, versions in self._versions().items()
-            if slices is None or name in slices
-            for version in versions
-        ]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        wanted = {n: v for n, v in self._versions().items() if slices is None or n in slices}
+        changed = {name: v for name, v in wanted.items() if self.key and len(v) > 1}
+        settled = self._scan({name: v for name, v in wanted.items() if name not in changed})
+        if not changed:
+            return settled.select(self.columns)
+        bases = self._scan({name: versions[:1] for name, versions in changed.items()})
+        changes = self._scan({name: versions[1:] for name, versions in changed.items()})
+        winners = (F.max_by(n, "update_no").alias(n) for n in changes.columns if n not in self.key)
+        latest = changes.groupBy(*self.key).agg(*winners).where(F.col("removed").isNull())
+        untouched = bases.join(changes, self.key, "left_anti")
+        return settled.unionByName(untouched).unionByName(latest).select(self.columns)
+
+    def matching(self, keys: DataFrame, slices: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match `keys`, which holds the leading columns of the key."""
+        rows, first = self.read(slices), self.key[0]
+        if not self.exists():
+            return rows
+        wanted = keys.select(first).distinct().take(_MAX_PUSHED_VALUES + 1)
+        if len(wanted) <= _MAX_PUSHED_VALUES:
+            rows = rows.where(F.col(first).isin([value for (value,) in wanted]))
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(self.columns)
+
+    def _scan(self, versions: dict[str, list[str]]) -> DataFrame:
+        paths = [self._folder.path(f"{v}/slice={name}") for name in versions for v in versions[name]]
+        stored = StructType(list(self._schema)).add("removed", "boolean").add("update_no", "long")
+        rows = self._spark.read.schema(stored).parquet(*paths)
         # The limit tells the optimizer that there are no rows, so it drops joins with them.
         return rows if paths else rows.limit(0)
 
@@ -81,18 +108,29 @@ class VersionedTable:
         }
         self._commit(untouched, rows, batch_id)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, batch_id: int | None = None) -> None:
-        """Remove the stored rows that match `keys`, then add `rows`, whose keys are among them."""
-        slices = self.slices_of(keys)
-        kept = self.read(slices).join(keys, keys.columns, "left_anti")
-        self.replace(kept.unionByName(rows), slices, batch_id)
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
+        """Put `rows` in place by key, and take out the `removed` keys. No key may come twice."""
+        removals = (rows.limit(0) if removed is None else removed).select(self.key)
+        kept, crowded = self._due_for_compaction()
+        compacted = crowded.join(rows.select(self.key).union(removals), self.key, "left_anti")
+        marks = removals.where(self._slice_by.cast("string").isin(list(kept)))
+        changes = compacted.unionByName(rows).unionByName(
+            marks.withColumn("removed", F.lit(True)), allowMissingColumns=True
+        )
+        self._commit(kept, changes, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, leaving the stored ones where they are unless a slice is due for compaction."""
+        """Add rows to a table without a key."""
+        kept, crowded = self._due_for_compaction()
+        self._commit(kept, crowded.unionByName(rows), batch_id)
+
+    def _due_for_compaction(self) -> tuple[dict[str, list[str]], DataFrame]:
+        """The folders that can stay as they are, and the rows of the slices to be rewritten."""
         current = self._versions()
-        crowded = [name for name, versions in current.items() if len(versions) >= _MAX_APPENDS]
-        kept = {name: versions for name, versions in current.items() if name not in crowded}
-        self._commit(kept, self.read(crowded).unionByName(rows), batch_id)
+        kept = {name: folders for name, folders in current.items() if len(folders) < _MAX_APPENDS}
+        return kept, self.read([name for name in current if name not in kept])
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded slices and failed updates, for a retention job to expire.
@@ -122,9 +160,12 @@ class VersionedTable:
 
     def _commit(self, kept: dict[str, list[str]], rows: DataFrame, batch_id: int | None) -> None:
         version = uuid.uuid4().hex
+        update_no = (self._journal.latest() or {}).get("update_no", 0) + 1
+        numbered = rows.withColumn("update_no", F.lit(update_no).cast("long"))
+        sliced = numbered.withColumn("slice", self._slice_by)
         # Rebalancing gathers small slices into few files and spreads large ones over many tasks.
-        sliced = rows.withColumn("slice", self._slice_by).hint("rebalance", "slice")
-        sliced.write.partitionBy("slice").parquet(self._folder.path(version))
+        ordered = sliced.hint("rebalance", "slice").sortWithinPartitions("slice", *self.key)
+        ordered.write.partitionBy("slice").parquet(self._folder.path(version))
         for name in self._slices_in(version):
             kept.setdefault(name, []).append(version)
-        self._journal.append({"slices": kept, "batch_id": batch_id})
+        self._journal.append({"slices": kept, "batch_id": batch_id, "update_no": update_no})

@@ -30,7 +30,8 @@ class WeeklyDemandJob(_BookingJob):
     """Keeps the number of bookings and their units per series and week."""
 
     def __init__(self, output: OutputFolder) -> None:
-        totals = VersionedTable(output.child("totals"), schemas.WEEKLY_BOOKINGS, by_month(WEEK))
+        folder = output.child("totals")
+        totals = VersionedTable(folder, schemas.WEEKLY_BOOKINGS, by_month(WEEK), PANEL_KEY)
         super().__init__(output, totals)
 
     def summarize(self, messages: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ class RollingDemandJob(_BookingJob):
     """Keeps each category's bookings over four-week periods, one of which starts every Monday."""
 
     def __init__(self, output: OutputFolder, equipment: DataFrame) -> None:
-        slices = by_month("period_start")
+        slices, key = by_month("period_start"), [CATEGORY, "period_start"]
         super().__init__(
-            output, VersionedTable(output.child("totals"), schemas.PERIOD_BOOKINGS, slices)
+            output, VersionedTable(output.child("totals"), schemas.PERIOD_BOOKINGS, slices, key)
         )
         self._categories = materialize(catalog.categories(equipment))
 

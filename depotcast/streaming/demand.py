@@ -8,7 +8,7 @@ from depotcast.domain import DEMAND, LINE, PANEL_KEY, SERIES, UNITS, WEEK
 from depotcast.operators import baselines
 from depotcast.operators.cleaning import CLEANERS, OUT_OF_RANGE, normalize, unusable
 from depotcast.sources.tables import read_feed
-from depotcast.sources.versioned import VersionedTable, by_location, by_month
+from depotcast.sources.versioned import VersionedTable, by_month, by_series
 from depotcast.sources.workspace import OutputFolder, materialize
 from depotcast.streaming.feed_job import FeedJob
 
@@ -24,14 +24,13 @@ class _FirstRowsJob(FeedJob):
     def __init__(self, output: OutputFolder) -> None:
         super().__init__(output)
         self.first_rows = VersionedTable(
-            output.child("first_rows"), schemas.INPUTS[DEMAND], by_month(WEEK)
+            output.child("first_rows"), schemas.INPUTS[DEMAND], by_month(WEEK), PANEL_KEY
         )
 
     def contest(self, batch: DataFrame) -> DataFrame:
         """The batch and the stored rows whose keys it repeats, screened together."""
-        keys = normalize(batch.select(PANEL_KEY)).dropna().distinct()
-        stored = self.first_rows.read(self.first_rows.slices_of(batch))
-        rivals = materialize(stored.join(keys, PANEL_KEY, "left_semi"))
+        keys = normalize(batch.select(PANEL_KEY)).dropna()
+        rivals = materialize(self.first_rows.matching(keys, self.first_rows.slices_of(batch)))
         contenders = rivals.withColumn("set_aside_before", ~_CLEANER.in_range()).unionByName(
             batch.withColumn("set_aside_before", F.lit(False))
         )
@@ -41,13 +40,9 @@ class _FirstRowsJob(FeedJob):
         """Store and return the first row, so far, of every key in the batch."""
         first = F.col("reason").isNull() | (F.col("reason") == OUT_OF_RANGE)
         settled = contest.where(first).select(self.first_rows.columns)
-        self.first_rows.upsert(settled, settled.select(PANEL_KEY), batch_id)
+        self.first_rows.upsert(settled, batch_id=batch_id)
         return settled
 
-    def clean_rows(self) -> DataFrame:
-        """Clean demand as of now."""
-        return _CLEANER.accept(self.first_rows.read())
-
 
 class CleanDemandJob(_FirstRowsJob):
     """Keeps the clean demand table. No row is too late, and a lower ``line_no`` always wins."""
@@ -62,7 +57,7 @@ class CleanDemandJob(_FirstRowsJob):
         self.settle(contest, batch_id)
 
     def result(self) -> DataFrame:
-        return self.clean_rows().select(*schemas.DEMAND.names, LINE)
+        return _CLEANER.accept(self.first_rows.read()).select(*schemas.DEMAND.names, LINE)
 
 
 class NextWeekBaselinesJob(_FirstRowsJob):
@@ -75,7 +70,7 @@ class NextWeekBaselinesJob(_FirstRowsJob):
     def __init__(self, output: OutputFolder) -> None:
         super().__init__(output)
         self.forecasts = VersionedTable(
-            output.child("forecasts"), schemas.NEXT_WEEK_BASELINES, by_location()
+            output.child("forecasts"), schemas.NEXT_WEEK_BASELINES, by_series(), SERIES
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,16 +78,16 @@ class NextWeekBaselinesJob(_FirstRowsJob):
         settled = self.settle(self.contest(batch), batch_id)
         touched = materialize(settled.select(SERIES).distinct())
         latest = baselines.latest_rows(self._candidates(settled, touched))
-        forecasts = baselines.with_next_lags(latest).withColumns(
+        rated = baselines.with_next_lags(latest).withColumns(
             baselines.baseline_columns() | {"rolling_4wk_std": baselines.rolling_deviation()}
         )
-        self.forecasts.upsert(forecasts.select(self.forecasts.columns), touched, batch_id)
+        forecasts = materialize(rated.select(self.forecasts.columns))
+        self.forecasts.upsert(forecasts, touched.join(forecasts, SERIES, "left_anti"), batch_id)
 
     def _candidates(self, settled: DataFrame, touched: DataFrame) -> DataFrame:
         """Clean rows of the touched series, among them each one's latest four."""
         columns = [*PANEL_KEY, UNITS]
-        stored = self.forecasts.read().join(touched, SERIES, "left_semi")
-        known = stored.select(*SERIES, F.inline("latest"))
+        known = self.forecasts.matching(touched).select(*SERIES, F.inline("latest"))
         candidates = known.join(settled, PANEL_KEY, "left_anti").unionByName(
             _CLEANER.accept(settled).select(columns)
         )
@@ -100,7 +95,7 @@ class NextWeekBaselinesJob(_FirstRowsJob):
         to_refill = materialize(withdrawn.select(SERIES))
         if to_refill.isEmpty():
             return candidates
-        history = self.clean_rows().join(to_refill, SERIES, "left_semi").select(columns)
+        history = _CLEANER.accept(self.first_rows.matching(to_refill)).select(columns)
         return candidates.join(to_refill, SERIES, "left_anti").unionByName(history)
 
     def result(self) -> DataFrame:

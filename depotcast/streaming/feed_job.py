@@ -103,10 +103,10 @@ class CountOnceJob(FeedJob):
             ],
         )
         if not self.totals.has_batch(batch_id):
-            additions = self.summarize(fresh)
-            slices = self.totals.slices_of(additions)
-            merged = self.combine(self.totals.read(slices).unionByName(additions))
-            self.totals.replace(merged, slices, batch_id)
+            additions = materialize(self.summarize(fresh))
+            keys = additions.select(self.totals.key)
+            stored = self.totals.matching(keys, self.totals.slices_of(keys))
+            self.totals.upsert(self.combine(stored.unionByName(additions)), batch_id=batch_id)
         self.ledger.append(fresh.select(self.ledger.columns), batch_id)
 
     def _unseen(self, messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from depotcast.domain import CRITICAL, SERIES, STOCK, STOCK_COUNTS
 from depotcast.operators import policy, updates
 from depotcast.plans.data import PlanningData
 from depotcast.sources.tables import read_feed
-from depotcast.sources.versioned import VersionedTable, by_location, by_month
+from depotcast.sources.versioned import VersionedTable, by_month, by_series
 from depotcast.sources.workspace import OutputFolder, materialize
 from depotcast.streaming.feed_job import CountOnceJob
 
@@ -18,7 +18,7 @@ class StockRiskJob(CountOnceJob):
 
     def __init__(self, output: OutputFolder, recommendations: DataFrame) -> None:
         ledger = VersionedTable(output.child("seen"), schemas.SEEN_COUNTS, by_month("counted_at"))
-        status = VersionedTable(output.child("status"), schemas.STOCK_RISK, by_location())
+        status = VersionedTable(output.child("status"), schemas.STOCK_RISK, by_series(), SERIES)
         super().__init__(output, ledger, status)
         planned = F.col("risk_status").alias("planned_status")
         self._levels = materialize(

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from depotcast import schemas
@@ -29,6 +30,11 @@ def sql_rows(name: str, input_dir: str) -> list[tuple]:
     return connect(input_dir).execute(equivalent_sql(name)).fetchall()
 
 
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files under the folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def _order(row: Sequence) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact + [repr(round(value, 6)) for value in row if isinstance(value, float)]

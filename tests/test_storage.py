@@ -15,14 +15,14 @@ from depotcast.sources.journal import Journal
 from depotcast.sources.tables import read_table
 from depotcast.sources.workspace import OutputFolder, application_folder, materialize
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_written
 
 COLUMNS = "k int, v string"
 
 
-def open_table(spark, path):
-    folder = OutputFolder(spark, str(path))
-    return versioned.VersionedTable(folder, StructType.fromDDL(COLUMNS), F.floor(F.col("k") / 10))
+def open_table(spark, path, key=("k",)):
+    folder, slices = OutputFolder(spark, str(path)), F.floor(F.col("k") / 10)
+    return versioned.VersionedTable(folder, StructType.fromDDL(COLUMNS), slices, key)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -89,19 +89,37 @@ def test_a_reopened_journal_finds_its_newest_entry(spark, tmp_path):
         assert Journal(spark, str(tmp_path)).latest() == {"n": number}
 
 
-def test_upsert_rewrites_only_the_slices_it_touches(spark, tmp_path):
+def test_upsert_writes_only_its_changes(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert_rows(table.read(), [])
     original = [(1, "a"), (2, "b"), (11, "c"), (21, "d")]
     table.replace(frame(spark, COLUMNS, original))
     before, untouched = table.read(), table.read(["1"]).inputFiles()
 
-    keys = frame(spark, "k int", [(2,), (21,), (31,)])
-    table.upsert(frame(spark, COLUMNS, [(2, "B"), (31, "e")]), keys)
+    removed = frame(spark, "k int", [(21,), (41,)])
+    table.upsert(frame(spark, COLUMNS, [(2, "B"), (31, "e")]), removed)
     assert_rows(open_table(spark, tmp_path).read(), [(1, "a"), (2, "B"), (11, "c"), (31, "e")])
     assert table.read(["1"]).inputFiles() == untouched
     assert_rows(before, original)
-    assert [folder[-7:] for folder in table.unused_folders()] == ["slice=0", "slice=2"]
+    assert (rows_written(tmp_path), table.unused_folders()) == (len(original) + 3, [])
+
+
+def test_the_latest_change_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_APPENDS", 4)
+    table, expected = open_table(spark, tmp_path), {}
+    steps = [({1: "a", 2: "b", 3: "c"}, []), ({1: "d"}, [2]), ({1: None, 2: "e"}, [3]), ({}, [2])]
+    for rows, removed in [*steps, ({3: "f"}, [1])]:
+        table.upsert(frame(spark, COLUMNS, rows.items()), frame(spark, "k int", zip(removed)))
+        expected = {key: value for key, value in (expected | rows).items() if key not in removed}
+        assert_rows(table.read(), expected.items())
+    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (1, 4)
+
+
+@pytest.mark.parametrize("wanted", [2, 300])
+def test_few_keys_and_many_find_their_rows(spark, tmp_path, wanted):
+    table = open_table(spark, tmp_path)
+    table.replace(frame(spark, COLUMNS, [(-1, "a"), (0, "b"), (1, "c")]))
+    assert_rows(table.matching(frame(spark, "k int", zip(range(wanted)))), [(0, "b"), (1, "c")])
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -115,7 +133,7 @@ def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
 
 def test_appends_are_compacted_and_remember_their_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_MAX_APPENDS", 2)
-    table = open_table(spark, tmp_path)
+    table = open_table(spark, tmp_path, key=())
     for batch in range(3):
         assert not table.has_batch(batch)
         table.append(frame(spark, COLUMNS, [(batch, "x")]), batch)

@@ -1,9 +1,11 @@
+import pytest
+
 from depotcast.domain import CORRECTIONS, DEMAND, INVENTORY, STOCK_COUNTS, UNITS, WEEK
 from depotcast.jobs import updates
 from depotcast.operators import baselines
 from depotcast.sources.workspace import OutputFolder
 from tests.builders import correction, moment, series, shelf_count, stock, week, write_inputs
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_written
 
 
 def test_the_last_usable_correction_applies(spark, tmp_path):
@@ -66,6 +68,24 @@ def test_an_older_count_in_a_later_run_does_not_replace_a_newer_one(spark, tmp_p
         tables = {INVENTORY: [stock(5), stock(6, "B")], STOCK_COUNTS: counts}
         folder = write_inputs(tmp_path / name, tables)
         result = updates.upsert_stock_counts(spark, folder, str(tmp_path / "out"))
-        assert_rows(result.drop("origin"), [("A", "X", 0, moment(2)), ("B", "X", 6, None)])
+        assert_rows(result, [("A", "X", 0, moment(2), "updated"), ("B", "X", 6, None, "kept")])
+        assert rows_written(tmp_path / "out/current") == 3
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine" / STOCK_COUNTS))
     assert_rows(quarantine.select("count_id", "reason"), [(4, "no_time")])
+
+
+@pytest.mark.parametrize("name", ["merge_demand_corrections", "upsert_stock_counts"])
+def test_a_rerun_gives_the_same_origins(spark, odd_dir, tmp_path, name):
+    for _ in range(2):
+        assert_matches_sql(getattr(updates, name)(spark, odd_dir, str(tmp_path)), name, odd_dir)
+
+
+def test_one_correction_writes_one_row_and_origins_outlast_deletes(spark, tmp_path):
+    deliveries = [correction(1, "delete", 0, None), correction(2, "upsert", 50, 1)]
+    for number, change in enumerate([*deliveries, correction(3, "upsert", 0, 1)], start=1):
+        tables = {DEMAND: series([1] * 20), CORRECTIONS: [change]}
+        folder = write_inputs(tmp_path / str(number), tables)
+        merged = updates.merge_demand_corrections(spark, folder, str(tmp_path))
+        assert rows_written(tmp_path / "current" / DEMAND) == 20 + number
+    changed = merged.where("origin != 'kept'").select(WEEK, "origin")
+    assert_rows(changed, [(week(0), "updated"), (week(50), "inserted")])
