@@ -1,21 +1,25 @@
-"""Getting demand into the raw layer, from single bookings or from delivered CSV files.
+"""Getting tables into the raw layer, from single bookings or from delivered CSV files.
 
-Both jobs write ``raw/fact_demand_weekly.parquet``, so ``raw`` can serve as an input folder.
+All jobs write ``raw/NAME.parquet``, so ``raw`` can serve as an input folder.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotcast import schemas
-from depotcast.domain import DEMAND, DEMAND_LINES, LINE, SCHEDULE
-from depotcast.operators import csv_records, panel
+from depotcast.domain import DEMAND, DEMAND_LINES, LINE, RAW_KEYS, SCHEDULE
+from depotcast.operators import csv_records, panel, profiling
+from depotcast.operators.relational import stack
 from depotcast.plans.panel import dense_panel
+from depotcast.session import run_together
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.csv_files import read_lines
+from depotcast.sources.delivery import Delivery, read_records
 from depotcast.sources.tables import read_table
-from depotcast.sources.workspace import OutputFolder, materialize
+from depotcast.sources.workspace import OutputFolder, materialize, scratch_scope
 
 RAW_DEMAND = f"raw/{DEMAND}.parquet"
 MALFORMED_LINES = "quarantine/malformed_lines"
@@ -45,17 +49,51 @@ def ingest_demand_csv(
     `input_dir` holds the table of delivered lines or, with `from_files`, the files themselves.
     """
     output = OutputFolder(spark, output_dir)
-    if from_files:
-        lines = read_lines(spark, input_dir)
-    else:
-        lines = read_table(spark, input_dir, DEMAND_LINES)
-    judged = materialize(csv_records.classify_lines(lines, schemas.DEMAND))
-    records = judged.where(F.col("verdict") == csv_records.RECORD)
-    malformed = judged.where(F.col("verdict") == csv_records.MALFORMED)
-    saved = output.save_all(
-        {
-            RAW_DEMAND: records.select(LINE, *schemas.DEMAND.names),
-            MALFORMED_LINES: malformed.select(lines.columns),
-        }
-    )
+    with scratch_scope(spark, output_dir):
+        if from_files:
+            lines = read_lines(spark, input_dir)
+        else:
+            lines = read_table(spark, input_dir, DEMAND_LINES)
+        judged = materialize(csv_records.classify_lines(lines, schemas.DEMAND))
+        records = judged.where(F.col("verdict") == csv_records.RECORD)
+        malformed = judged.where(F.col("verdict") == csv_records.MALFORMED)
+        saved = output.save_all(
+            {
+                RAW_DEMAND: records.select(LINE, *schemas.DEMAND.names),
+                MALFORMED_LINES: malformed.select(lines.columns),
+            }
+        )
     return saved[RAW_DEMAND].drop(LINE)
+
+
+def load_csv_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    more_demand: str | None = None,
+    demand_line_breaks: bool = False,
+) -> DataFrame:
+    """Load the four raw tables from ordinary CSV exports, and describe every loaded column.
+
+    `input_dir` holds one ``NAME.csv`` per table, and `more_demand` may name further demand files.
+    Integers may be written like 3.0. A cell that does not convert becomes null and is listed under
+    ``reports``; a record with open quotes or a wrong field count goes to ``quarantine``. Demand has
+    one record per line, unless `demand_line_breaks` allows its main files otherwise.
+    """
+    output = OutputFolder(spark, output_dir)
+
+    def load(name: str) -> DataFrame:
+        schema, line_breaks = schemas.INPUTS[name][1:], name != DEMAND or demand_line_breaks
+        batches = [read_records(spark, f"{input_dir}/{name}.csv", schema, line_breaks)]
+        if name == DEMAND and more_demand:
+            batches.append(read_lines(spark, more_demand))
+        delivery = Delivery(batches, schema)
+        output.save(f"quarantine/malformed_records/{name}", delivery.malformed_records())
+        return profiling.loaded_columns(
+            output.save(f"raw/{name}.parquet", delivery.rows()).drop(LINE),
+            output.save(f"reports/unconverted_cells/{name}", delivery.unconverted_cells()),
+        )
+
+    with scratch_scope(spark, output_dir):
+        columns = run_together(spark, (partial(load, name) for name in RAW_KEYS))
+    return output.save("reports/loaded_columns", stack(dict(zip(RAW_KEYS, columns)), "table_name"))

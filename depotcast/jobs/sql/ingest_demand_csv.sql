@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT raw_line, regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS pieces
+    SELECT raw_line,
+           regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS pieces
     FROM demand_csv_lines
 ), unquoted AS (
     SELECT [nullif(CASE WHEN p[1] = '"' THEN replace(p[2:-2], '""', '"') ELSE p END, '')

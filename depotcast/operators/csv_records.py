@@ -1,25 +1,16 @@
-"""Strict parsing of delivered CSV lines.
+"""Strict judging of delivered CSV lines: a record with any faulty field is refused as a whole."""
 
-Spark's CSV reader repairs much of what a delivery gate must refuse: padded numbers, short dates
-and quotes that never close. So each line's shape is checked first, and only then is it split.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotcast.functions.conditions import all_of
-from depotcast.functions.text import stripped
-from depotcast.sources.csv_files import DIALECT
+from depotcast.functions.csv import converted, is_skipped, split_fields
 
 RECORD = "record"
 SKIPPED = "skipped"
 MALFORMED = "malformed"
 
-# Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-_TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_VALUE_SHAPES = {"date": r"(?!0000)\d{4}-\d\d-\d\d", "bigint": r"[+-]?\d++"}
-
 
 def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the ``verdict`` on each ``raw_line`` and, for well-formed ones, the fields of `schema`.
@@ -27,30 +18,13 @@ def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Blank lines and headers are skipped wherever they stand. Any other line is a record if it has
     one field per column and each is empty or a value of the column's type, else malformed.
     """
-    line = F.col("raw_line")
-    header = _matches(line, [_maybe_quoted(name) for name in schema.names])
-    shaped = _matches(line, [_field_shape(field.dataType.simpleString()) for field in schema])
-    as_text = ", ".join(f"{name} string" for name in schema.names)
-    split = lines.withColumn("fields", F.when(shaped, F.from_csv(line, as_text, DIALECT)))
-
+    split = lines.withColumn("fields", split_fields(F.col("raw_line"), len(schema)))
     fields = F.col("fields")
-    typed = {field.name: fields[field.name].try_cast(field.dataType) for field in schema}
-    converts = all_of(fields[name].isNull() | value.isNotNull() for name, value in typed.items())
+    typed = {field.name: converted(fields[n], field.dataType) for n, field in enumerate(schema)}
+    converts = all_of(fields[n].isNull() | x.isNotNull() for n, x in enumerate(typed.values()))
     verdict = (
-        F.when(stripped("raw_line").isNull() | header, SKIPPED)
+        F.when(is_skipped("raw_line", schema), SKIPPED)
         .when(fields.isNotNull() & converts, RECORD)
         .otherwise(MALFORMED)
     )
     return split.withColumns({"verdict": verdict, **typed}).drop("fields")
-
-
-def _field_shape(kind: str) -> str:
-    return _TEXT_FIELD if kind == "string" else _maybe_quoted(f"(?:{_VALUE_SHAPES[kind]})?")
-
-
-def _maybe_quoted(shape: str) -> str:
-    return f'(?:"{shape}"|{shape})'
-
-
-def _matches(line: Column, field_shapes: list[str]) -> Column:
-    return line.rlike(rf"\A{','.join(field_shapes)}\z")

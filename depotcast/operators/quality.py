@@ -1,9 +1,11 @@
 """Data-quality checks. They judge values as stored, so padding and case matter, and change no row.
 
-Functions that take `tables` expect the raw tables by name.
+Functions that take `tables` expect the raw tables by name. Checks that only count rows also take
+the matching part of a :class:`DemandDigest` in place of demand.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from depotcast.domain import (
     LINE,
     LOCATION,
     LOCATIONS,
+    PANEL_KEY,
     PRODUCTION_SIZES,
     PRODUCTION_TYPES,
     RAW_KEYS,
@@ -30,8 +33,9 @@ from depotcast.domain import (
 )
 from depotcast.functions.conditions import is_missing, lookup
 from depotcast.functions.dates import is_monday
-from depotcast.operators.relational import as_rows, stack, union_all
+from depotcast.operators.relational import COPIES, as_rows, count_rows, stack, union_all
 from depotcast.operators.skew import gathered
+from depotcast.session import run_together
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
 
@@ -46,6 +50,39 @@ _ALLOWED_LABELS = {
 _NULL_WHEN_IDLE = ["production_type", "production_size"]
 
 
+class DemandDigest:
+    """Raw demand reduced, in two scans, to stored summaries whose rows count as their ``copies``.
+
+    Attributes:
+        values: All columns, but key and line number only as present or null.
+        series: One row per series, with the number of its different ``keys``.
+        dates: One row per date.
+    """
+
+    def __init__(self, demand: DataFrame) -> None:
+        present = {SKU: F.lit(""), LOCATION: F.lit(""), WEEK: F.date_from_unix_date(F.lit(0))}
+        blurred = {
+            name: F.when(F.col(name).isNotNull(), value)
+            for name, value in (present | {LINE: F.lit(0).cast("long")}).items()
+        }
+        copies = F.count("*").alias(COPIES)
+        by_value = demand.withColumns(blurred).groupBy(demand.columns).agg(copies)
+        by_key = (
+            demand.groupBy(PANEL_KEY)
+            .agg(copies)
+            .groupingSets([SERIES, [WEEK]], *PANEL_KEY)
+            .agg(
+                F.grouping(WEEK).alias("of_series"),
+                F.sum(COPIES).alias(COPIES),
+                F.count("*").alias("keys"),
+            )
+        )
+        stores = (partial(materialize, summary) for summary in (by_value, by_key))
+        self.values, keys = run_together(demand.sparkSession, stores)
+        self.series = keys.where(F.col("of_series") == 1).select(*SERIES, COPIES, "keys")
+        self.dates = keys.where(F.col("of_series") == 0).select(WEEK, COPIES)
+
+
 def has_unexplained_null() -> Column:
     """True for raw demand rows that lack a production type although the week is not idle."""
     return F.col("production_type").isNull() & ~F.col("production_count").eqNullSafe(0)
@@ -61,12 +98,13 @@ def table_shape(tables: Tables) -> DataFrame:
     """Every column's position, name and type, beside the size of its table."""
 
     def shape(rows: DataFrame) -> DataFrame:
+        types = rows.drop(COPIES).dtypes
         columns = (
             {"position": position, "column_name": name, "data_type": kind}
-            for position, (name, kind) in enumerate(rows.dtypes, start=1)
+            for position, (name, kind) in enumerate(types, start=1)
         )
-        return rows.select(F.count("*").alias("row_count")).select(
-            as_rows(columns), "row_count", F.lit(len(rows.columns)).alias("column_count")
+        return rows.select(count_rows(rows).alias("row_count")).select(
+            as_rows(columns), "row_count", F.lit(len(types)).alias("column_count")
         )
 
     return stack({name: shape(rows) for name, rows in tables.items()}, "table_name")
@@ -78,7 +116,7 @@ def missing_values(tables: Tables) -> DataFrame:
     def missing(rows: DataFrame) -> DataFrame:
         return rows.select(
             as_rows(
-                {"column_name": field.name, "missing_count": F.count_if(is_missing(field))}
+                {"column_name": field.name, "missing_count": count_rows(rows, is_missing(field))}
                 for field in rows.schema
             )
         )
@@ -130,7 +168,7 @@ def unmatched_ids(rows: DataFrame, dimension: DataFrame, column: str) -> DataFra
     """
     return (
         rows.groupBy(column)
-        .agg(F.count("*").alias("orphaned_rows"))
+        .agg(count_rows(rows).alias("orphaned_rows"))
         .join(dimension.select(column).distinct(), column, "left_anti")
         .withColumnRenamed(column, "orphan_id")
     )
@@ -164,14 +202,18 @@ def label_domains(equipment: DataFrame, demand: DataFrame) -> DataFrame:
 
     Null is an unexpected label, except in the columns that idle weeks leave empty.
     """
-    labels = equipment.unpivot([], [CATEGORY], "column_name", "label").unionByName(
-        demand.unpivot([], [*_NULL_WHEN_IDLE, "season"], "column_name", "label")
+    sources = ((equipment, [CATEGORY]), (demand, [*_NULL_WHEN_IDLE, "season"]))
+    labels = union_all(
+        rows.groupBy(columns)
+        .agg(count_rows(rows).alias(COPIES))
+        .unpivot([COPIES], columns, "column_name", "label")
+        for rows, columns in sources
     )
     allowed = {name: F.col("label").isin(*known) for name, known in _ALLOWED_LABELS.items()}
     return (
         labels.where(F.col("label").isNotNull() | ~F.col("column_name").isin(_NULL_WHEN_IDLE))
         .groupBy("column_name", "label")
-        .agg(F.count("*").alias("row_count"))
+        .agg(count_rows(labels).alias("row_count"))
         .withColumn("is_expected", F.coalesce(lookup("column_name", allowed), F.lit(False)))
     )
 
@@ -216,8 +258,8 @@ def panel_completeness(tables: Tables, weeks: int = HISTORY_WEEKS) -> DataFrame:
     )
 
 
-def quality_measures(tables: Tables, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """The quality report's counts as ``table_name, measure, amount``, in one pass per table."""
+def quality_measures(tables: Tables, demand: DemandDigest, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """The quality report's counts as ``table_name, measure, amount``."""
     faulty_rows = {
         EQUIPMENT: {
             "bad_cost": F.col("unit_cost") <= 0,
@@ -231,38 +273,39 @@ def quality_measures(tables: Tables, weeks: int = HISTORY_WEEKS) -> DataFrame:
         },
         INVENTORY: {"bad_stock": F.col(STOCK) <= 0},
     }
+    skus, locations = {"skus": F.count_distinct(SKU)}, {"locations": F.count_distinct(LOCATION)}
     distinct_values = {
-        EQUIPMENT: {"skus": F.col(SKU), "categories": F.col(CATEGORY)},
-        LOCATIONS: {"locations": F.col(LOCATION)},
-        DEMAND: {
-            "skus": F.col(SKU),
-            "locations": F.col(LOCATION),
-            "weeks": F.col(WEEK),
-            "non_monday_weeks": F.when(~is_monday(WEEK), F.col(WEEK)),
-        },
+        EQUIPMENT: skus | {"categories": F.count_distinct(CATEGORY)},
+        LOCATIONS: locations,
         INVENTORY: {},
     }
-    per_table = {
-        name: _measure(rows, RAW_KEYS[name], faulty_rows[name], distinct_values[name])
-        for name, rows in tables.items()
-    }
+    per_table = {}
+    for name, distinct in distinct_values.items():
+        repeats = {"repeated_keys": F.count("*") - F.count_distinct(F.struct(*RAW_KEYS[name]))}
+        counts = _row_measures(tables[name], faulty_rows[name])
+        per_table[name] = _measure(tables[name], counts | repeats | distinct)
+    repeats = {"repeated_keys": F.sum(F.col(COPIES) - F.col("keys"))}
+    dates = {"weeks": F.count(WEEK), "non_monday_weeks": F.count_if(~is_monday(WEEK))}
+    per_table[DEMAND] = union_all(
+        [
+            _measure(demand.values, _row_measures(demand.values, faulty_rows[DEMAND])),
+            _measure(demand.series, repeats | skus | locations),
+            _measure(demand.dates, dates),
+        ]
+    )
     measured = materialize(stack(per_table, "table_name"))
     return union_all([measured, _expected_sizes(measured, weeks)])
 
 
-def _measure(
-    rows: DataFrame,
-    key: Sequence[str],
-    faulty_rows: Mapping[str, Column],
-    distinct_values: Mapping[str, Column],
-) -> DataFrame:
-    amounts = {
-        "rows": F.count("*"),
-        "null_cells": F.sum(sum(is_missing(field).cast("int") for field in rows.schema)),
-        "repeated_keys": F.count("*") - F.count_distinct(F.struct(*key)),
-        **{name: F.count_if(fault) for name, fault in faulty_rows.items()},
-        **{name: F.count_distinct(value) for name, value in distinct_values.items()},
+def _row_measures(rows: DataFrame, faulty_rows: Mapping[str, Column]) -> dict[str, Column]:
+    return {
+        "rows": count_rows(rows),
+        "null_cells": sum(count_rows(rows, is_missing(field)) for field in rows.schema),
+        **{name: count_rows(rows, fault) for name, fault in faulty_rows.items()},
     }
+
+
+def _measure(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     records = ({"measure": name, "amount": amount} for name, amount in amounts.items())
     return rows.select(as_rows(records)).fillna(0)
 

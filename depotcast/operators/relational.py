@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from depotcast.sources.workspace import materialize
 
+COPIES = "copies"
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -28,6 +30,12 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def count_rows(rows: DataFrame, where: Column | None = None) -> Column:
+    """The aggregate that counts rows. In a summary, each stands for as many as its ``copies``."""
+    copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    return F.coalesce(F.sum(copies if where is None else F.when(where, copies)), F.lit(0))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the lowest `order`. Rows equal in `order` must be copies.
 

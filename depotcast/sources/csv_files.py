@@ -18,9 +18,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Python's spellings of non-finite numbers, accepted besides Java's.
-_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one headed file per partition, replacing the folder's earlier export."""
@@ -28,38 +25,28 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**DIALECT).csv(folder, mode="overwrite", header=True, lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
-) -> DataFrame:
-    """Read a headed file or a folder of them; a wrong header or malformed record is an error.
-
-    If quoted fields may hold `line_breaks`, Spark cannot split a file between tasks, so a large
-    table must come as many files.
-    """
-    reader = spark.read.options(**DIALECT, **_NON_FINITE, multiLine=line_breaks)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote; a wrong header or malformed record is an error."""
+    reader = spark.read.options(**DIALECT, multiLine=True)
     return reader.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_no, file_name, raw_line``, without parsing them."""
-    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
-    return with_line_numbers(lines).select(LINE, "file_name", F.col("value").alias("raw_line"))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return with_line_numbers(lines.select("_metadata", F.col("value").alias("raw_line")))
 
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Number the records of a file scan from 1, by file name and then by position in the file.
+    """Number a scan's ``_metadata, raw_line`` from 1, by file name and then by place in the file.
 
     Within a file split, Spark's row ids are consecutive. Only the sizes of the splits are put in
     order, one row each; the records themselves are never sorted.
     """
-    split = ["split_file", "split_start"]
+    split = ["file_path", "file_block_start"]
+    origin = (f"_metadata.{name}" for name in (*split, "file_name"))
     records = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("split_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+        scan.select("raw_line", *origin, F.monotonically_increasing_id().alias("row_id"))
     )
     last_line = F.sum("records").over(Window.orderBy(*split))
     shifts = (
@@ -68,5 +55,5 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
         .select(*split, (last_line - F.col("last_id")).alias("shift"))
     )
     return records.join(materialize(shifts), split).select(
-        (F.col("row_id") + F.col("shift")).alias(LINE), *scan.columns
+        (F.col("row_id") + F.col("shift")).alias(LINE), "file_name", "raw_line"
     )

@@ -1,5 +1,6 @@
 """The input folder: one ``NAME.parquet`` or ``NAME.csv`` per table, each a file or a folder."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from depotcast import schemas
 from depotcast.domain import DEMAND, LINE
-from depotcast.sources.csv_files import read_csv, with_line_numbers
+from depotcast.errors import DataQualityError
+from depotcast.sources.delivery import Delivery, read_records
 from depotcast.sources.files import StoragePath
 
+log = logging.getLogger(__name__)
+
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of an input table, if the folder holds it. Parquet is preferred to CSV."""
@@ -18,11 +22,24 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if StoragePath(spark, path).exists()), None)
 
 
+def csv_delivery(spark: SparkSession, folder: str, name: str) -> Delivery | None:
+    """An input table that comes as CSV, with its faults; ``None`` if it does not come so.
+
+    Demand, the largest table, has no free text and must have one record per line, so that its files
+    can always be split.
+    """
+    path = find_table(spark, folder, name)
+    if path is None or not path.endswith(".csv"):
+        return None
+    schema = StructType([field for field in schemas.INPUTS[name] if field.name != LINE])
+    return Delivery([read_records(spark, path, schema, line_breaks=name != DEMAND)], schema)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as delivered, with its declared schema.
 
-    CSV files carry no ``line_no`` column; their records are numbered in file order. Demand, the
-    largest table, has no free text and must have one record per line, so that files can be split.
+    CSV records get their ``line_no`` from the file order. A cell that does not convert is null, and
+    a warning says so; a record that cannot be split into the table's fields is an error.
     """
     schema = schemas.INPUTS[name]
     path = find_table(spark, folder, name)
@@ -30,9 +47,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    delivered = StructType([field for field in schema if field.name != LINE])
-    records = read_csv(spark, path, delivered, line_breaks=name != DEMAND)
-    return with_line_numbers(records) if LINE in schema.names else records
+    delivery = csv_delivery(spark, folder, name)
+    if malformed := delivery.malformed_records().count():
+        raise DataQualityError(
+            f"{path} has {malformed} malformed records; load_csv_delivery sets them aside"
+        )
+    if unconverted := delivery.unconverted_cells().count():
+        log.warning("%d cells of %s are read as null; validation lists them", unconverted, path)
+    return delivery.rows().select(schema.names)
 
 
 def read_feed(

@@ -1,16 +1,18 @@
 import csv
 from datetime import date
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from depotcast import schemas
-from depotcast.domain import DEMAND, INVENTORY, RAW_KEYS
+from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, RAW_KEYS
+from depotcast.errors import DataQualityError
 from depotcast.jobs.export import export_sorted
-from depotcast.jobs.ingest import ingest_demand_csv
+from depotcast.jobs.ingest import ingest_demand_csv, load_csv_delivery
+from depotcast.jobs.validate import validate_raw_tables
 from depotcast.operators.csv_records import classify_lines
 from depotcast.plans.dashboard import dashboard_inventory_risk
 from depotcast.sources.csv_files import read_csv, read_lines, write_csv
@@ -27,6 +29,7 @@ RECORDS = {
     "A,X,2025-01-06,T,S,1,W,2": ("A", "X", DAY, "T", "S", 1, "W", 2),
     '" A ","a, ""b""",,"",\\,,,': (" A ", 'a, "b"', None, None, "\\", None, None, None),
     'A,X,"2025-01-06",,,"-1",,""': ("A", "X", DAY, None, None, -1, None, None),
+    'A,5" X,,The "Big" One,,,,': ("A", '5" X', None, 'The "Big" One', *(None,) * 4),
     ",,,,,,,": (None,) * 8,
     '#A,\t,,"""",null,+007,,': ("#A", "\t", None, '"', "null", 7, None, None),
     ",,,,,,,9223372036854775807": (*(None,) * 7, 2**63 - 1),
@@ -101,23 +104,63 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    ["sku_id,location_id,on_hand_qty\nA,X,many\n", "location_id,sku_id,on_hand_qty\nX,A,1\n"],
+    ["sku_id,location_id,on_hand_qty\nA,X,1,2\n", "location_id,sku_id,on_hand_qty\nX,A,1\n"],
 )
 def test_a_malformed_record_or_wrong_header_fails_the_read(spark, tmp_path, content):
     (tmp_path / f"{INVENTORY}.csv").write_text(content)
-    with pytest.raises(Py4JJavaError, match="MALFORMED|header does not conform"):
+    with pytest.raises(DataQualityError, match="1 malformed records|lacks the header"):
         read_table(spark, str(tmp_path), INVENTORY).collect()
 
 
-def test_csv_inputs_give_the_same_plan_as_parquet(spark, odd_dir, tmp_path):
+def test_a_pandas_export_validates_and_plans_as_its_parquet_does(spark, odd_dir, tmp_path):
     tables = odd_tables()
     for name in RAW_KEYS:
-        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, schemas.INPUTS[name].names[1:], extrasaction="ignore")
-            writer.writeheader()
-            writer.writerows(tables[name])
-    from_csv = dashboard_inventory_risk(spark, str(tmp_path))
-    assert_matches_sql(from_csv, "dashboard_inventory_risk", odd_dir)
+        table = pd.DataFrame(tables[name], columns=schemas.INPUTS[name].names[1:])
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    assert ".0\n" in (tmp_path / f"{DEMAND}.csv").read_text()
+    for query in (dashboard_inventory_risk, validate_raw_tables):
+        assert_matches_sql(query(spark, str(tmp_path)), query.__name__, odd_dir)
+
+
+@pytest.fixture
+def dirty_delivery(tmp_path):
+    records = {
+        EQUIPMENT: 'A,"Two\r\nlines, ""quoted""",Grip,1e2,,7.00,nan\r\nB,b,Grip,cheap,,2.5,-0.0',
+        LOCATIONS: 'X,"never closed\nY, Yard \n\nZ,a,b\n',
+        DEMAND: "A,X,2025-02-30,,,1.0,W,9223372036854775807\nA,X,2025-01-06,,, 1,W,1\n",
+        INVENTORY: "",
+    }
+    for name, text in records.items():
+        header = ",".join(schemas.INPUTS[name].names[1:])
+        (tmp_path / f"{name}.csv").write_bytes(f"\ufeff{header}\n{text}".encode())
+    return str(tmp_path)
+
+
+def test_loading_keeps_rows_with_bad_cells_and_sets_broken_records_aside(spark, dirty_delivery):
+    columns = {row[:2]: row[2:] for row in load_csv_delivery(spark, *[dirty_delivery] * 2).collect()}
+    assert len(columns) == 20
+    assert columns[EQUIPMENT, "lead_time_days"] == (2, 0, 1, 1, 7)
+    assert columns[EQUIPMENT, "supplier"] == (2, 2, 0, 0, None)
+    assert columns[DEMAND, "production_count"] == (2, 0, 1, 1, 1)
+    assert columns[DEMAND, "units_requested"] == (2, 0, 0, 2, None)
+    assert columns[INVENTORY, "on_hand_qty"] == (0, 0, 0, 0, None)
+    catalog = read_table(spark, f"{dirty_delivery}/raw", EQUIPMENT).orderBy("line_no")
+    assert catalog.select("equipment_name", "unit_cost").collect() == [
+        ('Two\r\nlines, "quoted"', 100.0),
+        ("b", None),
+    ]
+    assert_rows(read_table(spark, f"{dirty_delivery}/raw", LOCATIONS), [(3, "Y", " Yard ")])
+    assert_rows(
+        spark.read.parquet(f"{dirty_delivery}/quarantine/malformed_records/{LOCATIONS}"),
+        [(2, f"{LOCATIONS}.csv", 'X,"never closed'), (5, f"{LOCATIONS}.csv", "Z,a,b")],
+    )
+
+
+def test_validation_reports_what_it_cannot_read(spark, dirty_delivery):
+    assert validate_raw_tables(spark, dirty_delivery, dirty_delivery).count() > 0
+    cells = spark.read.parquet(f"{dirty_delivery}/quality/unconverted_cells/{EQUIPMENT}")
+    assert_rows(cells.drop("file_name"), [(3, "unit_cost", "cheap"), (3, "lead_time_days", "2.5")])
+    assert spark.read.parquet(f"{dirty_delivery}/quality/malformed_records/*").count() == 2
 
 
 def test_large_exports_are_split_into_files_in_row_order(spark, tmp_path):
