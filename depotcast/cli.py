@@ -1,46 +1,54 @@
-"""The command line: ``python -m depotcast run | query | sql | list``."""
+"""The command line: ``python -m depotcast run | query | report | sql | list``."""
 
 import argparse
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from depotcast import queries
 from depotcast.errors import PlanningError
-from depotcast.jobs.export import exported_kpis
-from depotcast.jobs.run import STAGES, Run
-from depotcast.jobs.star_schema import answer_query_file, open_star_schema
+from depotcast.jobs.export import exported_kpis, report_orders
+from depotcast.jobs.reports import saved_reports
+from depotcast.jobs.run import STAGES, open_run
+from depotcast.jobs.star_schema import answer_query_file, open_star_schema, save_answer
 from depotcast.jobs.weekly_run import run_stages
 from depotcast.session import build_session
 from depotcast.settings import WITH_FOREST, ForestSettings, PlanningSettings
-from depotcast.sources.csv_files import write_csv
 
 _USER_ERRORS = (PlanningError, AnalysisException, FileNotFoundError, FileExistsError, ValueError)
-_SHOWN_ROWS = 50
 _SHOWN_CHARACTERS = 60
 
 
-def _show(result: DataFrame) -> None:
-    result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
+def _answer(name: str, result: DataFrame, args: argparse.Namespace) -> None:
+    """Save the whole result or show its first rows; a report comes in its report order."""
+    if order := report_orders().get(name):
+        result = result.orderBy(order)
+    if args.csv:
+        save_answer(result, f"{args.csv}/{name}")
+    else:
+        print(name)
+        result.show(args.rows, truncate=_SHOWN_CHARACTERS)
 
 
 def _run(args: argparse.Namespace) -> None:
-    forest = ForestSettings(args.trees, args.max_depth, args.min_rows_per_leaf, args.seed)
+    forest = ForestSettings(**{name: getattr(args, name) for name in asdict(WITH_FOREST.forest)})
     settings = PlanningSettings(
         test_weeks=args.test_weeks,
         service_level=args.service_level,
         min_stock=args.min_stock,
         strict=args.strict,
         forest=None if args.moving_average else forest,
+        export_rows_per_file=args.export_rows_per_file,
     )
-    run = Run(build_session(args.master), args.input_dir, args.output_dir, settings)
-    run_stages(run, args.stages, args.resume)
-    if run.has_finished("export"):
-        _show(exported_kpis(run))
+    with open_run(build_session(args.master), args.input_dir, args.output_dir, settings) as run:
+        run_stages(run, args.stages, args.resume)
+        if run.has_finished("export"):
+            exported_kpis(run).show(truncate=_SHOWN_CHARACTERS)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -48,11 +56,15 @@ def _query(args: argparse.Namespace) -> None:
     options = {"output_dir": args.output_dir} if args.output_dir else {}
     if options and "output_dir" not in inspect.signature(query).parameters:
         raise ValueError(f"{args.name} writes no tables; use --csv to save its result")
-    result = query(build_session(args.master), args.input_dir, **options)
-    if args.csv:
-        write_csv(result, f"{args.csv}/{args.name}")
-    else:
-        _show(result)
+    _answer(args.name, query(build_session(args.master), args.input_dir, **options), args)
+
+
+def _report(args: argparse.Namespace) -> None:
+    reports = saved_reports(build_session(args.master), args.output_dir)
+    if unknown := set(args.names) - set(reports):
+        raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {', '.join(reports)}")
+    for name in args.names or reports:
+        _answer(name, reports[name], args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -62,8 +74,8 @@ def _sql(args: argparse.Namespace) -> None:
     else:
         open_star_schema(spark, args.output_dir)
         answers = [spark.sql(args.statement)]
-    for answer in answers:
-        _show(answer)
+    for number, answer in enumerate(answers, start=1):
+        _answer(f"answer_{number}", answer, args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -75,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("depotcast", description="Forecast demand and plan stock.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
+    answering = argparse.ArgumentParser(add_help=False)
+    answering.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    answering.add_argument("--csv", metavar="FOLDER", help="save whole results there instead")
 
     run = commands.add_parser("run", help="plan from raw tables to dashboard files")
     run.set_defaults(command=_run)
@@ -87,19 +102,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--service-level", type=float, default=WITH_FOREST.service_level)
     run.add_argument("--test-weeks", type=int, default=WITH_FOREST.test_weeks)
     run.add_argument("--min-stock", type=int, default=WITH_FOREST.min_stock)
-    run.add_argument("--trees", type=int, default=WITH_FOREST.forest.trees)
-    run.add_argument("--max-depth", type=int, default=WITH_FOREST.forest.max_depth)
-    run.add_argument("--min-rows-per-leaf", type=int, default=WITH_FOREST.forest.min_rows_per_leaf)
-    run.add_argument("--seed", type=int, default=WITH_FOREST.forest.seed)
+    run.add_argument("--export-rows-per-file", type=int, default=WITH_FOREST.export_rows_per_file)
+    for name, default in asdict(WITH_FOREST.forest).items():
+        run.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
 
-    query = commands.add_parser("query", help="run one query or job")
+    query = commands.add_parser("query", parents=[answering], help="run one query or job")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=queries.available(), metavar="name")
     query.add_argument("input_dir")
     query.add_argument("--output-dir", help="where a job keeps its tables")
-    query.add_argument("--csv", metavar="FOLDER", help="save the whole result in FOLDER/name")
 
-    sql = commands.add_parser("sql", help="query the star schema that a run published")
+    report = commands.add_parser("report", parents=[answering], help="show a finished run's plan")
+    report.set_defaults(command=_report)
+    report.add_argument("output_dir")
+    report.add_argument("names", nargs="*", help="the reports wanted; by default all")
+
+    sql = commands.add_parser("sql", parents=[answering], help="query a run's star schema")
     sql.set_defaults(command=_sql)
     sql.add_argument("output_dir")
     source = sql.add_mutually_exclusive_group(required=True)

@@ -29,7 +29,7 @@ _STAGE_SETTINGS = {
     "evaluate": (),
     "plan": ("service_level",),
     "load": (),
-    "export": (),
+    "export": ("export_rows_per_file",),
 }
 STAGES = tuple(_STAGE_SETTINGS)
 

@@ -12,10 +12,12 @@ from depotcast.domain import (
     MOVING_AVERAGE,
     NAIVE,
     PANEL_KEY,
+    SERIES,
     SKU,
     UNITS,
     WEEK,
 )
+from depotcast.functions.conditions import all_of
 from depotcast.functions.metrics import ACCURACY, error, mae, wape
 from depotcast.functions.numbers import denoised
 from depotcast.operators import baselines
@@ -86,6 +88,33 @@ def error_by_category(predictions: DataFrame, equipment: DataFrame, forecast: st
     )
 
 
+def error_autocorrelation(predictions: DataFrame, equipment: DataFrame, forecast: str) -> DataFrame:
+    """Per category and distance in whole weeks, how a series' errors correlate with its later ones.
+
+    Safety stock grows with the square root of the lead time only if they do not. The correlation is
+    null where either side is constant. Pairs are formed within a series' few test rows.
+    """
+    days = F.date_diff(f"later.{WEEK}", f"earlier.{WEEK}")
+    sides = ("earlier.error", "later.error")
+    both_vary = all_of(F.min(side) < F.max(side) for side in sides)
+    pearson = F.try_divide(F.covar_pop(*sides), F.stddev_pop(sides[0]) * F.stddev_pop(sides[1]))
+    return (
+        predictions.groupBy(*SERIES)
+        .agg(F.collect_list(F.struct(WEEK, error(forecast).alias("error"))).alias("errors"))
+        .join(categories(equipment), SKU)
+        .withColumn("earlier", F.explode("errors"))
+        .withColumn("later", F.explode("errors"))
+        .where((days > 0) & (days % 7 == 0))
+        .groupBy(CATEGORY, (days / 7).cast("int").alias("lag_weeks"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.when(both_vary, F.sign(pearson) * F.least(F.abs(pearson), F.lit(1.0))).alias(
+                "autocorrelation"
+            ),
+        )
+    )
+
+
 def residual_summary(predictions: DataFrame, equipment: DataFrame, forecast: str) -> DataFrame:
     """What was scored, the bias and spread of the errors, and the largest actual or forecast."""
     return with_category(predictions, equipment, "left").select(

@@ -22,10 +22,10 @@ from depotcast.domain import (
     STOCK,
     UNITS,
 )
-from depotcast.functions.conditions import lookup
+from depotcast.functions.conditions import first_match, lookup
 from depotcast.functions.numbers import normal_quantile, round_half_even
 from depotcast.operators.catalog import categories
-from depotcast.operators.relational import as_rows
+from depotcast.operators.relational import as_rows, with_ordinal
 from depotcast.settings import SERVICE_LEVEL
 
 READY = "ready"
@@ -143,10 +143,40 @@ def units_to_reorder() -> Column:
     return F.coalesce(F.sum(ORDER_QUANTITY), F.lit(0)).alias("total_units_to_reorder")
 
 
+def _urgency() -> Column:
+    return lookup("risk_status", {status: rank for rank, status in enumerate(RISK_STATUSES)})
+
+
 def most_urgent_first() -> list[Column]:
     """The order of reorder lists: by risk, then by quantity, then by series."""
-    urgency = lookup("risk_status", {status: rank for rank, status in enumerate(RISK_STATUSES)})
-    return [urgency, F.desc(ORDER_QUANTITY), F.col(SKU), F.col(LOCATION)]
+    return [_urgency(), F.desc(ORDER_QUANTITY), F.col(SKU), F.col(LOCATION)]
+
+
+def with_report_position(advice: DataFrame) -> DataFrame:
+    """Number all rows from 1, :func:`most_urgent_first`, without sorting them in one task."""
+    keyed = advice.withColumns({"urgency": _urgency(), "descending": -F.col(ORDER_QUANTITY)})
+    numbered = with_ordinal(keyed, "report_position", ["urgency", "descending", *SERIES])
+    return numbered.select("report_position", *advice.columns)
+
+
+def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each series of either plan with its new figures, its earlier advice and the kind of change."""
+    status, previous = F.col("risk_status"), F.col("previous_status")
+    earlier = old.select(
+        *SERIES, status.alias("previous_status"), F.col(ORDER_QUANTITY).alias("previous_qty")
+    )
+    kind = first_match(
+        {
+            "added": previous.isNull(),
+            "removed": status.isNull(),
+            "changed": (status != previous) | (F.col(ORDER_QUANTITY) != F.col("previous_qty")),
+            "same": F.lit(True),
+        }
+    )
+    figures = [STOCK, MEAN_FORECAST, "std_error", "safety_stock", "reorder_point"]
+    return new.join(earlier, SERIES, "full").select(
+        *SERIES, kind.alias("change_kind"), *figures, status, ORDER_QUANTITY, previous, "previous_qty"
+    )
 
 
 def risk_by_category(recommendations: DataFrame) -> DataFrame:

@@ -102,6 +102,10 @@ RECOMMENDATIONS = _joined(
         reorder_qty_recommended=_LONG,
     ),
 )
+ADVICE = _joined(
+    RECOMMENDATIONS,
+    _schema(on_hand_qty=_LONG, equipment_name=_TEXT, equipment_category=_TEXT, lead_time_days=_INT),
+)
 KPI_SUMMARY = _schema(
     equipment_category=_TEXT,
     sku_locations=_LONG,

@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from depotcast import cli, queries
+from depotcast.domain import RISK_STATUSES
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +22,12 @@ def test_query_saves_its_result(odd_dir, tmp_path):
     assert sorted(saved.location_id) == ["X", "Y", "Z", "unnamed"]
 
 
+def test_a_report_is_saved_in_its_order(odd_dir, tmp_path):
+    assert cli.main(["query", "dashboard_inventory_risk", odd_dir, "--csv", str(tmp_path)]) == 0
+    saved = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("*/*.csv"))))
+    assert list(saved.risk_status) == sorted(saved.risk_status, key=RISK_STATUSES.index)
+
+
 def test_a_stage_without_its_inputs_fails_with_a_message(odd_dir, tmp_path, capsys):
     assert cli.main(["run", odd_dir, str(tmp_path), "--stages", "evaluate"]) == 1
     assert "needs clean, forecast to finish first" in capsys.readouterr().err
@@ -36,3 +43,8 @@ def test_stages_run_alone_from_saved_outputs(odd_dir, tmp_path):
 def test_sql_needs_a_published_star_schema(tmp_path, capsys):
     assert cli.main(["sql", str(tmp_path), "--statement", "FROM dim_location"]) == 1
     assert "No star schema" in capsys.readouterr().err
+
+
+def test_reports_need_a_finished_run(tmp_path, capsys):
+    assert cli.main(["report", str(tmp_path)]) == 1
+    assert "no finished planning run" in capsys.readouterr().err

@@ -4,11 +4,13 @@ import pandas as pd
 import pytest
 
 from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, RISK_STATUSES
-from depotcast.errors import MissingOutputError
+from depotcast.errors import DataQualityError, MissingOutputError
+from depotcast.jobs import export
 from depotcast.jobs.clean import clean_raw_tables
 from depotcast.jobs.evaluate import model_comparison
 from depotcast.jobs.export import exported_kpis
 from depotcast.jobs.plan import plan_inventory
+from depotcast.jobs.reports import report_finished_run
 from depotcast.jobs.run import STAGES, Run
 from depotcast.jobs.weekly_run import run_stages, weekly_planning_run
 from depotcast.settings import WITH_MOVING_AVERAGE, ForestSettings, PlanningSettings
@@ -16,17 +18,23 @@ from depotcast.sources.workspace import OutputFolder
 from tests.builders import deliver, depot, item, series, stock, write_inputs
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
+FOREST = PlanningSettings(forest=ForestSettings(trees=2, max_depth=4))
 
-def read_export(folder, name):
-    (file,) = (folder / "exports" / name).glob("*.csv")
+
+def read_export(folder, name, within="exports"):
+    (file,) = (folder / within / name).glob("*.csv")
     return pd.read_csv(file, keep_default_na=False)
 
 
-def test_a_run_with_the_forest_exports_consistent_tables(spark, odd_dir, tmp_path):
-    settings = PlanningSettings(forest=ForestSettings(trees=2, max_depth=4))
-    kpis = weekly_planning_run(spark, odd_dir, str(tmp_path), settings)
+@pytest.fixture(scope="module")
+def forest_run(spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("run")
+    return folder, weekly_planning_run(spark, odd_dir, str(folder), FOREST)
+
 
-    advice = pd.read_parquet(tmp_path / "plan/recommendations")
+def test_a_run_with_the_forest_exports_consistent_tables(spark, odd_dir, forest_run):
+    folder, kpis = forest_run
+    advice = pd.read_parquet(folder / "plan/recommendations")
     loaded = advice[
         advice.sku_id.isin([row[0] for row in sql_rows("loaded_equipment", odd_dir)])
         & advice.location_id.isin([row[0] for row in sql_rows("loaded_locations", odd_dir)])
@@ -42,15 +50,42 @@ def test_a_run_with_the_forest_exports_consistent_tables(spark, odd_dir, tmp_pat
     ]
     assert_rows(kpis, expected)
 
-    risk = read_export(tmp_path, "dashboard_inventory_risk")
+    risk = read_export(folder, "dashboard_inventory_risk")
     urgency = list(zip(risk.risk_status.map(RISK_STATUSES.index), -risk.reorder_qty_recommended))
     assert len(risk) == len(loaded) and urgency == sorted(urgency)
-    assert read_export(tmp_path, "dashboard_forecast_vs_actual").columns[9] == "rf_forecast"
+    assert read_export(folder, "dashboard_forecast_vs_actual").columns[9] == "rf_forecast"
     for section in ("missing_values", "orphan_rows", "describe_numeric", "top_outliers"):
-        report = spark.read.parquet(str(tmp_path / "quality" / section))
+        report = spark.read.parquet(str(folder / "quality" / section))
         assert_matches_sql(report, section, odd_dir)
 
 
+def test_reports_give_the_saved_plan_and_leave_the_run_alone(
+    spark, odd_dir, forest_run, tmp_path, monkeypatch
+):
+    folder, _ = forest_run
+    before = set(folder.rglob("*"))
+    monkeypatch.setattr("depotcast.plans.data.read_table", lambda *_: pytest.fail("read raw data"))
+    exported = read_export(folder, "dashboard_inventory_risk")
+    for source in (str(folder), odd_dir):
+        risk = report_finished_run(spark, source, str(tmp_path), FOREST).toPandas()
+        assert list(risk.report_position) == list(range(1, len(exported) + 1))
+        assert list(risk.reorder_point) == list(exported.reorder_point)
+    saved = read_export(tmp_path, "dashboard_inventory_risk", "run_reports")
+    assert saved.drop(columns="report_position").equals(exported)
+    for name in ("dashboard_forecast_vs_actual", "dashboard_kpi_summary"):
+        assert read_export(tmp_path, name, "run_reports").equals(read_export(folder, name))
+    assert read_export(tmp_path, "error_by_category", "run_reports").wape.is_monotonic_decreasing
+    assert set(folder.rglob("*")) == before
+
+
+def test_an_export_that_loses_rows_does_not_finish(spark, odd_dir, tmp_path, monkeypatch):
+    write_csv = export.write_csv
+    monkeypatch.setattr(export, "write_csv", lambda rows, folder: write_csv(rows.limit(1), folder))
+    with pytest.raises(DataQualityError, match="dashboard_inventory_risk has 1 rows, not"):
+        export.export_dashboard(spark, odd_dir, str(tmp_path))
+    assert not Run(spark, odd_dir, str(tmp_path), WITH_MOVING_AVERAGE).has_finished("export")
+
+
 def test_a_run_stopped_within_a_write_resumes_at_that_stage(spark, odd_dir, tmp_path, monkeypatch):
     save = OutputFolder.save
 
