@@ -39,10 +39,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, by doubling the distance (Hillis and Steele)."""
 
     def widen(partial: Column, distance: Column) -> Column:
-        return F.transform(
-            partial,
-            lambda x, i: F.when(i >= distance, combine(F.get(partial, i - distance), x)).otherwise(x),
-        )
+        def with_earlier(x: Column, i: Column) -> Column:
+            return F.when(i >= distance, combine(F.get(partial, i - distance), x)).otherwise(x)
+
+        return F.transform(partial, with_earlier)
 
     return let(values, lambda bound: F.aggregate(_powers_of_two(bound), bound, widen))
 

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFra
 
 def _components(edges: DataFrame, task_edges: int, step: int) -> DataFrame:
     low, high = F.least("node", "other"), F.greatest("node", "other")
-    edges = store(edges.filter(low < high).select(low.alias("node"), high.alias("other")).distinct())
+    edges = store(edges.filter(low < high).select(low, high).toDF("node", "other").distinct())
     if edges.count() <= task_edges:
         return store(edges.groupBy().applyInArrow(_label_graph, "node long, component long"))
 

@@ -44,8 +44,8 @@ class LeakRule:
 
     Windows have `width` tokens, at most half of them slots. A shorter item is one window, and one
     of under `min_item_tokens` says too little to be looked for. A document is contaminated if it
-    matches `min_coverage` of an item, or `min_run` tokens in a row of any items. Changed slots count
-    as matched only if `min_consistency` of the values that recur do so on both sides.
+    matches `min_coverage` of an item, or `min_run` tokens in a row of any items. Changed slots
+    count as matched only if `min_consistency` of the values that recur do so on both sides.
     """
 
     width: int = 8
@@ -245,9 +245,9 @@ def _covered(hits: list[dict], side: str) -> set[int]:
 
 def _slot_values(hits: list[dict]) -> list[tuple[int, int]]:
     filled = {
-        (at, expected, found)
+        (hit["position"] + at, expected, found)
         for hit in hits
-        for at, (expected, found) in enumerate(zip(hit["item_slots"], hit["slots"]), hit["position"])
+        for at, (expected, found) in enumerate(zip(hit["item_slots"], hit["slots"]))
         if expected
     }
     return [(expected, found) for _, expected, found in sorted(filled)]

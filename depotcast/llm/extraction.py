@@ -1,12 +1,12 @@
 """Extracting the main text of web pages by minimum-cut labelling.
 
-A classifier gives each block of text the log-odds of being content, and these become its capacity to
+A classifier gives each block of text the log-odds of being content, which become its capacity to
 the source or the sink. Blocks that follow each other or lie close in the element tree are tied by
 edges. The minimum cut then labels the whole page at once, so that a short line inside an article
 stays and a wordy one among boilerplate goes.
 
 The log-odds have two parts. What the markup says has fixed weights. What the wording says is learnt
-from the pages themselves, from blocks whose markup leaves no doubt, and decides where there is none.
+from those blocks of the pages whose markup leaves no doubt, and tips the balance for the others.
 """
 
 import math
@@ -216,7 +216,7 @@ def _holders(block: Block) -> tuple[Element, Element]:
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Each block's edges to the one before, and to the last under its parent and its grandparent."""
+    """Each block's edges to the one before, and to the last under its parent and grandparent."""
     last_under = [{} for _ in _NEAR_IN_TREE]
     for number, block in enumerate(blocks):
         if number:

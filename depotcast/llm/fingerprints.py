@@ -5,8 +5,8 @@ of several random orders, the first few numbered k-mers are selected, put back i
 text and hashed together. Two texts agree on such a tuple only if they have the same k-mers in the
 same order, so agreement falls with edit distance, also where a set of k-mers would not change.
 
-The orders are rotations of one hash circle. Every one is a uniformly random order, and a single sort
-serves them all.
+The orders are rotations of one hash circle. Every one is a uniformly random order, and a single
+sort serves them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from depotcast.llm.arrays import Search, let, searcher
 from depotcast.llm.tables import whole_text
 
 # Scripts written without spaces (Thai, Chinese, Japanese) are read character by character.
-_TOKEN = r"[^\s฀-๿⺀-鿿]+|\S"
+_TOKEN = r"[^\s\u0E00-\u0E7F\u2E80-\u9FFF]+|\S"
 _DIGITS = 8
 # A hash and a position share one long, so that sorting needs no structs.
 _POSITION_BITS = 30
@@ -48,7 +48,7 @@ def order_minhash(
 
     def signature(kmers: Column) -> Column:
         circle = let(F.sort_array(F.transform(kmers, _with_position)), _number_occurrences)
-        return let(F.sort_array(circle), lambda ordered: _tuples(kmers, ordered, tuple_size, orders))
+        return let(F.sort_array(circle), lambda ring: _tuples(kmers, ring, tuple_size, orders))
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
     return let(let(words, kmers_of), signature)

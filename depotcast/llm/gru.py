@@ -123,7 +123,7 @@ class Window:
         return logs.reshape(self.inputs.shape)
 
     def gradient(self, slopes: Weights) -> None:
-        """Write the gradient of the window's summed loss, cut off at its first step, to `slopes`."""
+        """Write the gradient of the summed loss, cut off at the first step, to `slopes`."""
         weights, size, (steps, lanes) = self.weights, len(self.state), self.inputs.shape
         class_errors, member_errors = self.of_class.errors(), self.of_member.errors()
         np.matmul(class_errors, self.outputs, out=slopes.to_class)

@@ -62,7 +62,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, the element that holds all of it, and its share in links."""
+    """Text between two block boundaries, the element holding all of it, and its share in links."""
 
     text: str
     element: Element

@@ -30,7 +30,7 @@ def _is_card(value: Column) -> Column:
         terms = F.transform(F.split(F.reverse(digits), ""), weighted)
         return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
-    return let(_digits(value), lambda digits: F.length(digits).between(16, 19) & passes_luhn(digits))
+    return let(_digits(value), lambda own: F.length(own).between(16, 19) & passes_luhn(own))
 
 
 class Recogniser(NamedTuple):

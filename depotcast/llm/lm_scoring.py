@@ -247,5 +247,6 @@ def _phase(share: DataFrame, shape: Shape, start: np.ndarray, learn: partial) ->
 def _score(shape: Shape, flat: np.ndarray, batches: Batches) -> Batches:
     for batch in slices(batches, "symbols", 4 * _SLICE_BYTES):
         data, offsets = unpack(batch["symbols"])
-        logs = log_likelihoods(Weights(shape, flat), data.view(_SYMBOL), offsets // _SYMBOL.itemsize)
+        stream, bounds = data.view(_SYMBOL), offsets // _SYMBOL.itemsize
+        logs = log_likelihoods(Weights(shape, flat), stream, bounds)
         yield batch.drop_columns("symbols").append_column("log_symbols", logs / math.log(10))

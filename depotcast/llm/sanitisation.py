@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), in Spark SQL alone.
 
 Masking an identifier is not enough while the words around it give it away. A protected entity e
-carries the information IC(e) = -log P(e), and a term t discloses PMI(e; t) = log P(e | t) - log P(e)
-of it. Probabilities are shares of all documents, and e and t co-occur where t stands near e. A term
-that discloses most of some entity is generalised, and one that discloses all of it is removed.
+carries the information -log P(e), of which a term t discloses PMI(e; t) = log P(e | t) - log P(e).
+Probabilities are shares of all documents, and e and t co-occur where t stands near e. A term that
+discloses most of some entity is generalised, and one that discloses all of it is removed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,7 +44,7 @@ class Policy:
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return ``doc_id, spans, text``: what must be hidden in each document, and its text without it.
+    """Return ``doc_id, spans, text``: what to hide in each document, and its text without it.
 
     Spans are ``kind, start, end`` in code points, end exclusive: first the identifiers, then the
     revealing terms outside them as ``generalised`` and ``removed``, each kind in text order. In the
@@ -118,7 +118,7 @@ def _distinct_terms(text: Column) -> Column:
 
 
 def _contexts(text: Column, policy: Policy) -> Column:
-    """Per mention: its ``entity``, whether it is that entity's ``first``, and the ``terms`` near."""
+    """Per mention: its ``entity``, whether it is that one's ``first``, and the ``terms`` near."""
 
     def around(mentions: Column, hashes: Column, count_below: Search) -> Column:
         def last_of(count: Column) -> Column:

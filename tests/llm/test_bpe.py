@@ -13,8 +13,8 @@ from tests.llm.corpora import Writer, documents, table, unordered
 
 # Made-up fragments that merge, normalise or split differently once they are cut.
 FRAGMENTS = [
-    *"a e s t ' 's 'll ! . 1 23 the ing Σ İ 中 😀 ́ ̖ ᄀ ᅡ ᆨ".split(),
-    *[" ", "  ", "\n", " ", "\x1c", "<|endoftext|>", "<|", "a" * 150, "!" * 90, " " * 200],
+    *"a e s t ' 's 'll ! . 1 23 the ing Σ İ 中 😀 \u0301 \u0316 \u1100 \u1161 \u11A8".split(),
+    *[" ", "  ", "\n", "\u00A0", "\x1c", "<|endoftext|>", "<|", "a" * 150, "!" * 90, " " * 200],
 ]
 
 
@@ -49,7 +49,7 @@ def test_any_cut_is_mended(tokenizer, fragments, leaf_chars):
         "a" * 5003,
         "x" + "ab" * 2500,
         "'" * 2001 + "s",
-        "e" + "̖" * 1500 + "́ and on",
+        "e" + "\u0316" * 1500 + "\u0301 and on",
         "<|endoftext|>" * 201,
         "".join(Writer(1).words(1500)),
     ],

@@ -65,7 +65,8 @@ def test_tokens_are_typed():
 
 
 @pytest.mark.parametrize(
-    "expected, found, share", [("abc", "xyz", 1), ("aba", "xyx", 1), ("aba", "xyz", 0), ("ab", "xx", 0)]
+    "expected, found, share",
+    [("abc", "xyz", 1), ("aba", "xyx", 1), ("aba", "xyz", 0), ("ab", "xx", 0)],
 )
 def test_slots_are_consistent_if_values_recur_together(expected, found, share):
     assert slot_consistency(list(zip(expected, found))) == share

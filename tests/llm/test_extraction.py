@@ -18,6 +18,10 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part two</h2><p>Yes</p><p>{SECOND}</p>
 EXPECTED = "\n\n".join(["Title", FIRST, "Part two", "Yes", SECOND])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 REMARK = f"<div><b>reader</b><p>{OTHER}</p></div>"
+FRAGMENTS = [
+    *"< > </ /> <!-- --> =\" ' p a div li td tr h1 main article script svg br x &#0; &#x".split(),
+    *[" ", "<p>", "</p>", "<h1>", "<nav>", "<a href>", "<main>", "</div>", "&#" + "9" * 5000],
+]
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>",
@@ -71,19 +75,12 @@ def test_neighbours_keep_a_line_that_would_go_on_its_own():
 
 
 def test_references_white_space_and_unclosed_tags():
-    html = "<ARTICLE><p><b>A &amp;amp; b&#233;<i>t</i>a<br>1 < 2\n\t&lt;p&gt;<p title='a>b'> Next &am"
-    assert main_text(html) == "A &amp; béta 1 < 2 <p>\n\nNext &am"
+    html = "<ARTICLE><p><b>A &amp;amp; b&#233;<i>t</i>a<br>1 < 2\n\t&lt;p&gt;<p title='a>b'> On &am"
+    assert main_text(html) == "A &amp; béta 1 < 2 <p>\n\nOn &am"
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            "< > </ /> <!-- --> =\" ' p a div li td tr h1 main article script svg br x &#0; &#x".split()
-            + [" ", "<p>", "</p>", "<h1>", "<nav>", "<a href>", "<main>", "</div>", "&#" + "9" * 5000]
-        )
-    )
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_broken_markup_is_read(fragments):
     text = main_text("".join(fragments))
     assert text == text.strip()

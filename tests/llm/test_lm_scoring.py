@@ -59,7 +59,7 @@ def test_gradient_matches_finite_differences(weights):
     slopes = Weights(SHAPE, np.zeros_like(weights.flat))
     window(weights.flat).gradient(slopes)
     nudges = 1e-6 * np.eye(len(weights.flat))
-    expected = [(loss(weights.flat + nudge) - loss(weights.flat - nudge)) / 2e-6 for nudge in nudges]
+    expected = [(loss(weights.flat + by) - loss(weights.flat - by)) / 2e-6 for by in nudges]
     assert slopes.flat == pytest.approx(expected, abs=1e-5)
 
 

@@ -47,7 +47,8 @@ def test_unlabelled_documents_are_classified_and_filtered_alike(spark, corpus):
 @pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
 def test_a_given_share_is_rejected(spark, corpus, share):
     texts, labels = corpus
-    scored = score_quality(documents(spark, texts), table(spark, labels, LABELS), reject_share=share)
+    known = table(spark, labels, LABELS)
+    scored = score_quality(documents(spark, texts), known, reject_share=share)
     assert scored.filter("predicted = 0").count() == share * len(texts)
 
 

@@ -119,7 +119,8 @@ def test_revealing_terms_are_generalised_or_removed(corpus):
 def test_named_entities_odd_rows_and_terms_too_many_to_broadcast(spark):
     rows = [(1, "Grey Pox needs zorvex"), (1, "zorvex, for grey pox"), (None, "zorvex GREY POX!")]
     rows += [(2, "greypox needs rest"), (2, "greypox needs rest"), (3, None)]
-    masked = [(1, "[name] needs [removed]"), (1, "[removed], for [name]"), (None, "[removed] [name]!")]
+    masked = [(1, "[name] needs [removed]"), (1, "[removed], for [name]")]
+    masked.append((None, "[removed] [name]!"))
     policy = Policy(names=["grey pox"], max_broadcast_terms=0)
     found = sanitise_documents(documents(spark, rows), policy)
     assert unordered(found.collect()) == unordered(documents(spark, masked + rows[3:]).collect())

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from depotcast.llm.words import hash_windows, hash_words, slices, split_words, word_strings
 from tests.llm.corpora import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab\0é 𝄞 \t\n\x0b\x1c", max_size=40), min_size=1)
+TEXTS = st.lists(st.none() | st.text("ab\0é\u00A0𝄞 \t\n\x0b\x1c", max_size=40), min_size=1)
 
 
 @settings(deadline=None)
