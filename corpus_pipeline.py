@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are in no group."""
+    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
