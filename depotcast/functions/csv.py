@@ -26,7 +26,7 @@ _SHAPES = {
 def split_records(text: Column, width: int) -> Column:
     """The records of a whole file. Only one that has `width` fields may run over several lines."""
     record = rf"{_FIELD}(?:,{_FIELD}){{{width - 1}}}"
-    return F.regexp_extract_all(text, F.lit(rf"(?:\A﻿)?({record}|[^\r\n]*+)(?:\r\n?|\n|\z)"))
+    return F.regexp_extract_all(text, F.lit(rf"(?:\A\uFEFF)?({record}|[^\r\n]*+)(?:\r\n?|\n|\z)"))
 
 
 def leaves_quote_open(line: Column) -> Column:

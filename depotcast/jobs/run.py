@@ -100,7 +100,7 @@ class Run:
             self._offers(stage).append({"folder": self.output.root})
 
     def offered(self, stage: str) -> "Run | None":
-        """The run that last offered the stage for the same inputs and settings, if it still holds."""
+        """The run that last offered the stage for these inputs and settings, if it still holds."""
         if latest := self._offers(stage).latest():
             other = Run(self.spark, self.data.input_dir, latest["folder"], self.settings)
             if other.has_finished(stage):

@@ -160,7 +160,7 @@ def with_report_position(advice: DataFrame) -> DataFrame:
 
 
 def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each series of either plan with its new figures, its earlier advice and the kind of change."""
+    """Each series of either plan with its new figures, earlier advice and kind of change."""
     status, previous = F.col("risk_status"), F.col("previous_status")
     earlier = old.select(
         *SERIES, status.alias("previous_status"), F.col(ORDER_QUANTITY).alias("previous_qty")
@@ -174,9 +174,8 @@ def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
         }
     )
     figures = [STOCK, MEAN_FORECAST, "std_error", "safety_stock", "reorder_point"]
-    return new.join(earlier, SERIES, "full").select(
-        *SERIES, kind.alias("change_kind"), *figures, status, ORDER_QUANTITY, previous, "previous_qty"
-    )
+    figures += [status, ORDER_QUANTITY, previous, "previous_qty"]
+    return new.join(earlier, SERIES, "full").select(*SERIES, kind.alias("change_kind"), *figures)
 
 
 def risk_by_category(recommendations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ _TOTALS = ("short_weeks", UNITS, "units_served", "units_ordered")
 
 
 def _quantity(orders: Column) -> Column:
-    return F.aggregate(orders, F.lit(0).cast("long"), lambda total, order: total + order["quantity"])
+    return F.aggregate(orders["quantity"], F.lit(0).cast("long"), lambda total, more: total + more)
 
 
 def _state(on_hand: Column, orders: Column, totals: list[Column]) -> Column:

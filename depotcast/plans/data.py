@@ -40,7 +40,7 @@ class PlanningData:
         self._own_scope = copy_context()
 
     def _kept(self, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        """Build a table that is remembered, and so must outlast the scope that first asks for it."""
+        """Build a table to remember, which must outlast the scope that first asks for it."""
         return self._own_scope.copy().run(build, *arguments)
 
     def raw(self, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ class ForestSettings:
 
     Attributes:
         rows_per_partition: Training rows per task. Fewer use more cores and more histograms.
-        trees_per_group: Trees that share their passes over the rows. Groups are fitted side by side.
+        trees_per_group: Trees that share their passes over the rows. Groups run side by side.
 
     Both decide which samples the trees draw, so the fitted model depends on them as on the seed.
     """

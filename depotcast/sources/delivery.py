@@ -13,7 +13,9 @@ from depotcast.sources.csv_files import read_lines, with_line_numbers
 from depotcast.sources.workspace import materialize
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool
+) -> DataFrame:
     """The records of headed files as ``line_no, file_name, raw_line``. A wrong header is an error.
 
     Files are split between tasks line by line. Only if enclosed fields may hold `line_breaks`, and
@@ -71,7 +73,8 @@ class Delivery:
             )
             for n, (name, value) in enumerate(zip(self.schema.names, self._values()))
         )
-        return self._whole.select(LINE, "file_name", F.inline(F.array(*cells))).dropna(subset="text")
+        listed = self._whole.select(LINE, "file_name", F.inline(F.array(*cells)))
+        return listed.dropna(subset="text")
 
     def malformed_records(self) -> DataFrame:
         """``line_no, file_name, raw_line`` of records with open quotes or a wrong field count."""

@@ -91,7 +91,7 @@ class VersionedTable:
         return rows.join(keys.distinct(), keys.columns, "left_semi").select(self.columns)
 
     def _scan(self, versions: dict[str, list[str]]) -> DataFrame:
-        paths = [self._folder.path(f"{v}/slice={name}") for name in versions for v in versions[name]]
+        paths = [self._folder.path(f"{v}/slice={n}") for n in versions for v in versions[n]]
         stored = StructType(list(self._schema)).add("removed", "boolean").add("update_no", "long")
         rows = self._spark.read.schema(stored).parquet(*paths)
         # The limit tells the optimizer that there are no rows, so it drops joins with them.

@@ -137,7 +137,8 @@ def dirty_delivery(tmp_path):
 
 
 def test_loading_keeps_rows_with_bad_cells_and_sets_broken_records_aside(spark, dirty_delivery):
-    columns = {row[:2]: row[2:] for row in load_csv_delivery(spark, *[dirty_delivery] * 2).collect()}
+    described = load_csv_delivery(spark, dirty_delivery, dirty_delivery)
+    columns = {row[:2]: row[2:] for row in described.collect()}
     assert len(columns) == 20
     assert columns[EQUIPMENT, "lead_time_days"] == (2, 0, 1, 1, 7)
     assert columns[EQUIPMENT, "supplier"] == (2, 2, 0, 0, None)

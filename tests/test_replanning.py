@@ -69,7 +69,8 @@ def test_replanning_equals_planning_from_the_updated_tables(spark, tmp_path):
         return "added" if key in new else "removed"
 
     expected = [
-        (*key, change(key), *new.get(key, [None] * 7), *old.get(key, [None] * 2)) for key in new | old
+        (*key, change(key), *new.get(key, [None] * 7), *old.get(key, [None] * 2))
+        for key in new | old
     ]
     assert {"added", "removed", "changed", "same"} == {row[2] for row in expected}
     assert_rows(replan_after_updates(spark, folder, str(tmp_path / "out")), expected)
@@ -90,12 +91,13 @@ def test_curves_are_the_least_squares_ones(spark):
 
     def terms(weeks):
         years = (np.array(weeks) - 80) * 7 / 365
-        return np.column_stack([years**0, years, np.sin(2 * np.pi * years), np.cos(2 * np.pi * years)])
+        angle = 2 * np.pi * years
+        return np.column_stack([np.ones_like(years), years, np.sin(angle), np.cos(angle)])
 
     rows, expected = [], []
     for sku, (start, units) in histories.items():
         rows += series(units, sku, start=start)
-        training = {n: value for n, value in enumerate(units, start) if n < 80 and value is not None}
+        training = {n: sold for n, sold in enumerate(units, start) if n < 80 and sold is not None}
         method = "trend_season" if len(training) >= 52 else "mean" if training else "none"
         curve = np.linalg.lstsq(terms(list(training)), list(training.values()))[0]
         for n, value in list(enumerate(units, start))[max(80 - start, 0) :]:
