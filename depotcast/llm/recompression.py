@@ -16,6 +16,8 @@ import numpy as np
 
 from depotcast.llm.words import hash_pairs, mix, run_starts
 
+_STRETCH_WINDOWS = 1 << 18
+
 
 class Symbols(NamedTuple):
     """Symbol `i` spells words ``cuts[i]:cuts[i + 1]`` and depends on ``low[i]:high[i]``."""
@@ -72,13 +74,24 @@ def levels(words: np.ndarray, count: int) -> Iterator[Symbols]:
 def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of `width` word hashes, its anchor's name and a number for that occurrence.
 
-    Equal windows have anchors of one name at one offset. Candidates are two neighbouring symbols of
-    any level. Those long enough to be rare come first, and among them those with a small context,
-    which serve many windows.
+    Equal windows have anchors of one name at one offset. As a window alone decides its anchor, long
+    input is parsed in overlapping stretches of bounded size.
+    """
+    names, occurrences = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for number, start in enumerate(range(0, len(words) - width + 1, _STRETCH_WINDOWS)):
+        named, numbered = _choose(words[start : start + _STRETCH_WINDOWS + width - 1], width)
+        names.append(named)
+        occurrences.append(numbered + (number << 32))
+    return np.concatenate(names), np.concatenate(occurrences)
+
+
+def _choose(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pick each window's anchor among the pairs of neighbouring symbols of all levels.
+
+    Those long enough to be rare come first, and among them those with a small context, which serve
+    many windows.
     """
     windows = len(words) - width + 1
-    if windows <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
     long_enough = min(max(width * 3 // 10, 2), 63)
     # best[k, w] is the best candidate known for all of the 2**k windows from w on.
     best = np.zeros((width.bit_length(), windows), np.int64)

@@ -44,6 +44,13 @@ def test_one_anchor_serves_several_windows():
     assert len(set(occurrences)) < len(occurrences) / 4
 
 
+def test_anchors_do_not_depend_on_where_long_input_is_cut(monkeypatch):
+    words = mix(np.random.default_rng(0).integers(0, 5, 3000).astype(np.uint64))
+    at_once = anchors(words, 20)[0]
+    monkeypatch.setattr("depotcast.llm.recompression._STRETCH_WINDOWS", 37)
+    assert np.array_equal(anchors(words, 20)[0], at_once)
+
+
 @pytest.mark.parametrize("width, bucket_entries", [(20, 500_000), (20, 300), (3, 2000), (1, 2000)])
 def test_removed_words_are_exact(spark, width, bucket_entries):
     writer = Writer(7)
