@@ -170,7 +170,7 @@ class Page:
                 continue
             heads_article = element in in_article and marks <= _HEADER_NAMES
             wraps = element.tag not in ("header", "aside") and 2 * prose[element] > prose[None]
-            if not (element in around_h1 and (heads_article or wraps)):
+            if not (element in around_h1 and (heads_article or wraps or element.tag == "article")):
                 roots.add(element)
         return roots
 

@@ -35,6 +35,8 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Eight digits already lie beyond Unicode, and thousands are more than Python turns into a number.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Classes such as "has-sidebar" or "comments-open" tell an element's state, not what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|is|tag|category)-\S*|\S*-(?:open|enabled)\b)")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -53,7 +55,7 @@ class Element:
         elif attributes:
             values = {key.lower(): x.strip("\"'") for key, x in _ATTRIBUTE.findall(attributes)}
             named = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-            self.names = frozenset(map(str.lower, _NAME_PART.findall(named)))
+            self.names = frozenset(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", named))))
             self.hidden |= (
                 "hidden" in values
                 or values.get("aria-hidden") == "true"

@@ -32,6 +32,9 @@ LAYOUTS = {
     "bare": f"{LINKS}{STORY}",
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{OTHER}</div></div></form>',
+    "state classes": '<article class="post sponsored">'
+    + STORY.replace("</h1>", '</h1><div class="text share-enabled tag-ads">')
+    + f'</div></article><div id="comments">{REMARK * 9}</div>',
     "furniture inside": "<article>"
     + STORY.replace("<h2>", f'<div class="ad">{OTHER}</div><form><p>{OTHER}</form><h2>')
     + f'{LINKS}<section class="comments"><article>{OTHER * 9}</article></section></article>',
