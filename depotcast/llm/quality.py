@@ -88,9 +88,7 @@ def score_quality(
     text has all measures 0 and is scored like any other.
     """
     measured = _measure(documents)
-    model = fit_quality(measured, labels, reject_share, max_labels)
-    scored = measured.select("doc_id", model.score(F.col("measures"), pass_score).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
+    return _verdicts(measured, fit_quality(measured, labels, reject_share, max_labels), pass_score)
 
 
 def keep_good_documents(
@@ -104,10 +102,43 @@ def keep_good_documents(
     return documents.filter(model.merit(style_measures(whole_text())) >= model.threshold)
 
 
+def rank_by_preferences(
+    documents: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    pass_score: float = 0.7,
+    max_pairs: int = 40_000,
+) -> DataFrame:
+    """As `score_quality`, but learnt from at most `max_pairs` rows of ``better_id, worse_id``.
+
+    Pairs with an unknown id are ignored, and repeated ones count once. Preferences do not say how
+    many documents are bad, so `reject_share` must.
+    """
+    measured = _measure(documents)
+    pairs = (
+        preferences.select("better_id", "worse_id")
+        .join(measured.toDF("better_id", "better"), "better_id")
+        .join(measured.toDF("worse_id", "worse"), "worse_id")
+    )
+    sample = _sample(pairs, max_pairs)
+    differences = _features(sample["better"]) - _features(sample["worse"])
+    weights = tuple(minimise_logistic_loss(differences, 1 / max(len(sample), 1)).tolist())
+    threshold = _quantile(measured, QualityModel(weights), reject_share) if len(sample) else 0.0
+    return _verdicts(measured, QualityModel(weights, threshold), pass_score)
+
+
+def _verdicts(measured: DataFrame, model: QualityModel, pass_score: float) -> DataFrame:
+    scored = measured.select("doc_id", model.score(F.col("measures"), pass_score).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))
+
+
 def fit_quality(
     measured: DataFrame, labels: DataFrame, reject_share: float | None, max_labels: int
 ) -> QualityModel:
-    """Learn from a sample of ``doc_id, measures`` rows, and set the threshold from all of them."""
+    """Learn from a sample of ``doc_id, measures`` rows, and set the threshold from all of them.
+
+    Preferences come from the labels: each sampled document is paired with a few of the other kind.
+    """
     good, bad = _labelled_features(measured, labels, max_labels)
     if not len(good) or not len(bad):
         return QualityModel((0.0,) * good.shape[1])
@@ -132,24 +163,29 @@ def _labelled_features(
     measured: DataFrame, labels: DataFrame, max_labels: int
 ) -> tuple[np.ndarray, np.ndarray]:
     is_good = F.col("quality").cast("int") > 0
-    in_hash_order = [F.xxhash64("doc_id"), "doc_id"]
-    sample = (
+    labelled = (
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.min(is_good).alias("good"), F.max(is_good).alias("ever_good"))
         .filter(F.col("good") == F.col("ever_good"))
         .join(measured, "doc_id")
-        .distinct()
-        .orderBy(*in_hash_order, "measures")
-        .limit(max_labels)
-        .toArrow()
     )
-    measures = sample["measures"].combine_chunks().flatten().to_numpy().astype(float)
-    ramps = [np.clip((measures - low) / (high - low), 0, 1) for low, high in _RAMPS]
-    features = np.column_stack(ramps).reshape(-1, len(MEASURES) * len(_RAMPS))
-    good = np.array(sample["good"].to_pylist(), bool)
+    sample = _sample(labelled, max_labels)
+    features, good = _features(sample["measures"]), np.array(sample["good"].to_pylist(), bool)
     return features[good], features[~good]
 
 
+def _sample(rows: DataFrame, limit: int) -> pa.Table:
+    """The `limit` distinct rows with the lowest hashes. Only about twice as many are sorted."""
+    rows, draw = store(rows.distinct()), F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.filter(draw * rows.count() <= 2 * limit).orderBy(draw).limit(limit).toArrow()
+
+
+def _features(measures: pa.ChunkedArray) -> np.ndarray:
+    values = measures.combine_chunks().flatten().to_numpy().astype(float)
+    ramps = [np.clip((values - low) / (high - low), 0, 1) for low, high in _RAMPS]
+    return np.column_stack(ramps).reshape(-1, len(MEASURES) * len(_RAMPS))
+
+
 def _quantile(measured: DataFrame, model: QualityModel, reject_share: float | None) -> float:
     """The merit halfway between the best rejected document and the worst kept one."""
     measures = F.col("measures")

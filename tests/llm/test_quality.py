@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from depotcast.llm.logistic import minimise_logistic_loss, sigmoid
-from depotcast.llm.quality import keep_good_documents, score_quality
+from depotcast.llm.quality import keep_good_documents, rank_by_preferences, score_quality
 from tests.llm.corpora import Writer, documents, table, unordered
 
 LABELS = "doc_id long, quality int"
@@ -52,6 +52,14 @@ def test_a_given_share_is_rejected(spark, corpus, share):
     assert scored.filter("predicted = 0").count() == share * len(texts)
 
 
+def test_preferences_alone_rank_the_documents(spark, corpus):
+    texts, labels = corpus
+    pairs = [(number + 1, number) for number in range(0, 150, 5)] + [(1, 0), (None, 3), (999, 3)]
+    preferences = table(spark, pairs, "better_id long, worse_id long")
+    ranked = rank_by_preferences(documents(spark, texts), preferences, reject_share=0.2)
+    assert sorted((row.doc_id, row.predicted) for row in ranked.collect()) == labels
+
+
 def test_odd_rows_and_labels(spark, corpus):
     texts, labels = corpus
     rows = [*texts[:60], (100, None), (101, ""), (None, texts[1]), *[(0, texts[0])] * 30]
