@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotcast.llm.tables import row_key, store, texts_of, unused_name, whole_text
+from depotcast.llm.tables import (
+    broadcast_if_small,
+    row_key,
+    store,
+    texts_of,
+    unused_name,
+    whole_text,
+)
 from depotcast.llm.templates import LITERAL, NAME, UNIT, Tokens, tokenize
 from depotcast.llm.words import expand_ranges, hash_windows, offsets_of, slices, whole_windows
 
@@ -77,7 +84,8 @@ def drop_contaminated(
     _, verdicts = _judge_documents(documents, benchmark, rule)
     key = unused_name(documents, "key")
     leaks = store(verdicts.filter("contaminated").select(F.col("key").alias(key)))
-    return documents.withColumn(key, row_key()).join(leaks, key, "left_anti").drop(key)
+    keyed = documents.withColumn(key, row_key())
+    return keyed.join(broadcast_if_small(leaks), key, "left_anti").drop(key)
 
 
 def _judge_documents(

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from depotcast.llm.arrays import Search, let, match_spans, running, searcher
 from depotcast.llm.identifiers import TERM_CHARACTER, identifier_spans
-from depotcast.llm.tables import row_key, store, unused_name, whole_text
+from depotcast.llm.tables import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    row_key,
+    store,
+    unused_name,
+    whole_text,
+)
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -31,6 +38,7 @@ class Policy:
     entity's information. A link must be seen in `min_texts` different texts, and in
     `min_texts_elsewhere` before a document that holds no entity is changed for it. A term is
     generalised to its entry in `broader_terms`, or else to "[number]", "[name]" or "[word]".
+    Tables of over `max_broadcast_terms` revealing terms are joined by a shuffle instead.
     """
 
     names: Sequence[str] = ()
@@ -40,7 +48,7 @@ class Policy:
     remove_from: float = 0.99
     min_texts: int = 2
     min_texts_elsewhere: int = 5
-    max_broadcast_terms: int = 1_000_000
+    max_broadcast_terms: int = MAX_BROADCAST_ROWS
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -158,9 +166,8 @@ def _contexts(text: Column, policy: Policy) -> Column:
 
 def _annotate(documents: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
     """`documents` with one more column, which holds ``kind, start, end, mask``, and its name."""
-    revealing = store(term_disclosures(documents, policy))
-    if revealing.count() <= policy.max_broadcast_terms:
-        revealing = F.broadcast(revealing)
+    limit = policy.max_broadcast_terms
+    revealing = broadcast_if_small(store(term_disclosures(documents, policy)), limit=limit)
     key, own, spans = (unused_name(documents, name) for name in ("key", "revealing", "spans"))
     described = F.struct("term", "disclosure", "disclosure_elsewhere")
     held = store(
@@ -170,6 +177,7 @@ def _annotate(documents: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_set(described)).alias(own))
     )
+    held = broadcast_if_small(held, F.size(own), limit)
     joined = documents.withColumn(key, row_key()).join(held, key, "left")
     return joined.withColumn(spans, _spans(F.col(own), policy)).drop(key, own), spans
 

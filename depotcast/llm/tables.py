@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from depotcast.sources.workspace import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LARGEST_ID = 2**63 - 1
 
@@ -52,3 +54,14 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
+
+
+def broadcast_if_small(
+    stored: DataFrame, weight: Column | int = 1, limit: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if their total `weight` is within `limit`.
+
+    Joining it then spares the texts a shuffle. A larger table is joined like any other.
+    """
+    total = stored.agg(F.sum(F.lit(weight))).first()[0] or 0
+    return F.broadcast(stored) if total <= limit else stored
