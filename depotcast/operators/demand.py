@@ -11,8 +11,7 @@ from depotcast.domain import CATEGORY, LOCATION, SERIES, SKU, UNITS, WEEK
 from depotcast.functions.conditions import lookup
 from depotcast.functions.numbers import denoised
 from depotcast.operators.catalog import categories, location_names
-from depotcast.operators.relational import with_running_total
-from depotcast.sources.workspace import materialize
+from depotcast.operators.relational import with_ordinal
 
 # How the report reads each production size, and any other label.
 _SIZE_READINGS = {
@@ -62,13 +61,10 @@ def top_skus(demand: DataFrame, equipment: DataFrame, count: int = 10) -> DataFr
 
 def category_rank(demand: DataFrame, equipment: DataFrame) -> DataFrame:
     """Categories ranked by total demand; equal totals share a rank and leave a gap."""
-    totals = materialize(
-        units_per(demand, SKU).join(categories(equipment), SKU).groupBy(CATEGORY).agg(_total())
-    )
-    tiers = totals.groupBy("total_demand").count().withColumn("descending", -F.col("total_demand"))
-    ranked = with_running_total(tiers, "at_or_above", F.col("count"), ["descending"])
-    rank = (F.col("at_or_above") - F.col("count") + 1).cast("int")
-    return totals.join(ranked, "total_demand").select(
+    totals = units_per(demand, SKU).join(categories(equipment), SKU).groupBy(CATEGORY).agg(_total())
+    keyed = totals.withColumn("descending", -F.col("total_demand"))
+    rank = F.min("place").over(Window.partitionBy("total_demand")).cast("int")
+    return with_ordinal(keyed, "place", ["descending", CATEGORY]).select(
         CATEGORY, "total_demand", rank.alias("demand_rank")
     )
 

@@ -1,6 +1,7 @@
 """Choosing a partitioning that no hot key overloads.
 
-The choice rests on a sample, but only ever decides between plans that give the same rows.
+The choice rests on a sample, but only ever decides between plans that give the same rows. Taking
+the sample costs a scan, so each input is judged once and the choice is then kept.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,9 @@ _SAMPLE_FRACTION = 0.01
 # A value that the sample shows less often than this is never hot, however small the table.
 _MIN_HOT_SIGHTINGS = 30
 
+_REMEMBERED_PROBES = 256
+_largest_groups: dict[tuple, dict[int, int]] = {}
+
 
 def probe(rows: DataFrame) -> DataFrame:
     """The sample on which skew is judged. Take it before any costly work on the rows."""
@@ -26,15 +30,25 @@ def even_prefix(sample: DataFrame, columns: Sequence[str]) -> list[str]:
     """
     if not columns:
         return []
-    width = (len(columns) - F.bit_count(F.grouping_id())).alias("width")
-    sightings = sample.rollup(*columns).agg(width, F.count("*").alias("rows"))
-    largest = dict(sightings.groupBy("width").max("rows").collect())
+    largest = _largest_group_sizes(sample, columns)
     partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = max(_MIN_HOT_SIGHTINGS, largest.get(0, 0) / partitions / 2)
     even = (width for width in range(1, len(columns) + 1) if largest.get(width, 0) < hot)
     return list(columns[: next(even, 0)])
 
 
+def _largest_group_sizes(sample: DataFrame, columns: Sequence[str]) -> dict[int, int]:
+    """For each number of leading `columns`, the sampled rows of their most frequent value."""
+    probed = (sample.semanticHash(), *columns)
+    if (largest := _largest_groups.get(probed)) is None:
+        if len(_largest_groups) >= _REMEMBERED_PROBES:
+            _largest_groups.clear()
+        width = (len(columns) - F.bit_count(F.grouping_id())).alias("width")
+        sightings = sample.rollup(*columns).agg(width, F.count("*").alias("rows"))
+        largest = _largest_groups[probed] = dict(sightings.groupBy("width").max("rows").collect())
+    return largest
+
+
 def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition rows so that a chain of aggregations on `columns` needs no further shuffle.
 

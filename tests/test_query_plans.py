@@ -52,6 +52,16 @@ def test_queries_on_a_run_output_do_not_clean_again(spark, odd_dir, plan_of, tmp
         assert_matches_sql(queries.available()[name](spark, str(tmp_path)), name, odd_dir)
 
 
+def test_an_input_is_probed_for_hot_keys_only_once(spark, tmp_path):
+    folder, context = write_inputs(tmp_path, {DEMAND: series([1, 2])}), spark.sparkContext
+    for group in ("first plan", "second plan"):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        queries.available()["baseline_forecasts"](spark, folder)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup
+    assert jobs("first plan") and not jobs("second plan")
+
+
 def test_unused_columns_are_not_read(plan_of):
     plan = plan_of("top_skus")
     assert "season" not in plan and "supplier" not in plan
