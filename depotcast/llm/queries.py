@@ -1,6 +1,7 @@
 """The corpus operators applied, with their usual settings, to the tables of an input folder."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,56 @@ from depotcast.llm.quality import score_quality
 from depotcast.llm.sanitisation import find_personal_data
 from depotcast.llm.substrings import remove_repeated_passages
 
+# DuckDB SQL that states, by brute force, what `similar_documents` and `repeated_passages` return.
+_WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, {_WORDS_SQL.format(_LOWERED_SQL)} AS w FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))
+    ]) AS s
+    FROM words WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized AS a JOIN sized AS b ON a.s = b.s AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS target FROM documents
+    UNION
+    SELECT r.doc_id, other FROM reached AS r JOIN links ON links.doc_id = r.target
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = r.doc_id) AS n_shingles,
+       min(target) AS component_id, (SELECT count(*) FROM links WHERE doc_id = r.doc_id) AS n_links
+FROM reached AS r GROUP BY doc_id
+"""
+
+REPEATED_PASSAGES_SQL = f"""
+WITH split AS (
+    SELECT doc_id, {_WORDS_SQL.format("text")} AS w FROM documents
+), words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM split
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 20, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), judged AS (
+    SELECT *, count(passage) OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
