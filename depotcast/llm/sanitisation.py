@@ -35,8 +35,9 @@ class Policy:
 
     E-mail and IP addresses, cards and phone numbers are always protected, and `names` as well. A
     term co-occurs with an entity within `reach` terms of it. The thresholds are shares of the
-    entity's information. A link must be seen in `min_texts` different texts, and in
-    `min_texts_elsewhere` before a document that holds no entity is changed for it. A term is
+    entity's information. Documents that hold an entity are changed for a link seen in `min_texts`
+    different texts, so by default for a rare word beside an address, which is often its owner's
+    name. Other documents are changed only for a link seen in `min_texts_elsewhere`. A term is
     generalised to its entry in `broader_terms`, or else to "[number]", "[name]" or "[word]".
     Tables of over `max_broadcast_terms` revealing terms are joined by a shuffle instead.
     """
@@ -46,7 +47,7 @@ class Policy:
     reach: int = 10
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    min_texts: int = 2
+    min_texts: int = 1
     min_texts_elsewhere: int = 5
     max_broadcast_terms: int = MAX_BROADCAST_ROWS
 
@@ -166,20 +167,28 @@ def _contexts(text: Column, policy: Policy) -> Column:
 
 def _annotate(documents: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
     """`documents` with one more column, which holds ``kind, start, end, mask``, and its name."""
-    limit = policy.max_broadcast_terms
-    revealing = broadcast_if_small(store(term_disclosures(documents, policy)), limit=limit)
+    limit, revealing = policy.max_broadcast_terms, store(term_disclosures(documents, policy))
+    identifiers = identifier_spans(whole_text(), policy.names)
     key, own, spans = (unused_name(documents, name) for name in ("key", "revealing", "spans"))
+
+    def occurrences(rows: DataFrame, terms: DataFrame) -> DataFrame:
+        return (
+            rows.select(row_key().alias("key"), _distinct_terms(whole_text()).alias("terms"))
+            .select("key", F.explode_outer("terms").alias("term"))
+            .join(broadcast_if_small(terms, limit=limit), "term")
+        )
+
+    # Most revealing terms count only in the few documents with an entity, and meet no others.
     described = F.struct("term", "disclosure", "disclosure_elsewhere")
     held = store(
-        documents.select(row_key().alias("key"), _distinct_terms(whole_text()).alias("terms"))
-        .select("key", F.explode_outer("terms").alias("term"))
-        .join(revealing, "term")
+        occurrences(documents.filter(F.size(identifiers) > 0), revealing)
+        .unionByName(occurrences(documents, revealing.dropna(subset="disclosure_elsewhere")))
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_set(described)).alias(own))
     )
     held = broadcast_if_small(held, F.size(own), limit)
     joined = documents.withColumn(key, row_key()).join(held, key, "left")
-    return joined.withColumn(spans, _spans(F.col(own), policy)).drop(key, own), spans
+    return joined.withColumn(spans, _spans(identifiers, F.col(own), policy)).drop(key, own), spans
 
 
 def _span(kind: Column, place: Column, mask: Column) -> Column:
@@ -187,8 +196,8 @@ def _span(kind: Column, place: Column, mask: Column) -> Column:
     return F.struct(kind.alias("kind"), *bounds, mask.alias("mask"))
 
 
-def _spans(revealing: Column, policy: Policy) -> Column:
-    """The spans of the identifiers, and of those of the document's `revealing` terms that count."""
+def _spans(found: Column, revealing: Column, policy: Policy) -> Column:
+    """The spans of the identifiers `found`, and of the document's `revealing` terms that count."""
 
     def with_terms(identifiers: Column) -> Column:
         def rated(term: Column) -> Column:
@@ -209,8 +218,7 @@ def _spans(revealing: Column, policy: Policy) -> Column:
         return F.coalesce(let(terms, outside_identifiers), identifiers)
 
     masked = F.transform(
-        identifier_spans(whole_text(), policy.names),
-        lambda span: _span(span["kind"], span, F.format_string("[%s]", span["kind"])),
+        found, lambda span: _span(span["kind"], span, F.format_string("[%s]", span["kind"]))
     )
     return let(masked, with_terms)
 

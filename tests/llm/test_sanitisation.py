@@ -77,7 +77,7 @@ def corpus(spark):
 
 
 def test_disclosure_is_mutual_information_over_information(spark, corpus):
-    found = term_disclosures(corpus)
+    found = term_disclosures(corpus, Policy(min_texts=2))
     by_term = {row.term: row[1:] for row in found.collect()}
     words = ("quillon", "oboist", "zither")
     quillon, oboist, zither = spark.range(1).select(*(term_hash(F.lit(x)) for x in words)).first()
@@ -95,7 +95,7 @@ def test_disclosure_is_mutual_information_over_information(spark, corpus):
 
 
 def test_revealing_terms_are_generalised_or_removed(corpus):
-    policy = Policy(broader_terms={"Oboist": "musician"})
+    policy = Policy(broader_terms={"Oboist": "musician"}, min_texts=2)
     found = find_personal_data(corpus, policy)
     rows = found.orderBy("doc_id").collect()
     assert not any(row.spans for row in rows[:300])
@@ -121,11 +121,18 @@ def test_named_entities_odd_rows_and_terms_too_many_to_broadcast(spark):
     rows += [(2, "greypox needs rest"), (2, "greypox needs rest"), (3, None)]
     masked = [(1, "[name] needs [removed]"), (1, "[removed], for [name]")]
     masked.append((None, "[removed] [name]!"))
-    policy = Policy(names=["grey pox"], max_broadcast_terms=0)
+    policy = Policy(names=["grey pox"], min_texts=2, max_broadcast_terms=0)
     found = sanitise_documents(documents(spark, rows), policy)
     assert unordered(found.collect()) == unordered(documents(spark, masked + rows[3:]).collect())
 
 
+def test_a_rare_word_goes_beside_an_address_but_not_further_off(spark):
+    filler = " ".join(["write to"] * 6)
+    texts = [f"Zither {filler} Quillon at ann@example.org", *[f"{filler} at"] * 20]
+    found = find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [f"Zither {filler} [removed] at [email]", *texts[1:]]
+
+
 def test_empty_table_and_an_entity_that_is_everywhere(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
     found = find_personal_data(documents(spark, ["to a@b.c", "to a@b.c too"])).collect()
