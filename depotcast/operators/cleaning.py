@@ -106,10 +106,7 @@ class Cleaner:
         return normalize(raw).where(all_present(self.key))
 
     def _marked(self, raw: DataFrame) -> DataFrame:
-        partition_by = ()
-        if self.gather_by:
-            sample = self._keyed(skew.probe(raw.select(self.key)))
-            partition_by = skew.even_prefix(sample, self.gather_by)
+        partition_by = skew.even_prefix(raw.select(self.key), self.gather_by, self._keyed)
         return mark_repeats(self._keyed(raw), self.key, LINE, partition_by)
 
     def first_rows(self, raw: DataFrame) -> DataFrame:

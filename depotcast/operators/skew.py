@@ -4,7 +4,7 @@ The choice rests on a sample, but only ever decides between plans that give the
 the sample costs a scan, so each input is judged once and the choice is then kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,32 +17,34 @@ _MIN_HOT_SIGHTINGS = 30
 _REMEMBERED_PROBES = 256
 _largest_groups: dict[tuple, dict[int, int]] = {}
 
+Tidy = Callable[[DataFrame], DataFrame]
 
-def probe(rows: DataFrame) -> DataFrame:
-    """The sample on which skew is judged. Take it before any costly work on the rows."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
 
+def even_prefix(rows: DataFrame, columns: Sequence[str], tidy: Tidy | None = None) -> list[str]:
+    """The fewest leading `columns` that have no hot value in a sample of `rows`; none if all have.
 
-def even_prefix(sample: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The fewest leading `columns` that have no hot value in a :func:`probe`; none if all have.
-
-    A value is hot if it would fill over half of an average shuffle partition.
+    A value is hot if it would fill over half of an average shuffle partition. Costly work that
+    changes the values is given as `tidy`, so that it is done on the sample only.
     """
     if not columns:
         return []
-    largest = _largest_group_sizes(sample, columns)
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = _largest_group_sizes(rows, columns, tidy)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = max(_MIN_HOT_SIGHTINGS, largest.get(0, 0) / partitions / 2)
     even = (width for width in range(1, len(columns) + 1) if largest.get(width, 0) < hot)
     return list(columns[: next(even, 0)])
 
 
-def _largest_group_sizes(sample: DataFrame, columns: Sequence[str]) -> dict[int, int]:
+def _largest_group_sizes(
+    rows: DataFrame, columns: Sequence[str], tidy: Tidy | None
+) -> dict[int, int]:
     """For each number of leading `columns`, the sampled rows of their most frequent value."""
-    probed = (sample.semanticHash(), *columns)
+    probed = (rows.semanticHash(), tidy is None, *columns)
     if (largest := _largest_groups.get(probed)) is None:
         if len(_largest_groups) >= _REMEMBERED_PROBES:
             _largest_groups.clear()
+        sample = rows.sample(_SAMPLE_FRACTION, seed=0)
+        sample = tidy(sample) if tidy else sample
         width = (len(columns) - F.bit_count(F.grouping_id())).alias("width")
         sightings = sample.rollup(*columns).agg(width, F.count("*").alias("rows"))
         largest = _largest_groups[probed] = dict(sightings.groupBy("width").max("rows").collect())
@@ -54,5 +56,5 @@ def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Skewed rows are returned as they are, so that each aggregation combines before it shuffles.
     """
-    partition_by = even_prefix(probe(rows), columns)
+    partition_by = even_prefix(rows, columns)
     return rows.repartition(*partition_by) if partition_by else rows

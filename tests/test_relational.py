@@ -25,7 +25,7 @@ def test_a_hot_key_changes_the_plan_but_not_the_rows(spark, hot_columns, partiti
 
     rows = [(value("a", row), value("b", row), row) for row in range(30_000)]
     table = frame(spark, "a int, b int, n int", reversed(rows))
-    assert skew.even_prefix(skew.probe(table), ["a", "b"]) == partitioning
+    assert skew.even_prefix(table, ["a", "b"]) == partitioning
     first = {(a, b): n for a, b, n in reversed(rows)}
     marked = relational.mark_repeats(table, ["a", "b"], "n", partitioning)
     assert_rows(marked, [(a, b, n, n > first[a, b]) for a, b, n in rows])
