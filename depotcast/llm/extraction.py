@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotcast.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from depotcast.llm.html_blocks import HEADINGS, Block, Element, read_blocks, read_title
 from depotcast.llm.logistic import minimise_logistic_loss
 from depotcast.llm.min_cut import cheapest_labels
 from depotcast.llm.words import slices
@@ -45,6 +45,8 @@ WORDING_PRIOR = (-2.0, 3.0, 1.0, 1.0, 1.5, -2.0)
 _MAX_WORDING = 2.0
 # The cost of parting neighbouring blocks, and blocks under one parent or grandparent.
 _ADJACENT, _NEAR_IN_TREE = 0.5, (1.0, 0.25)
+# A story is expected to begin within this many blocks of its headline.
+_LEAD_BLOCKS = 3
 _CAPACITY_UNIT = 0.01
 _BLOCKS_PER_SAMPLE_PAGE = 50
 
@@ -125,11 +127,12 @@ class Page:
     def __init__(self, html: str) -> None:
         self.elements, self.blocks = read_blocks(html)
         self.furniture = self._within(self._furniture_roots())
-        headlines = (block.element.box for block in self._candidates())
-        self.headline = next((element for element in headlines if element.tag == "h1"), None)
-        container = self._container()
+        self.candidates = [block for block in self.blocks if block.element not in self.furniture]
+        headline, lead = self._opening(read_title(html))
+        container = self._container(lead)
         self.has_article = container is not None and container.tag == "article"
-        self.story = self._within(self._with_lookalikes(container))
+        self.story = self._within(self._with_lookalikes(container, headline))
+        self.headline = headline if lead and lead.element in self.story else None
 
     def log_odds(self, wording: Sequence[float], block: Block) -> float:
         """How much likelier the block is to be content than not, judged on its own."""
@@ -143,8 +146,21 @@ class Page:
         links = _ALL_LINKS * block.link_share**2 / (2 if block.element.box is self.headline else 1)
         return place + links + max(-_MAX_WORDING, min(worded, _MAX_WORDING))
 
-    def _candidates(self) -> list[Block]:
-        return [block for block in self.blocks if block.element not in self.furniture]
+    def _opening(self, title: str) -> tuple[Element | None, Block | None]:
+        """The headline, and the block with which the story under it seems to begin.
+
+        The headline is the longest main heading that the title repeats, or else the first ``h1``.
+        """
+        merits = {
+            number: (len(block.text) * (block.text in title), block.element.box.tag == "h1")
+            for number, block in enumerate(self.candidates)
+            if block.element.box.tag in ("h1", "h2")
+        }
+        best = max(merits, key=merits.get, default=None)
+        if best is None or not any(merits[best]):
+            return None, None
+        opening = self.candidates[best : best + _LEAD_BLOCKS + 1]
+        return opening[0].element.box, _lead_of(opening)
 
     def _within(self, roots: set[Element]) -> set[Element]:
         for element in self.elements:
@@ -174,30 +190,54 @@ class Page:
                 roots.add(element)
         return roots
 
-    def _container(self) -> Element | None:
-        """The element around the most prose, favouring marked content and the headline's place."""
+    def _container(self, lead: Block | None) -> Element | None:
+        """The element around the most prose, favouring marked content and the `lead`."""
         marked = self._within(set(filter(_is_marked_content, self.elements)))
         article_of, scores = {None: None}, Counter()
         for element in self.elements:
             is_article = element.tag == "article"
             article_of[element] = element if is_article else article_of[element.parent]
-        for block in self._candidates():
+        for block in self.candidates:
             weight = _prose(block) * (3 if block.element in marked else 1)
             if article := article_of[block.element]:
                 scores[article] += 2 * weight
             else:
                 for holder, share in zip(_holders(block), (1.0, 0.55)):
                     scores[holder] += share * weight
-        if self.headline:
-            scores[article_of[self.headline] or self.headline.parent.box] *= 4
+        if lead:
+            scores[article_of[lead.element] or _holders(lead)[0]] *= 4
         return max(scores, key=scores.get, default=None)
 
-    def _with_lookalikes(self, container: Element | None) -> set[Element]:
-        """The container and its siblings of the same class, into which a story may be split."""
-        if container is None or not container.names or self.has_article:
+    def _with_lookalikes(self, container: Element | None, headline: Element | None) -> set[Element]:
+        """The container and those of its siblings into which the story seems to be split.
+
+        They look the same and, unlike a comment list, hold most of their text directly. Elements
+        without a class all look the same, so they must also be sections or share the headline.
+        """
+        if container is None or self.has_article:
             return {container} - {None}
-        same = (container.parent, container.tag, container.names)
-        return {x for x in self.elements if (x.parent, x.tag, x.names) == same}
+        under_headline = headline and headline.parent is container.parent is not self.elements[0]
+        if not (container.names or container.tag == "section" or under_headline):
+            return {container}
+        look = (container.parent, container.tag, container.names)
+        direct = Counter()
+        for block in self.candidates:
+            holder, outer = _holders(block)
+            direct[holder] += _prose(block)
+            direct[outer] -= _prose(block)
+        alike = {x for x in direct if direct[x] > 0 and (x.parent, x.tag, x.names) == look}
+        return alike | {container}
+
+
+def _lead_of(opening: list[Block]) -> Block:
+    """Of a headline and the next blocks, the first that is beside it or longer than it."""
+    headline, *following = opening
+    leads = (
+        block
+        for block in following
+        if _holders(block)[0] is _holders(headline)[0] or _prose(block) > len(headline.text)
+    )
+    return next(leads, headline)
 
 
 def _is_marked_content(element: Element) -> bool:

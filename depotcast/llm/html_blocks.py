@@ -32,6 +32,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
+_TITLE = re.compile(r"<title[^<>]*>([^<]*)", re.I)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Eight digits already lie beyond Unicode, and thousands are more than Python turns into a number.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -84,6 +85,16 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[done:], True, "html", ""
 
 
+def read_title(html: str) -> str:
+    """The text of the page's ``title`` element; empty if it has none."""
+    found = _TITLE.search(html)
+    return " ".join(_decoded(found[1]).split()) if found else ""
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, parents first, and the non-empty blocks, both in page order.
 
@@ -101,10 +112,10 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
             if closed.tag == tag:
                 return
 
-    for text, closing, tag, attributes in _tokens(_OVERLONG_REFERENCE.sub(r"&#\1", html)):
+    for text, closing, tag, attributes in _tokens(html):
         if not current.hidden:
             if text or tag == "br":
-                pieces.append((unescape(text) + " " * (tag == "br"), current))
+                pieces.append((_decoded(text) + " " * (tag == "br"), current))
             if pieces and tag in _BLOCK:
                 blocks += _block_of(pieces)
                 pieces = []

@@ -35,6 +35,13 @@ LAYOUTS = {
     "state classes": '<article class="post sponsored">'
     + STORY.replace("</h1>", '</h1><div class="text share-enabled tag-ads">')
     + f'</div></article><div id="comments">{REMARK * 9}</div>',
+    "site name as heading": f"<title>Title - Us</title><h1>Us</h1>{LINKS}<div>{STORY}</div>"
+    f"<div><p>{OTHER}</p></div>",
+    "headline above the story": "<div>"
+    + STORY.replace("</h1>", "</h1><div>")
+    + f"</div><div>{REMARK * 6}</div></div>",
+    "sections": STORY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>")
+    + f"</section><div><p>{OTHER}</p></div>",
     "furniture inside": "<article>"
     + STORY.replace("<h2>", f'<div class="ad">{OTHER}</div><form><p>{OTHER}</form><h2>')
     + f'{LINKS}<section class="comments"><article>{OTHER * 9}</article></section></article>',
