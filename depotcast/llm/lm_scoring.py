@@ -1,15 +1,17 @@
 """Scoring documents with a recurrent language model trained on the corpus itself.
 
-The network predicts a symbol: the end of the document, one of the commonest words, or the first two
-bytes of any other word. Within a symbol, words share its probability by their corpus counts plus
-one, with one more share for all unseen words. So the vocabulary is that of the whole corpus while
-the network stays small enough to be trained on every token.
+The network predicts a symbol: the end of the document, one of the commonest words, or the "stem" of
+any other word, which is its closing punctuation mark or else its first two bytes. Within a symbol,
+words share its probability by their corpus counts plus one, with one more share for all unseen
+words. So the vocabulary is that of the whole corpus while the network stays small enough to be
+trained on every token.
 
 Training is data-parallel: in each of a few phases every task goes on from the same weights over its
 own documents, and the results are averaged.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -30,6 +32,7 @@ _SYMBOL = np.dtype("<u2")
 _OTHER = END + 1
 _END_TOKEN = b""
 _STEM_BYTES = 2
+_PUNCTUATION = [mark.encode() for mark in string.punctuation]
 _SHARED_WORD_BYTES = 32
 _SLICE_BYTES = 1 << 22
 _DRAWS = 1 << 40
@@ -152,9 +155,11 @@ def _lexicon(counts: DataFrame, is_shared: Column, symbols: int, total_mass: int
     shared = counts.filter(is_shared | is_end).toArrow().sort_by(by_count)
     ends = sum(shared.filter(pc.field("word") == _END_TOKEN)["count"].to_pylist())
     heads = shared.filter(pc.field("word") != _END_TOKEN)[: symbols // 2 - 1].to_pydict()
+    last = F.substring("word", -1, 1)
+    stem = F.when(last.isin(_PUNCTUATION), last).otherwise(F.substring("word", 1, _STEM_BYTES))
     stems = (
         counts.filter(~is_end & ~F.col("word").isin(heads["word"]))
-        .groupBy(F.substring("word", 1, _STEM_BYTES).alias("stem"))
+        .groupBy(stem.alias("stem"))
         .agg((F.sum(F.col("count") + 1) + 1).alias("mass"))
         .orderBy(F.desc("mass"), "stem")
         .limit(symbols - 2 - len(heads["word"]))
@@ -171,6 +176,12 @@ def _lexicon(counts: DataFrame, is_shared: Column, symbols: int, total_mass: int
     }
 
 
+def _stems(words: pa.Array) -> pa.Array:
+    last = pc.binary_slice(pc.binary_reverse(words), 0, 1)
+    is_mark = pc.is_in(last, pa.array(_PUNCTUATION))
+    return pc.if_else(is_mark, last, pc.binary_slice(words, 0, _STEM_BYTES))
+
+
 def _encode(shared_lexicon: Broadcast, batches: Batches) -> Batches:
     """Symbols, the parts of the scores that the lexicon settles, and the words that it lacks."""
     lexicon = shared_lexicon.value
@@ -179,7 +190,7 @@ def _encode(shared_lexicon: Broadcast, batches: Batches) -> Batches:
         distinct, numbers, bounds = _tokens(batch["text"])
         found = pc.index_in(distinct, shared["word"].cast(pa.binary()))
         count = shared["count"].take(found).fill_null(0).to_numpy()
-        stem = pc.index_in(pc.binary_slice(distinct, 0, _STEM_BYTES), lexicon["stems"])
+        stem = pc.index_in(_stems(distinct), lexicon["stems"])
         symbol = pc.coalesce(pc.index_in(distinct, heads), pc.add(stem, len(heads)), _OTHER)
         symbol = symbol.to_numpy().astype(_SYMBOL)
         is_rare = (count == 0)[numbers]

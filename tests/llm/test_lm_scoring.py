@@ -105,6 +105,17 @@ def test_held_out_text_beats_unigrams_and_its_own_shuffle(spark, warm_up_tokens)
     assert shuffled.score < shuffled.base_score == pytest.approx(held_out.base_score)
 
 
+def test_the_probabilities_of_all_words_add_up_within_each_symbol(spark, monkeypatch):
+    shape = Shape(embedding=2, hidden=2, classes=2, class_size=4)
+    # With all weights 0, each of the eight symbols has the same probability.
+    monkeypatch.setattr("depotcast.llm.lm_scoring._fit", lambda *_: Weights(shape).flat)
+    seen = "a a a a b b b b c c c c kat kat kan kam mit mir mis so. to. go. x yy"
+    words = [*set(seen.split()), "kaunseen", "miunseen", "unseen.", "unseen"]
+    scored = score_documents(documents(spark, [seen, *words]), F.col("doc_id") == 0, shape)
+    total = sum(10**row.score for row in scored.collect() if row.doc_id)
+    assert total == pytest.approx(7 / 8 * 1 / 8)
+
+
 def test_no_training_rows_and_no_rows(spark):
     row = score_documents(documents(spark, ["a b"]), F.lit(False)).first()
     assert row[1:5] == (3, 0, 0, 0.0) and row.score < 0
