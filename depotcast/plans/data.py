@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotcast import schemas
 from depotcast.domain import DEMAND, EQUIPMENT, INVENTORY, LOCATIONS, MOVING_AVERAGE, RAW_KEYS
 from depotcast.operators import baselines, catalog, cleaning, cover, evaluation, policy, split
 from depotcast.session import run_together
@@ -62,11 +63,21 @@ class PlanningData:
         return self.cleaners[name].clean(self.raw(name))
 
     def cleaned_once(self) -> "PlanningData":
-        """The same data with its four clean tables stored, for a job that reads them repeatedly."""
+        """The same data with clean tables and backtest stored, for a job that reads them often.
+
+        The baselines are stored with the panel, because they share the shuffle that cleans it.
+        """
         if self._is_run_output:
             return self
-        stored = run_together(self.spark, [partial(materialize, self.clean(n)) for n in RAW_KEYS])
-        return PlanningData(self.spark, self.input_dir, self.settings, dict(zip(RAW_KEYS, stored)))
+        tables = {name: self.clean(name) for name in RAW_KEYS}
+        tables[DEMAND] = baselines.with_baselines(tables[DEMAND])
+        stores = (partial(materialize, rows) for rows in tables.values())
+        stored = dict(zip(tables, run_together(self.spark, stores)))
+        panel = stored[DEMAND]
+        stored[DEMAND] = panel.select(schemas.CLEAN_DEMAND.names)
+        data = PlanningData(self.spark, self.input_dir, self.settings, stored)
+        data.predictions = materialize(baselines.backtest(panel, data.cutoff))
+        return data
 
     @cached_property
     def signature(self) -> int:
