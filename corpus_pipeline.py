@@ -13,7 +13,7 @@ from depotcast.llm.jaccard import drop_near_duplicates
 from depotcast.llm.quality import keep_good_documents
 from depotcast.llm.queries import default_tokenizer_file, read_corpus_table
 from depotcast.llm.sanitisation import sanitise_documents
-from depotcast.llm.tables import store
+from depotcast.sources.workspace import OutputFolder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the result of the last.
+
+    Each result is written under its stage's name, in `output_dir` or else in the shared folder, and
+    read from there. The stage's intermediate tables are then deleted.
+    """
+    docs, output = read_corpus_table(spark, sf_dir, "documents"), OutputFolder(spark, output_dir)
+    for name, stage in STAGES:
+        with scratch_scope(spark, output_dir):
+            docs = output.save(name, stage(spark, docs, sf_dir))
     return docs
