@@ -49,23 +49,18 @@ def folder_of(spark, tmp_path):
     return write
 
 
-def test_only_clean_documents_are_tokenised(spark, folder_of, monkeypatch):
-    folder, handed_on, store = folder_of(ROWS), [], corpus_pipeline.store
-
-    def store_and_note(rows):
-        handed_on.append(store(rows))
-        return handed_on[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "store", store_and_note)
+def test_only_clean_documents_are_tokenised(spark, folder_of):
+    folder = folder_of(ROWS)
     found = [
         (row.doc_id, np.frombuffer(row.token_ids, TOKEN_ID).tolist(), row.n_tokens)
-        for row in corpus_pipeline.run(spark, folder).collect()
+        for row in corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
     ]
     kept = [*enumerate(CLEAN), (400, f"{LETTER} [email]"), (500, ""), (501, ""), (None, UNNUMBERED)]
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     encoded = [(doc_id, tokenizer.encode(text).ids) for doc_id, text in kept]
     assert unordered(found) == unordered((*row, len(row[1])) for row in encoded)
 
+    handed_on = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert [len(ROWS) - rows.count() for rows in handed_on] == [10, 13, 14, 14, 14]
     columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
     assert all(rows.dtypes == columns for rows in handed_on[:-1])
