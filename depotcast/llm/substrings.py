@@ -7,6 +7,7 @@ meet in a second exchange that finds the earliest of each name.
 
 There is an entry for every few words, too many for a row each. Entries travel as packed arrays,
 dealt by name into buckets of bounded size, and equal names are combined before they leave a task.
+What is found travels back the same way, dealt by document.
 """
 
 import math
@@ -40,6 +41,7 @@ _ENTRY = np.dtype(
     [("name", "<u8"), ("check", "<u4"), *_RANGE.descr, ("order", "<i8"), ("variant", "<i8")]
 )
 _ROW = ["order", "variant"]
+_BUCKETED = "bucket long, settled boolean, entries binary"
 _BYTES_PER_WORD = 6
 _RESULT = (
     "doc_id long, n_words long, n_removed long, text string, "
@@ -63,7 +65,8 @@ def remove_repeated_passages(
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
-    texts = texts_of(documents, id_order().alias("order"), F.xxhash64(whole_text()).alias("variant"))
+    variant = F.xxhash64(whole_text()).alias("variant")
+    texts = texts_of(documents, id_order().alias("order"), variant)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     exchange = partial(
         _exchange, math.ceil(size / _BYTES_PER_WORD / bucket_entries), bucket_entries
@@ -114,35 +117,36 @@ def _exchange(
 ) -> DataFrame:
     """Per row, the packed ``ranges`` of those entries whose name occurs more than once."""
 
+    def by_document(repeated: np.ndarray) -> pa.RecordBatch:
+        merged = _merge_ranges(repeated)
+        rows = mix((merged["order"] ^ merged["variant"]).view(np.uint64))
+        return _to_buckets(merged, rows % buckets, settled=True)
+
     def deal(batches: Batches) -> Batches:
         for entries in _gather(map(entries_of, slices(batches)), held):
             firsts, repeated = _combine(entries, spare_first)
             yield _to_buckets(firsts, firsts["name"] % buckets, settled=False)
-            repeated = _merge_ranges(repeated)
-            rows = mix((repeated["order"] ^ repeated["variant"]).view(np.uint64))
-            yield _to_buckets(repeated, rows % buckets, settled=True)
+            yield by_document(repeated)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Batches) -> Batches:
         pending, added = [], 0
         for batch in slices(batches, "entries"):
             settled = batch["settled"].to_numpy(zero_copy_only=False)
-            if settled.any():
-                yield _to_rows(_from_buckets(batch.filter(settled)))
+            yield by_document(_from_buckets(batch.filter(settled)))
             pending.append(_from_buckets(batch.filter(~settled)))
             added += len(pending[-1])
             if added > held:
                 firsts, repeated = _combine(np.concatenate(pending), spare_first)
                 pending, added = [firsts], 0
-                yield _to_rows(repeated)
-        yield _to_rows(_combine(np.concatenate(pending), spare_first)[1])
+                yield by_document(repeated)
+        yield by_document(_combine(np.concatenate(pending), spare_first)[1])
 
     return (
-        texts.mapInArrow(deal, "bucket long, settled boolean, entries binary")
+        texts.mapInArrow(deal, _BUCKETED)
+        .groupBy("bucket")
+        .applyInArrow(compare, _BUCKETED)
         .groupBy("bucket")
-        .applyInArrow(compare, "order long, variant long, ranges binary")
-        .repartition(*_ROW)
-        .groupBy(*_ROW)
-        .agg(F.listagg("ranges").alias("ranges"))
+        .applyInArrow(_to_rows, "order long, variant long, ranges binary")
     )
 
 
@@ -190,7 +194,7 @@ def _merge_ranges(entries: np.ndarray) -> np.ndarray:
 
 
 def _to_buckets(entries: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    order = np.argsort(buckets)
+    order = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(run_starts(buckets[order]))
     return pa.record_batch(
         {
@@ -205,11 +209,11 @@ def _from_buckets(batch: pa.RecordBatch) -> np.ndarray:
     return unpack(batch["entries"])[0].view(_ENTRY)
 
 
-def _to_rows(entries: np.ndarray) -> pa.RecordBatch:
-    entries = _merge_ranges(entries)
+def _to_rows(bucket: pa.Table) -> pa.Table:
+    entries = _merge_ranges(np.concatenate([_from_buckets(part) for part in bucket.to_batches()]))
     firsts = np.flatnonzero(run_starts(entries["order"], entries["variant"]))
     ranges = pack(entries[["start", "count"]].astype(_RANGE), np.append(firsts, len(entries)))
-    return pa.record_batch({column: entries[column][firsts] for column in _ROW} | {"ranges": ranges})
+    return pa.table({column: entries[column][firsts] for column in _ROW} | {"ranges": ranges})
 
 
 def _remove(width: int, batches: Batches) -> Batches:
