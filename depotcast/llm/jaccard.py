@@ -10,8 +10,9 @@ The join has four steps:
 
 1. Equal sets become one node, and nodes with over H segments that no other has are ruled out.
 2. The others index their segments and one-deletion neighbourhoods, and allot their look-ups.
-3. Nodes that meet in a list that is looked up form a family. Pairs are never listed.
-4. Families are cut into blocks of bounded size and compared block by block on their actual words.
+3. Each node joins the circle of the smallest node that looks up one of its lists. Nodes that share
+   a list attend the meeting of their circles, so pairs are never listed.
+4. Meetings are cut into blocks of bounded size and compared block by block on their actual words.
 """
 
 import math
@@ -48,7 +49,9 @@ _PROFILE = (
     "doc_id long, key string, n_shingles long, digest binary, "
     "placements array<struct<band: int, distance: int, signatures: array<long>>>"
 )
-_ENTRY = "node long, spare long, segment long, signature long, whole boolean"
+_ENTRY = "node long, spare long, segment long, signature long, whole boolean, shingles long"
+_LIST = ["signature", "whole"]
+_MEETING = ["low_circle", "high_circle"]
 _SHINGLES_PER_PLACE = 512
 _MATRIX_COLUMNS = 4096
 
@@ -122,7 +125,7 @@ def jaccard_join(
     repeated rows link to each other, and a component with only null ids has a null id.
 
     A task compares two blocks of about `block_size` sets. Equal sets cost no comparisons, but
-    counting the links in a family of different sets takes one task per pair of its blocks.
+    counting the links in a group of different sets takes one task per pair of its blocks.
     """
     rows = _link(documents, Pigeonholes(width, threshold), block_size, count_links=True)
     names = store(rows.groupBy("component").agg(F.min("doc_id").alias("component_id")))
@@ -135,7 +138,7 @@ def drop_near_duplicates(
     """Keep, with all its columns, the row with the smallest id in each component of the join.
 
     Null ids come last, and of rows equal in id and text one stays. Links are not counted, so sets
-    already known to be connected are not compared, and a family of close copies takes linear time.
+    already known to be connected are not compared, and a group of close copies takes linear time.
     """
     rows = _link(documents, Pigeonholes(width, threshold), block_size, count_links=False)
     key = unused_name(documents, "key")
@@ -158,9 +161,8 @@ def _link(documents: DataFrame, rule: Pigeonholes, block_size: int, count_links:
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
     suspects = store(texts.join(_suspects(profiles, sets), "key").dropDuplicates(["key"]))
-    families = connected_components(_meetings(suspects, rule)).toDF("node", "family")
     verify = _verify_all if count_links else _verify_until_connected
-    links = verify(suspects, families, rule, block_size)
+    links = verify(suspects, _meetings(_index(suspects, rule)), rule, block_size)
     components = connected_components(links)
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     outcomes = store(sets.join(components, "node", "left").join(partners, "node", "left"))
@@ -231,6 +233,7 @@ def _index_entries(rule: Pigeonholes, batches: Batches) -> Batches:
             for band in bands:
                 segments, signatures = rule.divide(shingles, band)
                 count = len(signatures)
+                filled = np.bincount(segments, minlength=count)
                 spare = 2 * count - rule.max_distance(size, size) - 1
                 parts.append(
                     (
@@ -239,14 +242,15 @@ def _index_entries(rule: Pigeonholes, batches: Batches) -> Batches:
                         np.append(np.arange(count), segments),
                         np.append(signatures, signatures[segments] - shingles).view(np.int64),
                         np.arange(count + size) < count,
+                        np.append(filled, filled[segments] - 1),
                     )
                 )
-        names = ["node", "spare", "segment", "signature", "whole"]
+        names = ["node", "spare", "segment", "signature", "whole", "shingles"]
         yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=names)
 
 
-def _meetings(suspects: DataFrame, rule: Pigeonholes) -> DataFrame:
-    """Edges that tie everything in or looking up an index list to one of the nodes that look."""
+def _index(suspects: DataFrame, rule: Pigeonholes) -> DataFrame:
+    """The entries that another node could find, each with the lengths of its signature's lists."""
     entries = suspects.select("node", "bands", "text").mapInArrow(
         partial(_index_entries, rule), _ENTRY
     )
@@ -256,21 +260,20 @@ def _meetings(suspects: DataFrame, rule: Pigeonholes) -> DataFrame:
         .agg(F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions"))
         .filter((wholes > 0) & (wholes + deletions > 1))
     )
-    index = store(entries.join(lengths, "signature"))
-    look_ups = store(_allot(index.filter(F.col("spare") >= 0)))
-    hubs = store(look_ups.groupBy("signature", "whole").agg(F.min("node").alias("other")))
-    return look_ups.unionByName(index.select(look_ups.columns)).join(hubs, ["signature", "whole"])
+    return store(entries.join(lengths, "signature"))
 
 
 def _allot(index: DataFrame) -> DataFrame:
     """The lists that each node must look up: all but those of its ``spare`` dearest steps.
 
     A segment has two steps. The first finds equal segments; the second, which needs the first,
-    finds those with one shingle more or less. A step costs the length of its lists.
+    finds those with one shingle more or less. A step costs the length of its lists, and more where
+    a signature covers hardly any shingles: such lists hold strangers rather than the same partners.
     """
     whole, wholes = F.col("whole"), F.col("wholes")
-    equal = F.when(whole, wholes - 1).otherwise(0)
-    one_apart = F.when(whole, F.col("deletions")).otherwise(wholes)
+    weight = 1 + 16 / F.pow(4, "shingles")
+    equal = weight * F.when(whole, wholes - 1).otherwise(0)
+    one_apart = weight * F.when(whole, F.col("deletions")).otherwise(wholes)
 
     def step(depth: int, price: Column, length: Column, of_wholes: Column) -> Column:
         lists = F.collect_list(F.when(length > 0, F.struct("signature", of_wholes.alias("whole"))))
@@ -278,7 +281,7 @@ def _allot(index: DataFrame) -> DataFrame:
 
     steps = F.array(
         step(1, F.sum(equal), equal, whole),
-        step(2, F.greatest(F.sum(equal), F.sum(one_apart)), one_apart, ~whole),
+        step(2, F.sum(equal) + F.sum(one_apart), one_apart, ~whole),
     )
     dearest_first = Window.partitionBy("node").orderBy(F.desc("price"), "segment", F.desc("depth"))
     return (
@@ -292,65 +295,100 @@ def _allot(index: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(index: DataFrame) -> DataFrame:
+    """Which node attends which meeting, and whether on its ``second`` side.
+
+    Where two circles meet, they are the sides. Where a circle meets on its own, the second side is
+    the nodes that look nothing up. Either way, nodes of the second side need not be compared.
+    """
+    look_ups = store(_allot(index.filter(F.col("spare") >= 0)))
+    hubs = store(look_ups.groupBy(_LIST).agg(F.min("node").alias("hub")))
+    of_node = Window.partitionBy("node")
+    members = store(
+        look_ups.withColumn("waits", F.lit(False))
+        .unionByName(index.select(*look_ups.columns, F.lit(True).alias("waits")))
+        .join(hubs, _LIST)
+        .withColumns({"circle": F.min("hub").over(of_node), "waits": F.min("waits").over(of_node)})
+    )
+    present = store(members.select(*_LIST, F.col("circle").alias("met")).distinct())
+    circle, met = F.col("circle"), F.col("met")
+    return store(
+        members.join(present, _LIST)
+        .select(
+            "node",
+            F.least(circle, met).alias("low_circle"),
+            F.greatest(circle, met).alias("high_circle"),
+            F.when(circle == met, F.col("waits")).otherwise(circle > met).alias("second"),
+        )
+        .distinct()
+    )
+
+
+def _is_own_meeting() -> Column:
+    return F.col("low_circle") == F.col("high_circle")
+
+
+def _in_blocks(suspects: DataFrame, meetings: DataFrame, block_size: int) -> DataFrame:
+    """Number each meeting's blocks, those of its first side first. Large sets take more room."""
+    second, firsts = F.col("second"), F.col("firsts")
+    places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1))
+    room = F.least(places / block_size, F.lit(1))
+    sizes = store(
+        meetings.join(suspects.select("node", "n_shingles"), "node")
+        .groupBy(_MEETING)
+        .agg(
+            F.ceil(F.sum(F.when(second, 0).otherwise(room))).alias("firsts"),
+            F.ceil(F.sum(F.when(second, room).otherwise(0))).alias("seconds"),
+            F.min("node").alias("smallest"),
+        )
+        .filter(firsts > 0)
+    )
+    draw = F.xxhash64("node")
+    block = F.when(second, firsts + F.pmod(draw, "seconds")).otherwise(F.pmod(draw, firsts))
+    return meetings.join(sizes, _MEETING).withColumn("block", block)
+
+
 def _verify_all(
-    suspects: DataFrame, families: DataFrame, rule: Pigeonholes, block_size: int
+    suspects: DataFrame, meetings: DataFrame, rule: Pigeonholes, block_size: int
 ) -> DataFrame:
-    members = families.withColumn("settled", F.lit(False))
-    return _verify_block_pairs(suspects, _in_blocks(suspects, members, block_size), rule)
+    second, firsts = F.col("second"), F.col("firsts")
+    start = F.when(second | _is_own_meeting(), 0).otherwise(firsts)
+    stop = F.when(second, firsts).otherwise(firsts + F.col("seconds"))
+    blocked = suspects.join(_in_blocks(suspects, meetings, block_size), "node")
+    return _verify(blocked.withColumn("partner", F.explode(F.sequence(start, stop - 1))), rule)
 
 
 def _verify_until_connected(
-    suspects: DataFrame, families: DataFrame, rule: Pigeonholes, block_size: int
+    suspects: DataFrame, meetings: DataFrame, rule: Pigeonholes, block_size: int
 ) -> DataFrame:
-    """Verify each block together with its family's first node, then only those not tied to it."""
-    blocked = _in_blocks(suspects, families.withColumn("settled", F.lit(False)), block_size)
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    visits = F.when(F.col("node") == F.col("family"), every_block).otherwise(F.array("block"))
-    tiles = suspects.join(blocked, "node").withColumn("block", F.explode(visits))
+    """First verify each block of a large circle on its own, with the smallest node as a guest.
+
+    All who prove to be connected with that node then move to the second side.
+    """
+    looking = meetings.filter(_is_own_meeting() & ~F.col("second"))
+    crowded = _in_blocks(suspects, looking, block_size).filter(F.col("firsts") > 1)
+    if crowded.isEmpty():
+        return _verify_all(suspects, meetings, rule, block_size)
+    every_block = F.sequence(F.lit(0), F.col("firsts") - 1)
+    visits = F.when(F.col("node") == F.col("smallest"), every_block).otherwise(F.array("block"))
+    tiles = suspects.join(crowded, "node").withColumn("block", F.explode(visits))
     within = _verify(tiles.withColumn("partner", F.col("block")), rule)
-    divided = blocked.filter(F.col("blocks") > 1)
-    if divided.isEmpty():
-        return within
-    settled = (F.col("other") == F.col("family")).alias("settled")
-    members = divided.join(within, "node").select("node", "family", settled).distinct()
-    across = _verify_block_pairs(suspects, _in_blocks(suspects, members, block_size), rule)
-    return within.unionByName(across)
-
-
-def _in_blocks(suspects: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
-    """Number the blocks of each family, those of open members first. Large sets take more room."""
-    settled = F.col("settled")
-    room = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)) / block_size
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least(room, F.lit(1))).otherwise(0)))
-
-    counts = store(
-        members.join(suspects.select("node", "n_shingles"), "node")
-        .groupBy("family")
-        .agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
-        .filter(F.col("open") > 0)
-    )
-    draw = F.xxhash64("node")
-    block = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
-    # Settled members are connected already and meet only the blocks of open ones.
-    to_meet = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
-    return members.join(counts, "family").select(
-        "node", "family", block.alias("block"), to_meet.alias("blocks")
+    settled = (
+        within.join(crowded, "node")
+        .groupBy("node")
+        .agg(F.bool_or(F.col("other") == F.col("smallest")).alias("settled"))
     )
-
-
-def _verify_block_pairs(suspects: DataFrame, blocked: DataFrame, rule: Pigeonholes) -> DataFrame:
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return _verify(suspects.join(blocked, "node").withColumn("partner", partner), rule)
+    moved = F.col("second") | (_is_own_meeting() & F.col("settled").eqNullSafe(True))
+    remaining = meetings.join(settled, "node", "left").withColumn("second", moved)
+    return within.unionByName(_verify_all(suspects, store(remaining), rule, block_size))
 
 
 def _verify(tiles: DataFrame, rule: Pigeonholes) -> DataFrame:
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    needed = ["family", "block", "node", "n_shingles", "copies", "text"]
+    needed = [*_MEETING, "block", "node", "n_shingles", "copies", "text"]
     return store(
         tiles.select(*needed, low.alias("low"), high.alias("high"))
-        .groupBy("family", "low", "high")
+        .groupBy(*_MEETING, "low", "high")
         .applyInArrow(lambda tile: _verify_tile(rule, tile), "node long, other long, partners long")
     )
 
@@ -374,7 +412,9 @@ def _verify_tile(rule: Pigeonholes, tile: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "other": other, "partners": partners})
 
 
-def _intersections(texts: pa.Array, width: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _intersections(
+    texts: pa.Array, width: int, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """How many shingles each text of `rows` shares with each of `columns`. No hash is trusted."""
     words = split_words(pc.ascii_lower(texts))
     numbers = word_strings(words).dictionary_encode().indices.to_numpy()
