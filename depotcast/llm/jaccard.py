@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotcast.llm.components import connected_components, smallest_reachable
-from depotcast.llm.tables import id_order, row_key, store, texts_of, unused_name
+from depotcast.llm.tables import broadcast_if_small, id_order, row_key, store, texts_of, unused_name
 from depotcast.llm.words import (
     hash_windows,
     hash_words,
@@ -160,7 +160,8 @@ def _link(documents: DataFrame, rule: Pigeonholes, block_size: int, count_links:
         .groupBy("digest")
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
-    suspects = store(texts.join(_suspects(profiles, sets), "key").dropDuplicates(["key"]))
+    wanted = broadcast_if_small(store(_suspects(profiles, sets)))
+    suspects = store(texts.join(wanted, "key").dropDuplicates(["key"]))
     verify = _verify_all if count_links else _verify_until_connected
     links = verify(suspects, _meetings(_index(suspects, rule)), rule, block_size)
     components = connected_components(links)
