@@ -85,7 +85,7 @@ def score_documents(
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    tokens, distinct, is_shared = _survey(counts, max_shared_words)
+    tokens, distinct, is_shared = _summarise(counts, max_shared_words)
     lexicon = _lexicon(counts, is_shared, shape.symbols, tokens + distinct)
     encode = partial(_encode, documents.sparkSession.sparkContext.broadcast(lexicon))
     encoded = store(
@@ -132,7 +132,7 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct, "count": np.bincount(numbers)})
 
 
-def _survey(counts: DataFrame, max_shared_words: int) -> tuple[int, int, Column]:
+def _summarise(counts: DataFrame, max_shared_words: int) -> tuple[int, int, Column]:
     """All tokens, distinct tokens, and a condition that at most `max_shared_words` words meet."""
     magnitude = F.length(F.bin("count"))
     bands = sorted(counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect())
