@@ -170,19 +170,17 @@ def _annotate(documents: DataFrame, policy: Policy) -> tuple[DataFrame, str]:
     limit, revealing = policy.max_broadcast_terms, store(term_disclosures(documents, policy))
     identifiers = identifier_spans(whole_text(), policy.names)
     key, own, spans = (unused_name(documents, name) for name in ("key", "revealing", "spans"))
-
-    def occurrences(rows: DataFrame, terms: DataFrame) -> DataFrame:
-        return (
-            rows.select(row_key().alias("key"), _distinct_terms(whole_text()).alias("terms"))
-            .select("key", F.explode_outer("terms").alias("term"))
-            .join(broadcast_if_small(terms, limit=limit), "term")
-        )
-
-    # Most revealing terms count only in the few documents with an entity, and meet no others.
+    # Most revealing terms count only in the few documents with an entity. The terms of all other
+    # documents get no further than the short list of those that count everywhere.
+    everywhere = revealing.dropna().select("term", F.lit(True).alias("counts_everywhere"))
     described = F.struct("term", "disclosure", "disclosure_elsewhere")
     held = store(
-        occurrences(documents.filter(F.size(identifiers) > 0), revealing)
-        .unionByName(occurrences(documents, revealing.dropna(subset="disclosure_elsewhere")))
+        documents.select(row_key(), F.size(identifiers) > 0, _distinct_terms(whole_text()))
+        .toDF("key", "has_entity", "terms")
+        .select("key", "has_entity", F.explode_outer("terms").alias("term"))
+        .join(broadcast_if_small(everywhere, limit=limit), "term", "left")
+        .filter(F.col("has_entity") | F.col("counts_everywhere"))
+        .join(broadcast_if_small(revealing, limit=limit), "term")
         .groupBy(F.col("key").alias(key))
         .agg(F.sort_array(F.collect_set(described)).alias(own))
     )
