@@ -7,7 +7,11 @@ from depotcast.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every batch is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _LARGEST_ID = 2**63 - 1
 
 
@@ -48,12 +52,14 @@ def store(rows: DataFrame) -> DataFrame:
     Later steps recover from the written table, so executors' disks hold one step at a time.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    before = {key: conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            conf.set(key, value)
         return materialize(rows)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def broadcast_if_small(
