@@ -10,8 +10,8 @@ The join has four steps:
 
 1. Equal sets become one node, and nodes with over H segments that no other has are ruled out.
 2. The others index their segments and one-deletion neighbourhoods, and allot their look-ups.
-3. Each node joins the circle of the smallest node that looks up one of its lists. Nodes that share
-   a list attend the meeting of their circles, so pairs are never listed.
+3. Each node joins the circle of the smallest node that it meets in a looked-up list. Nodes that
+   share a list attend the meeting of their circles, so pairs are never listed.
 4. Meetings are cut into blocks of bounded size and compared block by block on their actual words.
 """
 
@@ -303,14 +303,18 @@ def _meetings(index: DataFrame) -> DataFrame:
     the nodes that look nothing up. Either way, nodes of the second side need not be compared.
     """
     look_ups = store(_allot(index.filter(F.col("spare") >= 0)))
-    hubs = store(look_ups.groupBy(_LIST).agg(F.min("node").alias("hub")))
-    of_node = Window.partitionBy("node")
-    members = store(
-        look_ups.withColumn("waits", F.lit(False))
-        .unionByName(index.select(*look_ups.columns, F.lit(True).alias("waits")))
-        .join(hubs, _LIST)
-        .withColumns({"circle": F.min("hub").over(of_node), "waits": F.min("waits").over(of_node)})
+    listed = look_ups.withColumn("waits", F.lit(False)).unionByName(
+        index.select(*look_ups.columns, F.lit(True).alias("waits"))
+    )
+    hubs = store(
+        listed.groupBy(_LIST)
+        .agg(F.min("node").alias("hub"), F.min("waits").alias("unused"))
+        .filter(~F.col("unused"))
+        .drop("unused")
     )
+    of_node = Window.partitionBy("node")
+    own = {"circle": F.min("hub").over(of_node), "waits": F.min("waits").over(of_node)}
+    members = store(listed.join(hubs, _LIST).withColumns(own))
     present = store(members.select(*_LIST, F.col("circle").alias("met")).distinct())
     circle, met = F.col("circle"), F.col("met")
     return store(
