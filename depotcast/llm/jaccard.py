@@ -52,7 +52,10 @@ _PROFILE = (
 _ENTRY = "node long, spare long, segment long, signature long, whole boolean, shingles long"
 _LIST = ["signature", "whole"]
 _MEETING = ["low_circle", "high_circle"]
+# A signature takes about ten times more room in an aggregation than its source does in a file.
+_FINER_SPLITS = 4
 _SHINGLES_PER_PLACE = 512
+_LARGE_TILE_SHINGLES = 50_000
 _MATRIX_COLUMNS = 4096
 
 Batches = Iterator[pa.RecordBatch]
@@ -160,7 +163,7 @@ def _link(documents: DataFrame, rule: Pigeonholes, block_size: int, count_links:
         .groupBy("digest")
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
-    wanted = broadcast_if_small(store(_suspects(profiles, sets)))
+    wanted = broadcast_if_small(store(_suspects(profiles, sets), _FINER_SPLITS))
     suspects = store(texts.join(wanted, "key").dropDuplicates(["key"]))
     verify = _verify_all if count_links else _verify_until_connected
     links = verify(suspects, _meetings(_index(suspects, rule)), rule, block_size)
@@ -259,7 +262,8 @@ def _index(suspects: DataFrame, rule: Pigeonholes) -> DataFrame:
     lengths = store(
         entries.groupBy("signature")
         .agg(F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("deletions"))
-        .filter((wholes > 0) & (wholes + deletions > 1))
+        .filter((wholes > 0) & (wholes + deletions > 1)),
+        _FINER_SPLITS,
     )
     return store(entries.join(lengths, "signature"))
 
@@ -427,6 +431,8 @@ def _intersections(
     spelled = np.column_stack([numbers[first_words + place] for place in range(width)])
     packed = pack(spelled.ravel(), np.arange(len(spelled) + 1) * width)
     shingles = packed.dictionary_encode().indices.to_numpy()
+    if len(shingles) > _LARGE_TILE_SHINGLES:
+        pa.default_memory_pool().release_unused()
     recurring = np.bincount(shingles) > 1
     owners, shingles = owners[recurring[shingles]], shingles[recurring[shingles]]
     parts, places = np.divmod(np.cumsum(recurring)[shingles] - 1, _MATRIX_COLUMNS)

@@ -11,6 +11,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Every batch is held several times over, outside the heap and in the Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Small row groups let a later step split the table finely.
+    "parquet.block.size": str(4 << 20),
 }
 _LARGEST_ID = 2**63 - 1
 
@@ -46,20 +48,28 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, finer: int = 1) -> DataFrame:
     """Write `rows` to the shared folder and free the shuffle files that it took to compute them.
 
-    Later steps recover from the written table, so executors' disks hold one step at a time.
+    Later steps recover from the written table, so executors' disks hold one step at a time. A step
+    whose input swells in memory reads it in splits that are `finer` times smaller than usual.
     """
-    conf = rows.sparkSession.conf
-    before = {key: conf.get(key) for key in _WHILE_STORING}
+    spark = rows.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // finer
+    settings = dict(_WHILE_STORING)
+    if finer > 1:
+        settings["spark.sql.files.maxPartitionBytes"] = str(split_bytes)
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in _WHILE_STORING.items():
-            conf.set(key, value)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return materialize(rows)
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def broadcast_if_small(

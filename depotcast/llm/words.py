@@ -38,6 +38,8 @@ def slices(
     for batch in batches:
         for start, stop in slice_ranges(batch[column], max_bytes):
             yield batch.slice(start, stop - start)
+    # Workers are reused, and would otherwise keep this memory while they idle.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
