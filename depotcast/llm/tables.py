@@ -55,10 +55,10 @@ def store(rows: DataFrame, finer: int = 1) -> DataFrame:
     whose input swells in memory reads it in splits that are `finer` times smaller than usual.
     """
     spark = rows.sparkSession
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // finer
     settings = dict(_WHILE_STORING)
     if finer > 1:
-        settings["spark.sql.files.maxPartitionBytes"] = str(split_bytes)
+        usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        settings["spark.sql.files.maxPartitionBytes"] = str(usual // finer)
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
