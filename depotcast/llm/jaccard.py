@@ -372,7 +372,8 @@ def _verify_until_connected(
 ) -> DataFrame:
     """First verify each block of a large circle on its own, with the smallest node as a guest.
 
-    All who prove to be connected with that node then move to the second side.
+    All who prove to be connected with that node then form the circle's second side. The rest,
+    waiting nodes included, form the first, so only pairs that are already connected are skipped.
     """
     looking = meetings.filter(_is_own_meeting() & ~F.col("second"))
     crowded = _in_blocks(suspects, looking, block_size).filter(F.col("firsts") > 1)
@@ -387,8 +388,13 @@ def _verify_until_connected(
         .groupBy("node")
         .agg(F.bool_or(F.col("other") == F.col("smallest")).alias("settled"))
     )
-    moved = F.col("second") | (_is_own_meeting() & F.col("settled").eqNullSafe(True))
-    remaining = meetings.join(settled, "node", "left").withColumn("second", moved)
+    circles = crowded.select(*_MEETING, F.lit(True).alias("crowded")).distinct()
+    side = F.when(F.col("crowded"), F.col("settled").eqNullSafe(True)).otherwise(F.col("second"))
+    remaining = (
+        meetings.join(circles, _MEETING, "left")
+        .join(settled, "node", "left")
+        .select("node", *_MEETING, side.alias("second"))
+    )
     return within.unionByName(_verify_all(suspects, store(remaining), rule, block_size))
 
 

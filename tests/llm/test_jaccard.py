@@ -69,6 +69,17 @@ def test_the_smallest_id_of_each_component_stays(spark, texts):
     assert sorted(row.doc_id for row in kept.collect()) == expected
 
 
+def test_a_shorter_copy_across_a_band_edge_joins_a_group_of_several_blocks(spark):
+    words = [f"w{number}" for number in range(96)]
+    texts = [" ".join([*words, f"ending{number}"]) for number in range(30)]
+    texts.append(" ".join(words[:94]))
+    longer, shorter = (Pigeonholes.band(len(shingles(text, 5))) for text in texts[-2:])
+    assert shorter < longer
+    kept = drop_near_duplicates(documents(spark, texts), block_size=8)
+    expected = sorted({row[2] for row in by_all_pairs(texts, 5, 0.8)})
+    assert sorted(row.doc_id for row in kept.collect()) == expected == [0]
+
+
 def test_exact_threshold_repeated_rows_and_odd_ids(spark):
     def counted(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
