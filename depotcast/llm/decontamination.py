@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ def find_contamination(
 
     `benchmark` has an integer ``item_id`` and ``text``. The figures describe the item that the
     document covers best; ties go to fewer changed slots, then to the smaller id. A window that
-    several items share counts for the shortest. Case, punctuation and spacing are ignored. Without
+    several items share counts for each of them. Case, punctuation and spacing are ignored. Without
     a match, as for null texts or an empty benchmark, ``item_id`` is null and the figures are 0.
     """
     probed, verdicts = _judge_documents(documents, benchmark, rule)
@@ -101,7 +102,7 @@ def _judge_documents(
         probed.select("key", F.inline("windows"))
         .join(index, "template")
         .repartition("key")
-        .sortWithinPartitions("key")
+        .sortWithinPartitions("key", "item")
         .mapInArrow(
             partial(_judge_rows, rule),
             "key string, contaminated boolean, item_id long, coverage double, "
@@ -112,7 +113,7 @@ def _judge_documents(
 
 
 def _benchmark_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """One row per template, so that joining it never multiplies the windows of documents."""
+    """Every window of every ``item``. Items with the same text are one, under the smallest id."""
 
     def windows(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=1 << 18):
@@ -126,21 +127,15 @@ def _benchmark_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
                 for depth in (LITERAL, UNIT, NAME):
                     found.append((depth, width, starts, _templates(tokens, depth, width)[starts]))
             columns = {"item_tokens": lengths, "windows": _window_lists(tokens, found)}
-            yield pa.record_batch({"item_id": batch["item_id"]} | columns)
+            yield pa.record_batch({"item": batch["item"], "item_id": batch["item_id"]} | columns)
 
-    shortest = F.struct(
-        "item_tokens",
-        "item_id",
-        F.col("position").alias("item_position"),
-        F.col("slots").alias("item_slots"),
-    )
     return (
-        benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-        .mapInArrow(windows, f"item_id long, item_tokens long, {_WINDOWS}")
-        .select("item_id", "item_tokens", F.inline("windows"))
-        .groupBy("template")
-        .agg(F.min(shortest).alias("source"))
-        .select("template", "source.*")
+        benchmark.groupBy(whole_text().alias("text"))
+        .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+        .withColumn("item", F.xxhash64("text"))
+        .mapInArrow(windows, f"item long, item_id long, item_tokens long, {_WINDOWS}")
+        .select("item", "item_id", "item_tokens", F.inline("windows"))
+        .withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
     )
 
 
@@ -216,8 +211,8 @@ def _judge_rows(rule: LeakRule, batches: Batches) -> Batches:
 
 
 def _judge(rule: LeakRule, hits: Iterator[dict]) -> dict:
-    """One document's verdict from its joined windows."""
-    matched, best = set(), []
+    """One document's verdict from its joined windows, which come item by item."""
+    matched, verdict = set(), {}
     for (item_id, item_tokens), passage in _passages(rule, hits):
         if slot_consistency(_slot_values(passage)) < rule.min_consistency:
             passage = [hit for hit in passage if hit["slots"] == hit["item_slots"]]
@@ -225,26 +220,47 @@ def _judge(rule: LeakRule, hits: Iterator[dict]) -> dict:
             matched |= _covered(passage, "position")
             coverage = len(_covered(passage, "item_position")) / item_tokens
             changed = sum(expected != found for expected, found in _slot_values(passage))
-            best.append({"item_id": item_id, "coverage": coverage, "changed_slots": changed})
-    if not best:
+            match = {"item_id": item_id, "coverage": coverage, "changed_slots": changed}
+            verdict = min(verdict or match, match, key=_best_first)
+    if not verdict:
         return {}
-    verdict = min(best, key=lambda x: (-x["coverage"], x["changed_slots"], x["item_id"] or 0))
     ordered = sorted(matched)
     in_a_row = any(b - a == rule.min_run - 1 for a, b in zip(ordered, ordered[rule.min_run - 1 :]))
     contaminated = in_a_row or verdict["coverage"] >= rule.min_coverage
     return verdict | {"contaminated": contaminated, "matched_tokens": len(matched)}
 
 
+def _best_first(match: dict) -> tuple:
+    return -match["coverage"], match["changed_slots"], match["item_id"] or 0
+
+
 def _passages(rule: LeakRule, hits: Iterator[dict]) -> Iterator[tuple[tuple, list[dict]]]:
     """Group hits into occurrences of an item, allowing for a few inserted or dropped tokens."""
-    by_item = defaultdict(lambda: defaultdict(list))
-    for hit in hits:
-        shift = hit["position"] - hit["item_position"]
-        by_item[hit["item_id"], hit["item_tokens"]][shift].append(hit)
-    for item, by_shift in by_item.items():
+    for item, own in groupby(hits, itemgetter("item_id", "item_tokens", "item")):
+        by_shift = defaultdict(list)
+        for hit in own:
+            by_shift[hit["position"] - hit["item_position"]].append(hit)
         shifts = np.array(sorted(by_shift))
         for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > rule.width // 2) + 1):
-            yield item, [hit for shift in near.tolist() for hit in by_shift[shift]]
+            for passage in _alignments([by_shift[shift] for shift in near.tolist()]):
+                yield item[:2], passage
+
+
+def _alignments(runs: list[list[dict]]) -> Iterator[list[dict]]:
+    """Join the hits of nearby shifts, longest run first, without pairing any window twice.
+
+    An item that repeats a template, as a list does, fits at several shifts. Such rival readings
+    are judged apart, since together they would look inconsistent.
+    """
+    joined, taken = [], set()
+    for run in sorted(runs, key=len, reverse=True):
+        windows = {(side, hit[side]) for hit in run for side in ("position", "item_position")}
+        if taken.isdisjoint(windows):
+            joined += run
+            taken |= windows
+        else:
+            yield run
+    yield joined
 
 
 def _covered(hits: list[dict], side: str) -> set[int]:

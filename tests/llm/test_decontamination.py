@@ -59,6 +59,25 @@ def test_the_best_covered_item_is_reported(verdicts):
     assert verdicts["null"][2:] == (None, 0.0, 0, 0)
 
 
+@pytest.mark.parametrize("ids", [(1, 2), (None, None)])
+def test_items_that_share_a_template_are_each_judged(spark, ids):
+    sale = "A shop sells {} pens for {} dollars each. How much does the shop earn from {}?".format
+    items = table(spark, list(zip(ids, [sale(4, 4, "Mara"), sale(6, 9, "Mara")])), BENCHMARK)
+    texts = [sale(7, 5, "Ravi"), sale(7, 7, "Ravi"), sale(6, 9, "Mara")]
+    found = find_contamination(documents(spark, texts), items).orderBy("doc_id").collect()
+    assert [row[1:] for row in found] == [
+        (True, ids[1], 1.0, 17, 3),
+        (True, ids[0], 1.0, 17, 3),
+        (True, ids[1], 1.0, 17, 0),
+    ]
+
+
+def test_a_template_that_recurs_in_an_item_counts_at_every_position(spark):
+    item, copy = ("Compute " + " and ".join(map(str, range(n, n + 12))) for n in (1, 50))
+    found = find_contamination(documents(spark, [copy]), table(spark, [(1, item)], BENCHMARK))
+    assert found.first()[1:] == (True, 1, 1.0, 24, 12)
+
+
 def test_tokens_are_typed():
     kinds = tokenize(pa.array(["The Öko van did 3.5 km, 2", "km in a second"])).kinds.tolist()
     assert kinds == [LITERAL, NAME, LITERAL, LITERAL, NUMBER, UNIT, NUMBER, *[LITERAL] * 4]
