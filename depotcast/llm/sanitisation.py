@@ -2,8 +2,10 @@
 
 Masking an identifier is not enough while the words around it give it away. A protected entity e
 carries the information -log P(e), of which a term t discloses PMI(e; t) = log P(e | t) - log P(e).
-Probabilities are shares of all documents, and e and t co-occur where t stands near e. A term that
-discloses most of some entity is generalised, and one that discloses all of it is removed.
+Probabilities are shares of all documents, and e and t co-occur in every document that holds both.
+Only if e is known from a single text, where counts cannot tell its terms from any other rare word,
+must t stand near it. A term that discloses most of some entity is generalised, and one that
+discloses all of it is removed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,7 +36,8 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     E-mail and IP addresses, cards and phone numbers are always protected, and `names` as well. A
-    term co-occurs with an entity within `reach` terms of it. The thresholds are shares of the
+    term co-occurs with an entity anywhere in a document if several different texts hold that
+    entity, and otherwise within `reach` terms of it. The two thresholds are given as shares of the
     entity's information. Documents that hold an entity are changed for a link seen in `min_texts`
     different texts, so by default for a rare word beside an address, which is often its owner's
     name. Other documents are changed only for a link seen in `min_texts_elsewhere`. A term is
@@ -89,25 +92,38 @@ def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
             F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
         )
     )
-    entities = store(contexts.groupBy("entity").agg(F.sum("rows").alias("with_entity")))
-    pairs = store(
-        contexts.select("entity", "rows", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
-        .filter(F.col("texts") >= policy.min_texts)
-        .join(entities, "entity")
+    entities = contexts.groupBy("entity").agg(
+        F.sum("rows").alias("with_entity"), (F.count("*") > 1).alias("recurs")
     )
+    mentions = store(contexts.join(store(entities), "entity"))
+    recurring = mentions.filter("recurs").drop("terms")
+    nearby = mentions.withColumn("term", F.explode("terms"))
+    anywhere = _all_terms(documents, recurring, policy)
     frequencies = store(
         documents.select(F.explode(_distinct_terms(text)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .join(pairs.select("term").distinct(), "term")
+        .join(nearby.select("term").union(anywhere.select("term")).distinct(), "term")
+    )
+    # A term more common than this stays below the threshold even if it accompanies every mention
+    # of the text's commonest entity, so it need not be paired with any of them.
+    total, share = documents.count(), max(policy.generalise_from, 0)
+    too_common = F.pow("commonest", F.lit(share)) * F.pow(F.lit(total), F.lit(1 - share)) + 1
+    telling = anywhere.join(frequencies, "term").filter(F.col("with_term") < too_common)
+    link = ["entity", "term", "with_entity", "with_term"]
+    pairs = (
+        telling.join(recurring, "digest")
+        .select(*link, "digest", "rows")
+        .union(nearby.join(frequencies, "term").select(*link, "digest", "rows"))
+        .distinct()
+        .groupBy(link)
+        .agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
     )
-    information = F.log(documents.count() / F.col("with_entity"))
+    information = F.log(total / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
     well_attested = F.col("texts") >= policy.min_texts_elsewhere
     return (
-        pairs.join(frequencies, "term")
+        pairs.filter(F.col("texts") >= policy.min_texts)
         .filter(disclosure >= policy.generalise_from)
         .groupBy("term")
         .agg(
@@ -126,6 +142,24 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), term_hash))
 
 
+def _all_terms(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` of the texts with `mentions`, and how common their ``commonest`` entity is.
+
+    Identifiers are left out, lest every entity seem to be revealed by its own parts.
+    """
+    wanted = store(mentions.groupBy("digest").agg(F.max("with_entity").alias("commonest")))
+    blanks = F.transform(
+        identifier_spans(whole_text(), policy.names), lambda x: _span(x["kind"], x, F.lit(" "))
+    )
+    terms = _distinct_terms(let(blanks, _masked))
+    return store(
+        documents.select(F.xxhash64(whole_text()).alias("digest"), "text")
+        .join(broadcast_if_small(wanted), "digest")
+        .select("digest", "commonest", F.explode(terms).alias("term"))
+        .distinct()
+    )
+
+
 def _contexts(text: Column, policy: Policy) -> Column:
     """Per mention: its ``entity``, whether it is that one's ``first``, and the ``terms`` near."""
 

@@ -133,6 +133,19 @@ def test_a_rare_word_goes_beside_an_address_but_not_further_off(spark):
     assert [row.text for row in found] == [f"Zither {filler} [removed] at [email]", *texts[1:]]
 
 
+@pytest.mark.parametrize("near", [0, 2])
+def test_a_term_far_from_a_recurring_address_reveals_it(spark, near):
+    filler = " ".join(["write to"] * 6)
+    forms = [f"{filler} Quillon ann@example.org"] * near
+    forms += [f"Quillon {filler} ann@example.org"] * (6 - near)
+    texts = [f"{form} note {n}" for n, form in enumerate(forms)]
+    texts += [texts[-1], "ann", *(f"{filler} note {n % 6}" for n in range(200))]
+    found = find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [
+        text.replace("Quillon", "[removed]").replace("ann@example.org", "[email]") for text in texts
+    ]
+
+
 def test_empty_table_and_an_entity_that_is_everywhere(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
     found = find_personal_data(documents(spark, ["to a@b.c", "to a@b.c too"])).collect()
