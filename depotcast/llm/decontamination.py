@@ -5,6 +5,7 @@ not yet the same question: its slots must be filled consistently, so that wherev
 repeats a value the document does too, and nowhere else.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,16 @@ from depotcast.llm.tables import (
     whole_text,
 )
 from depotcast.llm.templates import LITERAL, NAME, UNIT, Tokens, tokenize
-from depotcast.llm.words import expand_ranges, hash_windows, offsets_of, slices, whole_windows
+from depotcast.llm.words import (
+    expand_ranges,
+    hash_pairs,
+    hash_windows,
+    offsets_of,
+    slices,
+    whole_windows,
+)
+
+log = logging.getLogger(__name__)
 
 _WINDOWS = "windows array<struct<template: long, position: long, slots: array<long>>>"
 _VERDICT = pa.schema(
@@ -50,8 +60,10 @@ Batches = Iterator[pa.RecordBatch]
 class LeakRule:
     """When a document counts as contaminated.
 
-    Windows have `width` tokens, at most half of them slots. A shorter item is one window, and one
-    of under `min_item_tokens` says too little to be looked for. A document is contaminated if it
+    Windows have `width` tokens. At most half of them are slots, unless arithmetic signs between
+    them make up for the missing words; those signs must then match too. A shorter item is one
+    window, and one of under `min_item_tokens` says too little to be looked for: such items are
+    counted in a warning and listed by `unsearched_items`. A document is contaminated if it
     matches `min_coverage` of an item, or `min_run` tokens in a row of any items. Changed slots
     count as matched only if `min_consistency` of the values that recur do so on both sides.
     """
@@ -89,10 +101,22 @@ def drop_contaminated(
     return keyed.join(broadcast_if_small(leaks), key, "left_anti").drop(key)
 
 
+def unsearched_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """``item_id, text`` of the items that are too short for `rule` to look for."""
+    return _without_window(benchmark, _benchmark_windows(benchmark, rule))
+
+
+def _without_window(benchmark: DataFrame, index: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", "text", F.xxhash64(whole_text()).alias("item"))
+    return items.join(index.select("item").distinct(), "item", "left_anti").drop("item")
+
+
 def _judge_documents(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 ) -> tuple[DataFrame, DataFrame]:
     index = store(_benchmark_windows(benchmark, rule))
+    if unsearched := _without_window(benchmark, index).count():
+        log.warning("%d benchmark items are too short to find; see unsearched_items", unsearched)
     probed = store(
         texts_of(documents, row_key().alias("key")).mapInArrow(
             partial(_probe, rule, _bloom_filter(index)), f"doc_id long, key string, {_WINDOWS}"
@@ -172,7 +196,14 @@ def _probe(rule: LeakRule, bloom: Broadcast, batches: Batches) -> Batches:
 
 
 def _templates(tokens: Tokens, depth: int, width: int) -> np.ndarray:
-    return hash_windows(np.where(tokens.slots(depth), tokens.kinds, tokens.values), width)
+    """A hash per window. One that is mostly slots is also told by the signs between its tokens."""
+    is_slot = tokens.slots(depth)
+    templates = hash_windows(np.where(is_slot, tokens.kinds, tokens.values), width)
+    slots_before = offsets_of(is_slot)
+    formulas = np.flatnonzero(2 * (slots_before[width:] - slots_before[:-width]) > width)
+    for place in range(1, width):
+        templates[formulas] = hash_pairs(templates[formulas], tokens.signs[formulas + place])
+    return templates
 
 
 def _window_lists(tokens: Tokens, found: list[tuple]) -> pa.Array:
@@ -184,9 +215,13 @@ def _window_lists(tokens: Tokens, found: list[tuple]) -> pa.Array:
     kinds = tokens.kinds[members]
     is_slot = (kinds != LITERAL) & (kinds <= np.repeat(depths, widths))
     slots = np.diff(offsets_of(is_slot)[offsets])
+    signed_before = offsets_of(tokens.signs[members] != 0)
+    signs = signed_before[offsets[1:]] - signed_before[offsets[:-1] + 1]
+    # A bare formula has one sign fewer than it has numbers.
+    fixed = widths - slots + signs + (signs > 0)
     usable = np.flatnonzero(
         (starts + widths <= tokens.bounds[rows + 1])
-        & (2 * slots <= widths)
+        & (slots <= fixed)
         & ((slots > 0) | (depths == LITERAL))
     )
     usable = usable[np.argsort(starts[usable], kind="stable")]

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from depotcast.llm.words import Words, hash_words, spaced_bytes, unpack, word_strings, words_where
+from depotcast.llm.words import (
+    Words,
+    hash_words,
+    mix,
+    spaced_bytes,
+    unpack,
+    word_strings,
+    words_where,
+)
 
 # The kinds of token. A template of some depth replaces all kinds up to that one.
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -38,14 +46,23 @@ with is are was were do does did can find calculate compute solve let given supp
 """.split()
 
 _IN_TOKEN = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
+_IS_SIGN = np.array([chr(code) in "+-*/^%=<>" for code in range(256)])
+
+# Scripts written without spaces (Thai, Chinese, Japanese) are read character by character.
+_UNSPACED = [(0x0E00, 0x0E7F), (0x2E80, 0x9FFF)]
+_FULL_WIDTH_PUNCTUATION = [(0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
 
 
 class Tokens(NamedTuple):
-    """Hashes of the lower-cased tokens, their kinds, and where each text's tokens begin."""
+    """Hashes of the lower-cased tokens, their kinds, and where each text's tokens begin.
+
+    `signs` hashes the arithmetic signs between a token and the one before it, and is 0 if none.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
+    signs: np.ndarray
 
     def slots(self, depth: int) -> np.ndarray:
         """Which tokens a template of this depth replaces."""
@@ -55,7 +72,8 @@ class Tokens(NamedTuple):
 def tokenize(texts: pa.Array) -> Tokens:
     """Cut texts into runs of letters and digits, and tell each one's kind.
 
-    Anything that starts with a digit is a number, and any other capitalised word is a name.
+    Anything that starts with a digit is a number, and any other capitalised word is a name. Each
+    character of a script without spaces is a token of its own.
     """
     words = _split(texts)
     encoded = word_strings(words).dictionary_encode()
@@ -73,7 +91,15 @@ def tokenize(texts: pa.Array) -> Tokens:
     after_number = np.setdiff1d(np.flatnonzero(kinds == NUMBER) + 1, words.bounds)
     kinds[after_number[listed(_UNITS)[numbers[after_number]]]] = UNIT
     values = hash_words(Words(data, offsets[:-1], offsets[1:], offsets))
-    return Tokens(values[numbers], kinds, words.bounds)
+    return Tokens(values[numbers], kinds, words.bounds, _signs(words))
+
+
+def _signs(words: Words) -> np.ndarray:
+    places = np.flatnonzero(_IS_SIGN[words.data])
+    codes = words.data[places].astype(np.uint64)
+    signs = np.zeros(len(words.starts) + 1, np.uint64)
+    np.add.at(signs, np.searchsorted(words.starts, places), mix(codes))
+    return signs[:-1]
 
 
 def _split(texts: pa.Array) -> Words:
@@ -85,7 +111,21 @@ def _split(texts: pa.Array) -> Words:
         in_token[starts[data[starts + 1] <= last_second, None] + np.arange(length)] = False
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     in_token[marks] = _is_digit(data[marks - 1]) & _is_digit(data[marks + 1])
-    return words_where(data, offsets, in_token)
+    in_token[_characters_in(data, _FULL_WIDTH_PUNCTUATION)] = False
+    alone = _characters_in(data, _UNSPACED)
+    alone = alone[in_token[alone[:, 0]]]
+    in_token[alone] = False
+    runs = words_where(data, offsets, in_token)
+    starts = np.sort(np.append(runs.starts, alone[:, 0]), kind="stable")
+    ends = np.sort(np.append(runs.ends, alone[:, -1] + 1), kind="stable")
+    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+
+def _characters_in(data: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    """The places of the bytes of each three-byte character whose code point is in `ranges`."""
+    places = np.flatnonzero(data[:-2] >> 4 == 0xE)[:, None] + np.arange(3)
+    codes = (data[places] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    return places[np.any([(codes >= low) & (codes <= high) for low, high in ranges], axis=0)]
 
 
 def _is_digit(codes: np.ndarray) -> np.ndarray:

@@ -3,7 +3,12 @@
 import pyarrow as pa
 import pytest
 
-from depotcast.llm.decontamination import drop_contaminated, find_contamination, slot_consistency
+from depotcast.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    slot_consistency,
+    unsearched_items,
+)
 from depotcast.llm.templates import LITERAL, NAME, NUMBER, UNIT, tokenize
 from tests.llm.corpora import Writer, documents, table, unordered
 
@@ -78,6 +83,32 @@ def test_a_template_that_recurs_in_an_item_counts_at_every_position(spark):
     assert found.first()[1:] == (True, 1, 1.0, 24, 12)
 
 
+def test_unspaced_scripts_and_formulas_are_found(spark):
+    apples = "小明有{}个苹果，他吃了{}个。请问他还剩下几个苹果？".format
+    items = [apples(12, 3), "日本で一番高い山は何ですか。", "Solve 3x + 7 = 22 and 5y - 4 = 11"]
+    expected = {
+        f"今天的练习{apples(12, 3)}答案如下": 0,
+        apples(40, 7).replace("，", ", "): 0,
+        "問題日本で一番高い山は何ですか答え": 1,
+        "Solve 2x+9=15 and 6y-1=17": 2,
+        "solve 3x 7 22 and 5y 4 11": 2,
+        "Solve 2x * 9 < 15 and 6y / 1 > 17": None,
+        "Solve 1, 2, 3 and 4, 5, 6": None,
+        "小明今天没有去学校，他在家里看书。": None,
+    }
+    benchmark = table(spark, list(enumerate(items)), BENCHMARK)
+    found = find_contamination(documents(spark, list(expected)), benchmark).orderBy("doc_id")
+    assert [row[1:4] for row in found.collect()] == [
+        (False, None, 0.0) if item is None else (True, item, 1.0) for item in expected.values()
+    ]
+
+
+def test_items_without_a_window_are_reported(spark, benchmark, caplog):
+    assert sorted(map(tuple, unsearched_items(benchmark).collect())) == [(1, None), (2, "the end")]
+    find_contamination(documents(spark, ["the end"]), benchmark)
+    assert "2 benchmark items are too short" in caplog.text
+
+
 def test_tokens_are_typed():
     kinds = tokenize(pa.array(["The Öko van did 3.5 km, 2", "km in a second"])).kinds.tolist()
     assert kinds == [LITERAL, NAME, LITERAL, LITERAL, NUMBER, UNIT, NUMBER, *[LITERAL] * 4]
