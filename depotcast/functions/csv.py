@@ -23,10 +23,14 @@ _SHAPES = {
 }
 
 
-def split_records(text: Column, width: int) -> Column:
-    """The records of a whole file. Only one that has `width` fields may run over several lines."""
-    record = rf"{_FIELD}(?:,{_FIELD}){{{width - 1}}}"
-    return F.regexp_extract_all(text, F.lit(rf"(?:\A\uFEFF)?({record}|[^\r\n]*+)(?:\r\n?|\n|\z)"))
+def count_separators(line: Column) -> Column:
+    """How many complete fields, each with its comma, the line begins with."""
+    return F.regexp_count(line, F.lit(rf"\G{_FIELD},"))
+
+
+def is_complete(line: Column) -> Column:
+    """Whether the line consists of complete fields, however many."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
 
 
 def leaves_quote_open(line: Column) -> Column:

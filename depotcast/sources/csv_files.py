@@ -37,11 +37,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_numbers(lines.select("_metadata", F.col("value").alias("raw_line")))
 
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
+def with_line_numbers(scan: DataFrame, with_path: bool = False) -> DataFrame:
     """Number a scan's ``_metadata, raw_line`` from 1, by file name and then by place in the file.
 
     Within a file split, Spark's row ids are consecutive. Only the sizes of the splits are put in
-    order, one row each; the records themselves are never sorted.
+    order, one row each; the records themselves are never sorted. `with_path` keeps ``file_path``.
     """
     split = ["file_path", "file_block_start"]
     origin = (f"_metadata.{name}" for name in (*split, "file_name"))
@@ -54,6 +54,7 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.max("row_id").alias("last_id"))
         .select(*split, (last_line - F.col("last_id")).alias("shift"))
     )
+    source = ["file_path", "file_name"] if with_path else ["file_name"]
     return records.join(materialize(shifts), split).select(
-        (F.col("row_id") + F.col("shift")).alias(LINE), "file_name", "raw_line"
+        (F.col("row_id") + F.col("shift")).alias(LINE), *source, "raw_line"
     )

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from depotcast.domain import LINE
 from depotcast.errors import DataQualityError
 from depotcast.functions import csv
-from depotcast.sources.csv_files import read_lines, with_line_numbers
+from depotcast.sources.csv_files import read_lines
+from depotcast.sources.multiline import read_multiline_records
 from depotcast.sources.workspace import materialize
 
 
@@ -18,14 +19,12 @@ def read_records(
 ) -> DataFrame:
     """The records of headed files as ``line_no, file_name, raw_line``. A wrong header is an error.
 
-    Files are split between tasks line by line. Only if enclosed fields may hold `line_breaks`, and
-    some do, is each file read by one task, so such a table must come in files of moderate size.
+    Files are split between tasks line by line. If enclosed fields may hold `line_breaks`, and some
+    do, the lines of those records are joined again.
     """
     records = read_lines(spark, path)
     if line_breaks and not records.where(csv.leaves_quote_open(F.col("raw_line"))).isEmpty():
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        raw_line = F.explode_outer(csv.split_records(F.col("value"), len(schema))).alias("raw_line")
-        records = with_line_numbers(files.select("_metadata", raw_line))
+        records = read_multiline_records(spark, path, len(schema))
     headed = F.min_by(csv.is_header("raw_line", schema), LINE)
     files = records.where(F.col("raw_line") != "").groupBy("file_name").agg(headed.alias("headed"))
     if wrong := files.where(~F.col("headed")).first():
