@@ -36,6 +36,11 @@ def count_rows(rows: DataFrame, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(copies if where is None else F.when(where, copies)), F.lit(0))
 
 
+def partitioned(rows: DataFrame, columns: Sequence[str], count: int | None) -> DataFrame:
+    """The rows dealt by `columns` into `count` partitions or, without one, as Spark sees fit."""
+    return rows.repartition(count, *columns) if count else rows.repartition(*columns)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the lowest `order`. Rows equal in `order` must be copies.
 

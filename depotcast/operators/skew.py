@@ -4,16 +4,21 @@ The choice rests on a sample, but only ever decides between plans that give the
 the sample costs a scan, so each input is judged once and the choice is then kept.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotcast.operators.relational import partitioned
+
 _SAMPLE_FRACTION = 0.01
 
 # A value that the sample shows less often than this is never hot, however small the table.
 _MIN_HOT_SIGHTINGS = 30
 
+_ROWS_PER_TASK = 500_000
+
 _REMEMBERED_PROBES = 256
 _largest_groups: dict[tuple, dict[int, int]] = {}
 
@@ -29,12 +34,35 @@ def even_prefix(rows: DataFrame, columns: Sequence[str], tidy: Tidy | None = Non
     if not columns:
         return []
     largest = _largest_group_sizes(rows, columns, tidy)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, partition_count(rows, columns, tidy) or 1)
     hot = max(_MIN_HOT_SIGHTINGS, largest.get(0, 0) / partitions / 2)
     even = (width for width in range(1, len(columns) + 1) if largest.get(width, 0) < hot)
     return list(columns[: next(even, 0)])
 
 
+def partition_count(
+    rows: DataFrame, columns: Sequence[str], tidy: Tidy | None = None
+) -> int | None:
+    """:func:`partitions_for` as many rows as the sample of :func:`even_prefix` suggests."""
+    if not columns:
+        return None
+    sampled = _largest_group_sizes(rows, columns, tidy).get(0, 0)
+    return partitions_for(rows.sparkSession, sampled / _SAMPLE_FRACTION)
+
+
+def partitions_for(spark: SparkSession, row_count: float) -> int | None:
+    """How many partitions bound the rows of a task; ``None`` if one task could take them all.
+
+    Spark sizes partitions by compressed bytes, which say little about the memory that sorting or
+    grouping narrow rows takes, and it never makes more than the configured number.
+    """
+    if row_count <= _ROWS_PER_TASK:
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(row_count / _ROWS_PER_TASK / cores)
+
+
 def _largest_group_sizes(
     rows: DataFrame, columns: Sequence[str], tidy: Tidy | None
 ) -> dict[int, int]:
@@ -57,4 +85,4 @@ def gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Skewed rows are returned as they are, so that each aggregation combines before it shuffles.
     """
     partition_by = even_prefix(rows, columns)
-    return rows.repartition(*partition_by) if partition_by else rows
+    return partitioned(rows, partition_by, partition_count(rows, columns)) if partition_by else rows
