@@ -26,3 +26,10 @@ def rows_per_task(rows):
 def test_repeated_keys_are_found_in_bounded_tasks(spark, panel_dir):
     keys = rows_per_task(quality.duplicate_keys(spark, panel_dir))
     assert sum(keys) == 20_000 and max(keys) < 1_500
+
+
+def test_surplus_rows_are_counted_in_bounded_tasks(spark, panel_dir, capsys):
+    counts = quality.duplicate_count(spark, panel_dir)
+    assert (DEMAND, 20_000, 20_000) in map(tuple, counts.collect())
+    counts.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
