@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depotcast.domain import DEMAND, RAW_KEYS
 from depotcast.operators import skew
 from depotcast.plans import quality
+from depotcast.plans.data import PlanningData
 from tests.builders import series, write_inputs
 
 
@@ -33,3 +34,9 @@ def test_surplus_rows_are_counted_in_bounded_tasks(spark, panel_dir, capsys):
     assert (DEMAND, 20_000, 20_000) in map(tuple, counts.collect())
     counts.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_demand_is_screened_in_bounded_tasks(spark, panel_dir):
+    data = PlanningData(spark, panel_dir)
+    rows = rows_per_task(data.cleaners[DEMAND].screen(data.raw(DEMAND)))
+    assert sum(rows) == 40_000 and max(rows) < 3_000
