@@ -9,6 +9,8 @@ from depotcast.domain import CATEGORY, LOCATION, SERIES, SKU, STOCK, TYPE_COLUMN
 from depotcast.functions.conditions import lookup
 from depotcast.functions.dates import add_weeks, date_literal
 from depotcast.operators.catalog import categories
+from depotcast.operators.relational import partitioned
+from depotcast.operators.skew import partitions_for
 from depotcast.sources.workspace import materialize
 
 # Multipliers of a SKU's base rate: by production size, by the number of productions shooting at
@@ -74,7 +76,8 @@ def calibrate_factors(demand: DataFrame, equipment: DataFrame, iterations: int =
 
     This is iterative proportional fitting: starting from factors of 1, levels and factors are
     rescaled in turn so that each reproduces its own total. The panel is read once; the iterations
-    run on one row per SKU and cell.
+    run on one row per SKU and cell. Those rows stay partitioned by SKU, so levels are worked out
+    where they are used, and only the cells' factors travel.
     """
     exposure = materialize(
         demand.groupBy(SKU, "production_type", "production_size")
@@ -82,16 +85,22 @@ def calibrate_factors(demand: DataFrame, equipment: DataFrame, iterations: int =
         .join(categories(equipment), SKU)
     )
 
-    def rescaled(other: str) -> Column:
-        modelled = F.sum(F.col("rows") * F.col(other))
-        return F.coalesce(F.try_divide(F.sum("units"), modelled), F.lit(0.0))
+    def ratio(units: Column, modelled: Column) -> Column:
+        return F.coalesce(F.try_divide(units, modelled), F.lit(0.0))
 
     def per_cell(rows: DataFrame, factor: Column) -> DataFrame:
         totals = rows.groupBy(*_CELL).agg(F.sum("rows").alias("row_count"), factor.alias("factor"))
         return materialize(totals)
 
-    factors = per_cell(exposure, F.lit(1.0))
-    for _ in range(iterations):
-        levels = exposure.join(factors, _CELL).groupBy(SKU).agg(rescaled("factor").alias("level"))
-        factors = per_cell(exposure.join(levels, SKU), rescaled("level"))
+    sku = Window.partitionBy(SKU)
+    level = ratio(F.sum("units").over(sku), F.sum(F.col("rows") * F.col("factor")).over(sku))
+    factor = ratio(F.sum("units"), F.sum(F.col("rows") * F.col("level")))
+    partitions = partitions_for(exposure.sparkSession, exposure.count())
+    by_sku = partitioned(exposure, [SKU], partitions).sortWithinPartitions(SKU).persist()
+    try:
+        factors = per_cell(by_sku, F.lit(1.0))
+        for _ in range(iterations):
+            factors = per_cell(by_sku.join(factors, _CELL).withColumn("level", level), factor)
+    finally:
+        by_sku.unpersist()
     return factors
