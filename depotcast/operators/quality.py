@@ -34,7 +34,7 @@ from depotcast.domain import (
 from depotcast.functions.conditions import is_missing, lookup
 from depotcast.functions.dates import is_monday
 from depotcast.operators.relational import COPIES, as_rows, count_rows, stack, union_all
-from depotcast.operators.skew import gathered
+from depotcast.operators.skew import even_prefix, gathered, partition_count
 from depotcast.session import run_together
 from depotcast.settings import HISTORY_WEEKS
 from depotcast.sources.workspace import materialize
@@ -140,6 +140,8 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur ``n`` > 1 times, in so many ``versions``; 1 version means plain repeats."""
     content = [column for column in rows.columns if column != LINE]
+    if (partitions := partition_count(rows, key)) and not even_prefix(rows, key):
+        return _versions_in_slices(rows.select(content), key, partitions).where(F.col("n") > 1)
     return (
         gathered(rows, key)
         .groupBy(*content)
@@ -150,6 +152,30 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _versions_in_slices(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """Each key's ``n`` rows and their ``versions``, in bounded tasks although some key is hot.
+
+    Copies are counted per input partition first, and versions per slice of their key, so that
+    neither many copies nor many versions of one key meet in a task.
+    """
+    content, total = rows.columns, F.sum("n").alias("n")
+    return (
+        rows.withColumn("slice", F.spark_partition_id())
+        .repartition(partitions, *content, "slice")
+        .groupBy(*content, "slice")
+        .agg(F.count("*").alias("n"))
+        .withColumn("slice", F.pmod(F.xxhash64(*content), F.lit(partitions)))
+        .repartition(partitions, *key, "slice")
+        .groupBy(*content, "slice")
+        .agg(total)
+        .groupBy(*key, "slice")
+        .agg(total, F.count("*").alias("versions"))
+        .repartition(partitions, *key)
+        .groupBy(*key)
+        .agg(total, F.sum("versions").alias("versions"))
+    )
+
+
 def duplicate_counts(tables: Tables) -> DataFrame:
     """Per table, the rows beyond the first of their key, and those that repeat a whole row."""
     surplus = {

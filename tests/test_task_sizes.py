@@ -7,7 +7,7 @@ from depotcast.domain import DEMAND, RAW_KEYS
 from depotcast.operators import skew
 from depotcast.plans import quality
 from depotcast.plans.data import PlanningData
-from tests.builders import series, write_inputs
+from tests.builders import demand, series, write_inputs
 
 
 @pytest.fixture
@@ -36,6 +36,18 @@ def test_surplus_rows_are_counted_in_bounded_tasks(spark, panel_dir, capsys):
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_a_hot_key_leaves_the_counting_tasks_bounded(spark, monkeypatch, configure, tmp_path):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 2_000)
+    configure({"spark.sql.shuffle.partitions": "2"})
+    rows = [row for sku in range(4_000) for row in series([1] * 5, str(sku))] * 2
+    rows += [demand(0, number % 5_000 or None, sku=None) for number in range(20_000)]
+    folder = write_inputs(tmp_path, dict.fromkeys(RAW_KEYS, []) | {DEMAND: rows})
+    counts = quality.duplicate_count(spark, folder).collect()
+    assert (DEMAND, 20_000 + 19_999, 20_000 + 15_000) in map(tuple, counts)
+    keys = rows_per_task(quality.duplicate_keys(spark, folder))
+    assert sum(keys) == 20_001 and max(keys) < 1_500
+
+
 def test_demand_is_screened_in_bounded_tasks(spark, panel_dir):
     data = PlanningData(spark, panel_dir)
     rows = rows_per_task(data.cleaners[DEMAND].screen(data.raw(DEMAND)))
