@@ -1,4 +1,5 @@
 from dataclasses import replace
+from threading import Event
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from depotcast.jobs.plan import plan_inventory
 from depotcast.jobs.reports import report_finished_run
 from depotcast.jobs.run import STAGES, Run
 from depotcast.jobs.weekly_run import run_stages, weekly_planning_run
+from depotcast.operators import policy, profiling
 from depotcast.settings import WITH_MOVING_AVERAGE, ForestSettings, PlanningSettings
 from depotcast.sources.workspace import OutputFolder
 from tests.builders import deliver, depot, item, series, stock, write_inputs
@@ -78,6 +80,28 @@ def test_reports_give_the_saved_plan_and_leave_the_run_alone(
     assert set(folder.rglob("*")) == before
 
 
+def hold_back(monkeypatch, slow, quick):
+    """Let the function `slow` go on only after a call of `quick`; each is an owner and a name."""
+    called, slow_step, quick_step = Event(), getattr(*slow), getattr(*quick)
+
+    def held(*arguments):
+        assert called.wait(60), f"{quick[1]} waits for {slow[1]}"
+        return slow_step(*arguments)
+
+    monkeypatch.setattr(*slow, held)
+    monkeypatch.setattr(*quick, lambda *arguments: called.set() or quick_step(*arguments))
+
+
+def test_other_reports_do_not_wait_for_the_numbered_one(spark, forest_run, tmp_path, monkeypatch):
+    hold_back(monkeypatch, (policy, "with_report_position"), (export, "write_csv"))
+    assert report_finished_run(spark, str(forest_run[0]), str(tmp_path), FOREST).count()
+
+
+def test_quality_counts_do_not_wait_for_the_quartiles(spark, odd_dir, tmp_path, monkeypatch):
+    hold_back(monkeypatch, (profiling, "Distribution"), (OutputFolder, "save"))
+    assert run_stages(Run(spark, odd_dir, str(tmp_path), FOREST), ["validate"]) == ["validate"]
+
+
 def test_an_export_that_loses_rows_does_not_finish(spark, odd_dir, tmp_path, monkeypatch):
     write_csv = export.write_csv
     monkeypatch.setattr(export, "write_csv", lambda rows, folder: write_csv(rows.limit(1), folder))
